@@ -125,8 +125,8 @@ def user_last_active(browse: DataFrame, click: DataFrame) -> DataFrame:
 
 
 def _late_rows(df: DataFrame, source: str) -> DataFrame:
-    event_day = F.try_to_date(F.substring("act_time", 1, 10), F.lit("yyyy-MM-dd"))
-    load_day = F.try_to_date(F.col("dt"), F.lit("yyyyMMdd"))
+    event_day = F.try_to_date(F.substring("act_time", 1, 10), "yyyy-MM-dd")
+    load_day = F.try_to_date(F.col("dt"), "yyyyMMdd")
     return (df.select("dt", event_day.alias("_event"), load_day.alias("_load"))
             .where(F.col("_load") > F.col("_event"))
             .select(F.lit(source).alias("source"), "dt",

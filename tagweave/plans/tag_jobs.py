@@ -15,14 +15,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators.joins import match_tag
 from ..operators.profile import PROFILE_COLUMNS, upsert_by_key
 from ..session import fresh_path
 from ..sources.specs import SpecReader
 from ..sources.stores import save_table, stage_table
 from ..sources.tables import TableDirectory
 from .models import (AGE_RANGE, CONSUME_CYCLE, GENDER, JOB, NATIONALITY, PAY_TYPE,
-                     POLITICAL_STATUS, TagModel, model_labels)
+                     POLITICAL_STATUS, TagFunction, TagModel, model_labels, run_model)
 
 # Snapshot day of the bundled sample tables: the day after their last order.
 SNAPSHOT_AS_OF = "2024-07-01"
@@ -83,6 +85,37 @@ def tag_pay_type(spark: SparkSession, base_dir: str, on_unmatched: str = "drop")
     return label_and_save(spark, base_dir, PAY_TYPE, on_unmatched=on_unmatched)
 
 
+def trimmed_job_codes(business: DataFrame, children: DataFrame) -> DataFrame:
+    """A user-written model: occupation codes matched after trimming spaces.
+
+    Codes typed with padding (`` 2``) get the label of the bare code; null,
+    empty and unknown codes give no row.
+    """
+    cleaned = business.withColumn("job", F.trim(F.col("job")))
+    return match_tag(cleaned, "job", children, "job", key="id", on_unmatched="drop")
+
+
+def run_custom_model(spark: SparkSession, base_dir: str, tag_id: int = 321,
+                     tag_fn: TagFunction = trimmed_job_codes, *,
+                     as_of: str | dt.date | None = SNAPSHOT_AS_OF,
+                     profile_out: str | None = None) -> DataFrame:
+    """Apply a user-written model to its tag's data and upsert the labels.
+
+    The function receives the rows the tag's spec names and the tag's
+    attribute rows; its ``(userId, <column>)`` output is saved into the
+    profile like a built-in model's.
+    """
+    tables = TableDirectory(spark, base_dir)
+    labels = run_model(tables.table("tag_catalog"), tag_id, tag_fn,
+                       SpecReader.for_directory(tables), as_of=as_of)
+    staged = stage_table(spark, labels, f"labels-{tag_id}")
+    merged = upsert_by_key(tables.table("user_profile"), [staged], key="userId",
+                           columns=PROFILE_COLUMNS)
+    save_table(merged, profile_out or fresh_path(spark, "profile"),
+               inputs=[tables.path("user_profile"), tables.path("tag_catalog")])
+    return staged
+
+
 def _code_labels_sql(tag_id: int) -> str:
     return (f"SELECT rule, arg_max(name, id) AS name FROM tag_catalog "
             f"WHERE pid = {tag_id} AND rule IS NOT NULL GROUP BY rule")
