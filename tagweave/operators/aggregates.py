@@ -48,3 +48,17 @@ def most_frequent_value(counts: DataFrame, user: str, value: str,
     return (counts.groupBy(user).agg(best.alias("_best"))
             .select(user, F.col("_best.v").alias(value),
                     (-F.col("_best.neg")).alias(count_col)))
+
+
+def approx_quantiles(df: DataFrame, value: str, qs: tuple[float, ...],
+                     accuracy: int = 10_000) -> DataFrame:
+    """``(q, <value>)`` rows: approximate quantiles of a numeric column.
+
+    Each answer is one of the column's values whose rank is within
+    ``n / accuracy`` of the exact rank.  The sketches merge map-side, so
+    only one small summary per task reaches the final aggregation.
+    """
+    qarr = F.array(*[F.lit(float(q)) for q in qs])
+    res = df.agg(F.percentile_approx(F.col(value), qarr, accuracy).alias("_v"))
+    return res.select(F.posexplode("_v").alias("_i", value)).select(
+        F.element_at(qarr, F.col("_i") + 1).alias("q"), F.col(value))

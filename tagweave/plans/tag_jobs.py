@@ -17,6 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import days_since
+from ..operators.aggregates import approx_quantiles, latest_per_user
 from ..operators.joins import match_tag
 from ..operators.profile import PROFILE_COLUMNS, upsert_by_key
 from ..session import fresh_path
@@ -85,6 +87,23 @@ def tag_pay_type(spark: SparkSession, base_dir: str, on_unmatched: str = "drop")
     return label_and_save(spark, base_dir, PAY_TYPE, on_unmatched=on_unmatched)
 
 
+def approx_recency_quantiles(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
+                             qs: tuple[float, ...] = (0.5, 0.9, 0.99),
+                             accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of members' days since their latest order.
+
+    Days are computed as for the purchase-recency tag (latest valid finish
+    time, UTC day, negative values kept); members without a valid finish
+    time are left out.  The rank error is at most ``n / accuracy``.
+    """
+    orders = TableDirectory(spark, base_dir).table("member_orders")
+    latest = latest_per_user(orders, "memberid", "finishtime", "_latest")
+    days = latest.where(F.col("_latest").isNotNull()).select(
+        days_since(F.col("_latest"), as_of).alias("days"))
+    return approx_quantiles(days, "days", qs, accuracy).select(
+        "q", F.col("days").cast("int").alias("days"))
+
+
 def trimmed_job_codes(business: DataFrame, children: DataFrame) -> DataFrame:
     """A user-written model: occupation codes matched after trimming spaces.
 
