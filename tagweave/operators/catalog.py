@@ -62,27 +62,36 @@ def source_specs(catalog: DataFrame) -> DataFrame:
     key is the text before the first ``=`` and keys compare case-sensitively;
     the last repeat of a key wins.  Keys not in ``SPEC_KEYS`` are ignored.
     """
-    entries = spec_entries(F.col("rule"))
-    parsed = catalog.select("id", entries.alias("_kv")).where(F.size("_kv") > 0)
-    return parsed.select(F.col("id").cast("bigint").alias("id"),
-                         *[spec_value(F.col("_kv"), k).alias(k) for k in SPEC_KEYS])
+    return _spec_columns(spec_entry_lists(catalog), SPEC_KEYS)
 
 
-def validate_source_specs(specs: DataFrame) -> DataFrame:
-    """Problems of parsed specs: ``(id, key, problem)``.
+def spec_entry_lists(catalog: DataFrame) -> DataFrame:
+    """``(id, entries)`` of business tags, entries as ``array<struct<k, v>>``."""
+    parsed = catalog.select(F.col("id").cast("bigint").alias("id"),
+                            spec_entries(F.col("rule")).alias("entries"))
+    return parsed.where(F.size("entries") > 0)
+
+
+def _spec_columns(entries: DataFrame, keys) -> DataFrame:
+    return entries.select("id", *[spec_value(F.col("entries"), k).alias(k) for k in keys])
+
+
+def validate_source_specs(catalog: DataFrame) -> DataFrame:
+    """Problems of every business tag's spec: ``(id, key, problem)``.
 
     One row per missing required key (problem ``missing``), and one row with
     key ``inType`` and problem ``unsupported`` when the source kind is present
     but not supported in any letter case.
     """
-    missing = specs.select(
-        "id",
-        F.explode(F.array_compact(F.array(
-            *[F.when(F.col(k).isNull(), F.lit(k)) for k in REQUIRED_SPEC_KEYS]))).alias("key"),
-    ).withColumn("problem", F.lit("missing"))
-    unsupported = (specs
-                   .where(F.col("inType").isNotNull()
-                          & ~F.lower(F.col("inType")).isin(*SUPPORTED_IN_TYPES))
+    entries = spec_entry_lists(catalog)
+    required = F.array(*[F.lit(k) for k in REQUIRED_SPEC_KEYS])
+    present = F.transform(F.col("entries"), lambda e: e["k"])
+    missing = entries.select(
+        "id", F.explode(F.array_except(required, present)).alias("key"),
+        F.lit("missing").alias("problem"))
+    kinds = _spec_columns(entries, ["inType"])
+    unsupported = (kinds.where(F.col("inType").isNotNull()
+                               & ~F.lower(F.col("inType")).isin(*SUPPORTED_IN_TYPES))
                    .select("id", F.lit("inType").alias("key"), F.lit("unsupported").alias("problem")))
     return missing.unionByName(unsupported)
 
@@ -112,18 +121,33 @@ def parse_range_rules(children: DataFrame) -> DataFrame:
             .withColumn("reversed", F.col("well_formed") & (F.col("start") > F.col("end"))))
 
 
-def range_rules(children: DataFrame, tag_id: int) -> DataFrame:
-    """Range labels ``(name, start, end)`` of one tag, checked eagerly.
+def check_range_rules(catalog: DataFrame, tag_ids: Sequence[int]) -> None:
+    """Fail, naming the tag, when a child of a range tag has a malformed rule.
 
-    A rule that is not two non-negative integers joined by ``-`` fails the
-    job, naming the tag.  Only the tag's children are inspected, so the check
-    reads a handful of catalog rows.
+    A rule must be two non-negative integers joined by ``-``.  One small job
+    checks all the given tags before any business data is read.
     """
-    parsed = parse_range_rules(children.where(F.col("pid") == F.lit(tag_id)))
-    bad = parsed.where(~F.col("well_formed")).select("id", "rule").limit(5).collect()
+    ids = [int(t) for t in tag_ids]
+    if not ids:
+        return
+    parsed = parse_range_rules(catalog.where(F.col("pid").isin(ids)))
+    bad = parsed.where(~F.col("well_formed")).select("pid", "id", "rule").limit(20).collect()
     if bad:
-        shown = ", ".join(f"{r['id']}:{r['rule']!r}" for r in bad)
-        raise ValueError(f"tag {tag_id} has malformed range rules: {shown}")
+        first = bad[0]["pid"]
+        shown = ", ".join(f"{r['id']}:{r['rule']!r}" for r in bad if r["pid"] == first)
+        raise ValueError(f"tag {first} has malformed range rules: {shown}")
+
+
+def range_rules(children: DataFrame, tag_id: int, checked: bool = False) -> DataFrame:
+    """Range labels ``(name, start, end)`` of one tag.
+
+    Unless the caller has already run ``check_range_rules`` for the tag, the
+    rules are checked eagerly first: a malformed rule fails the job, naming
+    the tag.
+    """
+    if not checked:
+        check_range_rules(children, [tag_id])
+    parsed = parse_range_rules(children.where(F.col("pid") == F.lit(tag_id)))
     return parsed.select("id", "name", F.col("start").cast("bigint").alias("start"),
                          F.col("end").cast("bigint").alias("end"))
 

@@ -19,12 +19,17 @@ BROADCAST_MAX_ROWS = 100_000
 ON_UNMATCHED = ("error", "drop")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      known_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the side turns out to be large.
+    ``known_rows`` is an upper bound already established by the caller (for
+    instance the row count of the catalog slice the side is derived from);
+    without it the check counts at most ``max_rows + 1`` rows, so it stays
+    cheap even when the side turns out to be large.
     """
+    if known_rows is not None and known_rows <= max_rows:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
@@ -32,7 +37,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 def match_tag(df: DataFrame, field: str, children: DataFrame, out_col: str,
               key: str = "id", user_col: str = "userId",
-              on_unmatched: str = "error", keep: tuple[str, ...] = ()) -> DataFrame:
+              on_unmatched: str = "error", keep: tuple[str, ...] = (),
+              rules_bound: int | None = None) -> DataFrame:
     """Replace a code with its label by exact string match.
 
     ``children`` are the tag's attribute rows; a repeated code takes the
@@ -43,7 +49,7 @@ def match_tag(df: DataFrame, field: str, children: DataFrame, out_col: str,
     if on_unmatched not in ON_UNMATCHED:
         raise ValueError(f"on_unmatched must be one of {ON_UNMATCHED}, got {on_unmatched!r}")
     rules = bounded_broadcast(match_rules(children).select(
-        F.col("rule").alias("_rule"), F.col("name").alias("_label")))
+        F.col("rule").alias("_rule"), F.col("name").alias("_label")), known_rows=rules_bound)
     src = df.select(F.col(key).alias(user_col), F.col(field).alias("_code"), *keep)
     if on_unmatched == "drop":
         joined = src.join(rules, F.col("_code") == F.col("_rule"), "inner")
@@ -57,7 +63,7 @@ def match_tag(df: DataFrame, field: str, children: DataFrame, out_col: str,
 
 
 def range_tag(df: DataFrame, value_col: str, ranges: DataFrame, out_col: str,
-              key: str, user_col: str = "userId") -> DataFrame:
+              key: str, user_col: str = "userId", rules_bound: int | None = None) -> DataFrame:
     """Label rows whose value lies in a range ``start <= value <= end``.
 
     A null value or a value in no range gives no row; overlapping ranges
@@ -66,7 +72,7 @@ def range_tag(df: DataFrame, value_col: str, ranges: DataFrame, out_col: str,
     """
     rules = bounded_broadcast(ranges.select(
         F.col("name").alias("_label"), F.col("start").alias("_start"),
-        F.col("end").alias("_end")))
+        F.col("end").alias("_end")), known_rows=rules_bound)
     src = df.select(F.col(key).alias(user_col), F.col(value_col).alias("_v")).where(
         F.col("_v").isNotNull())
     joined = src.join(rules, (F.col("_v") >= F.col("_start")) & (F.col("_v") <= F.col("_end")),

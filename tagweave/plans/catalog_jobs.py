@@ -20,7 +20,7 @@ def compile_source_specs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_source_specs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing required keys and unsupported source kinds of every spec."""
-    return cat.validate_source_specs(compile_source_specs(spark, base_dir))
+    return cat.validate_source_specs(TableDirectory(spark, base_dir).table("tag_catalog"))
 
 
 def range_rule_check(spark: SparkSession, base_dir: str,

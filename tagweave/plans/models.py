@@ -39,26 +39,39 @@ class TagModel:
     kind: str            # MATCH, BIRTH_COHORT, RECENCY or MOST_USED
     unmatched_fixed: str | None = None   # fixed unmatched policy, if any
 
+    @property
+    def uses_ranges(self) -> bool:
+        return self.kind in (BIRTH_COHORT, RECENCY)
+
     def label(self, business: DataFrame, children: DataFrame, *,
-              as_of: str | dt.date | None = None, on_unmatched: str = "error") -> DataFrame:
+              as_of: str | dt.date | None = None, on_unmatched: str = "error",
+              rules_bound: int | None = None, ranges_checked: bool = False) -> DataFrame:
+        """Labels ``(userId, <column>)`` from business rows and the tag's children.
+
+        ``rules_bound`` is a known upper bound on the children's row count
+        (it saves the size check before broadcasting them) and
+        ``ranges_checked`` says the range rules were already validated.
+        """
         policy = self.unmatched_fixed or on_unmatched
         if self.kind == MATCH:
             return match_tag(business, self.field, children, self.column, key=self.key,
-                             on_unmatched=policy)
+                             on_unmatched=policy, rules_bound=rules_bound)
         if self.kind == BIRTH_COHORT:
             keyed = business.select(self.key, date_key(F.col(self.field)).alias("_date_key"))
-            return range_tag(keyed, "_date_key", range_rules(children, self.tag_id),
-                             self.column, key=self.key)
+            return range_tag(keyed, "_date_key",
+                             range_rules(children, self.tag_id, checked=ranges_checked),
+                             self.column, key=self.key, rules_bound=rules_bound)
         if self.kind == RECENCY:
             latest = latest_per_user(business, self.key, self.field, "_latest")
             days = latest.select(self.key, days_since(F.col("_latest"), as_of).alias("_days"))
-            return range_tag(days, "_days", range_rules(children, self.tag_id),
-                             self.column, key=self.key)
+            return range_tag(days, "_days",
+                             range_rules(children, self.tag_id, checked=ranges_checked),
+                             self.column, key=self.key, rules_bound=rules_bound)
         if self.kind == MOST_USED:
             counts = count_per_user_value(business, self.key, self.field)
             best = most_frequent_value(counts, self.key, self.field)
             return match_tag(best, self.field, children, self.column, key=self.key,
-                             on_unmatched=policy)
+                             on_unmatched=policy, rules_bound=rules_bound)
         raise ValueError(f"unknown model kind {self.kind!r}")
 
 
@@ -108,7 +121,9 @@ def run_model(catalog: DataFrame, tag_id: int, tag_fn: TagFunction, reader: Spec
 
 def model_labels(catalog: DataFrame, model: TagModel, reader: SpecReader, *,
                  as_of: str | dt.date | None = None, on_unmatched: str = "error",
-                 spec: SourceSpec | None = None) -> DataFrame:
+                 spec: SourceSpec | None = None, rules_bound: int | None = None,
+                 ranges_checked: bool = False) -> DataFrame:
     """Labels of one built-in model, following its tag's spec."""
     inputs = tag_inputs(catalog, model.tag_id, reader, as_of, spec)
-    return model.label(inputs.business, inputs.children, as_of=as_of, on_unmatched=on_unmatched)
+    return model.label(inputs.business, inputs.children, as_of=as_of, on_unmatched=on_unmatched,
+                       rules_bound=rules_bound, ranges_checked=ranges_checked)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.catalog import children_of
+from ..operators.catalog import check_range_rules
 from ..operators.profile import PROFILE_COLUMNS, label_changes, label_counts, upsert_by_key
 from ..session import fresh_path
 from ..sources.specs import SpecReader, load_specs
@@ -25,22 +25,30 @@ from .tag_jobs import PROFILE_LABELS_SQL, SNAPSHOT_AS_OF
 
 
 def _catalog_once(spark: SparkSession, tables: TableDirectory,
-                  models: tuple[TagModel, ...]) -> DataFrame:
-    """Every model tag and its children, read from the catalog in one scan."""
+                  models: tuple[TagModel, ...]) -> tuple[DataFrame, int]:
+    """Every model tag and its children, read from the catalog in one scan.
+
+    Returns the staged rows and their count, which bounds the size of every
+    label table derived from them.  Range rules of all range models are
+    checked here, before any business data is read.
+    """
     ids = [m.tag_id for m in models]
     rows = tables.table("tag_catalog").where(F.col("id").isin(ids) | F.col("pid").isin(ids))
-    return stage_table(spark, rows, "catalog")
+    staged = stage_table(spark, rows, "catalog")
+    check_range_rules(staged, [m.tag_id for m in models if m.uses_ranges])
+    return staged, staged.count()
 
 
 def all_model_labels(spark: SparkSession, tables: TableDirectory, *,
                      as_of: str | dt.date | None, on_unmatched: str,
                      models: tuple[TagModel, ...] = PROFILE_MODELS) -> list[DataFrame]:
     """Labels of every model; the catalog and the specs are read once."""
-    catalog = _catalog_once(spark, tables, models)
+    catalog, bound = _catalog_once(spark, tables, models)
     specs = load_specs(catalog, [m.tag_id for m in models])
     reader = SpecReader.for_directory(tables)
     return [model_labels(catalog, m, reader, as_of=as_of, on_unmatched=on_unmatched,
-                         spec=specs[m.tag_id]) for m in models]
+                         spec=specs[m.tag_id], rules_bound=bound, ranges_checked=True)
+            for m in models]
 
 
 def _profile_inputs(tables: TableDirectory) -> list[str]:
@@ -115,13 +123,14 @@ def tag_coverage(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
                  on_unmatched: str = "drop") -> DataFrame:
     """Per model: users in its source data, and how many got a label."""
     tables = TableDirectory(spark, base_dir)
-    catalog = _catalog_once(spark, tables, PROFILE_MODELS)
+    catalog, bound = _catalog_once(spark, tables, PROFILE_MODELS)
     specs = load_specs(catalog, [m.tag_id for m in PROFILE_MODELS])
     reader = SpecReader.for_directory(tables)
     subjects, labelled = None, None
     for m in PROFILE_MODELS:
         inputs = tag_inputs(catalog, m.tag_id, reader, as_of, specs[m.tag_id])
-        labels = m.label(inputs.business, inputs.children, as_of=as_of, on_unmatched=on_unmatched)
+        labels = m.label(inputs.business, inputs.children, as_of=as_of, on_unmatched=on_unmatched,
+                         rules_bound=bound, ranges_checked=True)
         s = inputs.business.select(F.lit(m.tag_id).cast("bigint").alias("tag_id"),
                                    F.col(m.key).alias("user"))
         l_ = labels.select(F.lit(m.tag_id).cast("bigint").alias("tag_id"), F.col("userId").alias("user"))

@@ -35,8 +35,8 @@ def test_source_specs_ignores_attribute_rows(spark):
 
 def test_validate_reports_missing_and_unsupported(spark):
     rule = "inType=hive\nzkHosts=h\nhbaseTable=t\nselectFieldNames=a"
-    specs = cat.source_specs(catalog(spark, [(5, "t", rule, 4, 1)]))
-    got = sorted(tuple(r) for r in cat.validate_source_specs(specs).collect())
+    got = sorted(tuple(r) for r in cat.validate_source_specs(
+        catalog(spark, [(5, "t", rule, 4, 1)])).collect())
     assert got == [(5, "family", "missing"), (5, "inType", "unsupported"), (5, "zkPort", "missing")]
 
 
