@@ -201,6 +201,8 @@ PROFILE_BUILD_SQL = _merged_profile_sql(PROFILE_COLUMNS)
 
 JOB_AND_PAYMENT_UPSERT_SQL = _merged_profile_sql(("job", "payment"))
 
+JOB_UPSERT_SQL = _merged_profile_sql(("job",))
+
 RECENCY_REFRESH_SQL = _merged_profile_sql(("consumercycle",), replace=("consumercycle",))
 
 PROFILE_CHANGES_SQL = (

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tagweave.functions.dates import date_key, days_since, lookback_bounds, shift_date
+from tagweave.functions.dates import (date_key, days_since, epoch_to_time, lookback_bounds,
+                                      shift_date)
 from tagweave.functions.text import contains_all_terms, integer_text, search_text
 from tagweave.operators.aggregates import (approx_quantiles, count_per_user_value,
                                            latest_per_user, most_frequent_value)
@@ -133,3 +134,9 @@ def test_approx_quantiles_rank_error(spark):
         target = -(-int(q * n * 1000) // 1000)
         ranks = [i + 1 for i, x in enumerate(ordered) if x == v]
         assert any(abs(r - target) <= 0.01 * n for r in ranks)
+
+
+def test_epoch_to_time_in_session_zone(spark):
+    df = spark.createDataFrame([(1719792000,), (None,)], "s bigint")
+    assert [r[0] for r in df.select(epoch_to_time(F.col("s"))).collect()] == [
+        "2024-07-01 00:00:00", None]
