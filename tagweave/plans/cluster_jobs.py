@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.catalog import children_of
 from ..operators.clusters import (kmeans_clusters, member_order_features, modulo_clusters,
                                   rank_clusters as rank_by_centre)
+from ..sources.stores import stage_table
 from ..sources.tables import TableDirectory
 from .tag_jobs import SNAPSHOT_AS_OF
 
@@ -48,6 +49,9 @@ def cluster_value_tag(spark: SparkSession, base_dir: str, k: int = 5,
         (F.signum(amount) * F.log1p(F.abs(amount))).alias("monetary"),
         (-F.log1p(F.greatest(F.coalesce(F.col("recency_days"), F.lit(3650)), F.lit(0))
                   .cast("double"))).alias("recency"))
+    # k-means and the scaler pass over the features several times: stage them
+    # once so the order aggregation is not recomputed on every pass.
+    members = stage_table(spark, members, "member-features")
     clustered, zcols = kmeans_clusters(members, ["frequency", "monetary", "recency"], k, seed)
     children = children_of(tables.table("tag_catalog"), MEMBER_VALUE_TAG)
     return rank_by_centre(clustered, "memberid", zcols, children)

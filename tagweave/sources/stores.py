@@ -104,6 +104,7 @@ def export_documents(df: DataFrame, index_path: str, *,
                      max_docs: int = DOC_BATCH_MAX_DOCS,
                      max_bytes: int = DOC_BATCH_MAX_BYTES,
                      id_buckets: int = 64,
+                     writers_per_bucket: int = 4,
                      connector_format: str | None = None,
                      connector_options: dict[str, str] | None = None) -> None:
     """Export rows as documents of a search index.
@@ -119,7 +120,10 @@ def export_documents(df: DataFrame, index_path: str, *,
     With ``id_col`` every document is stored under its id: documents are
     spread over ``id_buckets`` folders by a hash of the id and each folder is
     rewritten as a whole, so a run that was stopped midway and then run again
-    leaves every document exactly once.
+    leaves every document exactly once.  Documents are first routed so that
+    each writer task holds one slice of one bucket (``writers_per_bucket``
+    slices per bucket), which keeps the file count near
+    ``id_buckets * writers_per_bucket`` instead of tasks times buckets.
     """
     if connector_format:
         opts = {"es.batch.size.entries": str(max_docs),
@@ -132,7 +136,10 @@ def export_documents(df: DataFrame, index_path: str, *,
 
     if id_col:
         bucket = F.pmod(F.xxhash64(F.col(id_col)), F.lit(id_buckets)).cast("int")
-        docs = df.select(document_column(df.columns), bucket.alias("bucket"))
+        slice_ = F.pmod(F.xxhash64(F.col(id_col), F.lit("slice")), F.lit(writers_per_bucket))
+        docs = (df.select(document_column(df.columns), bucket.alias("bucket"), slice_.alias("_slice"))
+                .repartition(id_buckets * writers_per_bucket, "bucket", "_slice")
+                .drop("_slice"))
     else:
         docs = to_documents(df)
     largest = docs.agg(F.max(F.octet_length("value") + 1).alias("n")).first()["n"] or 1

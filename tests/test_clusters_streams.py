@@ -93,3 +93,25 @@ def test_no_python_rows_or_cartesian_products(spark, capsys, job):
     text = plan_text(job(spark, os.path.join(data_root(), "sf0.01")), capsys)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
         assert bad not in text
+
+
+def test_kmeans_recovers_separated_groups_and_ranks_the_best_first(spark):
+    import random
+    from tagweave.operators.clusters import kmeans_clusters
+    rnd = random.Random(11)
+    rows = []
+    for group, centre in (("low", 1.0), ("mid", 10.0), ("high", 20.0)):
+        for i in range(60):
+            rows.append((f"{group}{i}", centre + rnd.gauss(0, 0.5), centre + rnd.gauss(0, 0.5)))
+    members = spark.createDataFrame(rows, "memberid string, x double, y double")
+    clustered, zcols = kmeans_clusters(members, ["x", "y"], k=3, seed=5)
+    by_group = {}
+    for r in clustered.select("memberid", "cluster").collect():
+        by_group.setdefault(r.memberid.rstrip("0123456789"), set()).add(r.cluster)
+    assert all(len(c) == 1 for c in by_group.values())
+    assert len(set().union(*by_group.values())) == 3
+    children = spark.createDataFrame([(1, "top", "0", 5, 9), (2, "mid", "1", 5, 9),
+                                      (3, "low", "2", 5, 9)], CAT)
+    labels = rank_clusters(clustered, "memberid", zcols, children)
+    got = {r.userId.rstrip("0123456789"): r.label for r in labels.collect()}
+    assert got == {"high": "top", "mid": "mid", "low": "low"}
