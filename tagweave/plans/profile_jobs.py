@@ -51,6 +51,20 @@ def all_model_labels(spark: SparkSession, tables: TableDirectory, *,
             for m in models]
 
 
+def fused_model_updates(spark: SparkSession, tables: TableDirectory, *,
+                        as_of: str | dt.date | None, on_unmatched: str,
+                        models: tuple[TagModel, ...] = PROFILE_MODELS) -> list[DataFrame]:
+    """Label updates of every model, sharing one scan per source."""
+    from .fused_models import fused_updates
+
+    catalog, bound = _catalog_once(spark, tables, models)
+    specs = load_specs(catalog, [m.tag_id for m in models])
+    for spec in specs.values():
+        spec.check()
+    return fused_updates(catalog, models, specs, SpecReader.for_directory(tables), as_of=as_of,
+                         on_unmatched=on_unmatched, rules_bound=bound)
+
+
 def _profile_inputs(tables: TableDirectory) -> list[str]:
     return [tables.path(t) for t in ("user_profile", "tag_catalog", "user_detail", "member_orders")]
 
@@ -65,8 +79,8 @@ def build_profile(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
     once, to a new location, and read back.
     """
     tables = TableDirectory(spark, base_dir)
-    labels = all_model_labels(spark, tables, as_of=as_of, on_unmatched=on_unmatched)
-    merged = upsert_by_key(tables.table("user_profile"), labels, key="userId",
+    updates = fused_model_updates(spark, tables, as_of=as_of, on_unmatched=on_unmatched)
+    merged = upsert_by_key(tables.table("user_profile"), updates, key="userId",
                            columns=PROFILE_COLUMNS)
     return save_table(merged, out_path or fresh_path(spark, "profile"),
                       inputs=_profile_inputs(tables))
@@ -108,8 +122,8 @@ def profile_label_changes(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_
     values alongside), so it costs no extra join.
     """
     tables = TableDirectory(spark, base_dir)
-    labels = all_model_labels(spark, tables, as_of=as_of, on_unmatched=on_unmatched)
-    merged = upsert_by_key(tables.table("user_profile"), labels, key="userId",
+    updates = fused_model_updates(spark, tables, as_of=as_of, on_unmatched=on_unmatched)
+    merged = upsert_by_key(tables.table("user_profile"), updates, key="userId",
                            columns=PROFILE_COLUMNS, with_previous=True)
     return label_changes(merged)
 
