@@ -104,7 +104,7 @@ def export_documents(df: DataFrame, index_path: str, *,
                      max_docs: int = DOC_BATCH_MAX_DOCS,
                      max_bytes: int = DOC_BATCH_MAX_BYTES,
                      id_buckets: int = 64,
-                     writers_per_bucket: int = 4,
+                     writers_per_bucket: int | None = None,
                      connector_format: str | None = None,
                      connector_options: dict[str, str] | None = None) -> None:
     """Export rows as documents of a search index.
@@ -120,10 +120,12 @@ def export_documents(df: DataFrame, index_path: str, *,
     With ``id_col`` every document is stored under its id: documents are
     spread over ``id_buckets`` folders by a hash of the id and each folder is
     rewritten as a whole, so a run that was stopped midway and then run again
-    leaves every document exactly once.  Documents are first routed so that
-    each writer task holds one slice of one bucket (``writers_per_bucket``
-    slices per bucket), which keeps the file count near
-    ``id_buckets * writers_per_bucket`` instead of tasks times buckets.
+    leaves every document exactly once.  Documents are first routed by
+    (bucket, slice) so each writer task holds whole slices of few buckets;
+    the number of slices per bucket defaults to the session's shuffle
+    partitions divided by ``id_buckets``, so the file count follows the
+    cluster's sizing instead of growing as tasks times buckets, and adaptive
+    execution may merge small slices.
     """
     if connector_format:
         opts = {"es.batch.size.entries": str(max_docs),
@@ -135,10 +137,13 @@ def export_documents(df: DataFrame, index_path: str, *,
         return
 
     if id_col:
+        if writers_per_bucket is None:
+            shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            writers_per_bucket = max(1, shuffle // id_buckets)
         bucket = F.pmod(F.xxhash64(F.col(id_col)), F.lit(id_buckets)).cast("int")
         slice_ = F.pmod(F.xxhash64(F.col(id_col), F.lit("slice")), F.lit(writers_per_bucket))
         docs = (df.select(document_column(df.columns), bucket.alias("bucket"), slice_.alias("_slice"))
-                .repartition(id_buckets * writers_per_bucket, "bucket", "_slice")
+                .repartition("bucket", "_slice")
                 .drop("_slice"))
     else:
         docs = to_documents(df)
