@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,18 +119,28 @@ def _orders(business: DataFrame, key: str, recency: TagModel | None, most_used:
     return df.select(F.col(key).alias("userId"), *columns)
 
 
-def fused_updates(catalog: DataFrame, models: Sequence[TagModel], specs: dict[int, SourceSpec],
+@dataclass
+class SourceGroup:
+    """Models reading one source, the rows read once for them, their labels."""
+
+    models: list[TagModel]
+    key: str
+    business: DataFrame
+    updates: list[DataFrame]
+
+
+def source_groups(catalog: DataFrame, models: Sequence[TagModel], specs: dict[int, SourceSpec],
                   reader: SpecReader, *, as_of: str | dt.date | None, on_unmatched: str,
-                  rules_bound: int | None = None) -> list[DataFrame]:
-    """Wide label updates of ``models``, one per shared source.
+                  rules_bound: int | None = None) -> list[SourceGroup]:
+    """Group ``models`` by source and plan each group's shared scan.
 
     Range rules must already be checked (``check_range_rules``).
     """
-    groups: dict[tuple, list[TagModel]] = {}
+    grouped: dict[tuple, list[TagModel]] = {}
     for m in models:
-        groups.setdefault(_source_key(specs[m.tag_id], m), []).append(m)
-    updates = []
-    for key_tuple, group in groups.items():
+        grouped.setdefault(_source_key(specs[m.tag_id], m), []).append(m)
+    out = []
+    for key_tuple, group in grouped.items():
         key = key_tuple[-1]
         business = reader.read(_merged_spec([specs[m.tag_id] for m in group]), as_of)
         row_level = [m for m in group if m.kind in (MATCH, BIRTH_COHORT)]
@@ -143,10 +154,21 @@ def fused_updates(catalog: DataFrame, models: Sequence[TagModel], specs: dict[in
             r = recency.pop(0) if recency else None
             u = most_used.pop(0) if most_used else None
             parts.append(_orders(business, key, r, u, catalog, as_of, on_unmatched, rules_bound))
+        updates = []
         for part in parts:
-            labels = [c for c in part.columns if c != "userId"]
             any_label = F.lit(False)
-            for c in labels:
-                any_label = any_label | F.col(c).isNotNull()
+            for c in part.columns:
+                if c != "userId":
+                    any_label = any_label | F.col(c).isNotNull()
             updates.append(part.where(any_label))
-    return updates
+        out.append(SourceGroup(group, key, business, updates))
+    return out
+
+
+def fused_updates(catalog: DataFrame, models: Sequence[TagModel], specs: dict[int, SourceSpec],
+                  reader: SpecReader, *, as_of: str | dt.date | None, on_unmatched: str,
+                  rules_bound: int | None = None) -> list[DataFrame]:
+    """Wide label updates of ``models``, one per shared scan."""
+    groups = source_groups(catalog, models, specs, reader, as_of=as_of,
+                           on_unmatched=on_unmatched, rules_bound=rules_bound)
+    return [u for g in groups for u in g.updates]

@@ -19,8 +19,7 @@ from ..session import fresh_path
 from ..sources.specs import SpecReader, load_specs
 from ..sources.stores import save_table, stage_table
 from ..sources.tables import TableDirectory
-from .models import (CONSUME_CYCLE, JOB, PAY_TYPE, PROFILE_MODELS, TagModel, model_labels,
-                     tag_inputs)
+from .models import CONSUME_CYCLE, JOB, PAY_TYPE, PROFILE_MODELS, TagModel, model_labels
 from .tag_jobs import PROFILE_LABELS_SQL, SNAPSHOT_AS_OF
 
 
@@ -135,23 +134,36 @@ def tag_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tag_coverage(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
                  on_unmatched: str = "drop") -> DataFrame:
-    """Per model: users in its source data, and how many got a label."""
+    """Per model: users in its source data, and how many got a label.
+
+    Models sharing a source are counted from one scan: the distinct users of
+    each source are counted once, and each model's labelled users come from
+    its column of the shared label update.
+    """
+    from .fused_models import source_groups
+
     tables = TableDirectory(spark, base_dir)
     catalog, bound = _catalog_once(spark, tables, PROFILE_MODELS)
     specs = load_specs(catalog, [m.tag_id for m in PROFILE_MODELS])
-    reader = SpecReader.for_directory(tables)
+    for spec in specs.values():
+        spec.check()
+    groups = source_groups(catalog, PROFILE_MODELS, specs, SpecReader.for_directory(tables),
+                           as_of=as_of, on_unmatched=on_unmatched, rules_bound=bound)
     subjects, labelled = None, None
-    for m in PROFILE_MODELS:
-        inputs = tag_inputs(catalog, m.tag_id, reader, as_of, specs[m.tag_id])
-        labels = m.label(inputs.business, inputs.children, as_of=as_of, on_unmatched=on_unmatched,
-                         rules_bound=bound, ranges_checked=True)
-        s = inputs.business.select(F.lit(m.tag_id).cast("bigint").alias("tag_id"),
-                                   F.col(m.key).alias("user"))
-        l_ = labels.select(F.lit(m.tag_id).cast("bigint").alias("tag_id"), F.col("userId").alias("user"))
+    for g in groups:
+        tag_ids = F.array(*[F.lit(m.tag_id).cast("bigint") for m in g.models])
+        s = (g.business.where(F.col(g.key).isNotNull())
+             .groupBy(F.col(g.key).alias("user")).agg(F.lit(1).alias("_one"))
+             .select(F.explode(tag_ids).alias("tag_id"), "user"))
         subjects = s if subjects is None else subjects.unionByName(s)
-        labelled = l_ if labelled is None else labelled.unionByName(l_)
-    s_counts = (subjects.where(F.col("user").isNotNull()).groupBy("tag_id")
-                .agg(F.count_distinct("user").alias("subjects")))
+        for u in g.updates:
+            cols = [m for m in g.models if m.column in u.columns]
+            entries = F.array(*[F.struct(F.lit(m.tag_id).cast("bigint").alias("tag_id"),
+                                         F.when(F.col(m.column).isNotNull(), F.col("userId"))
+                                         .alias("user")) for m in cols])
+            part = u.select(F.inline(entries)).where(F.col("user").isNotNull())
+            labelled = part if labelled is None else labelled.unionByName(part)
+    s_counts = subjects.groupBy("tag_id").agg(F.count(F.lit(1)).alias("subjects"))
     l_counts = labelled.groupBy("tag_id").agg(F.count_distinct("user").alias("labelled"))
     return (s_counts.join(l_counts, "tag_id", "left")
             .select("tag_id", "subjects", F.coalesce("labelled", F.lit(0)).alias("labelled"))

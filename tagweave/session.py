@@ -34,9 +34,10 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for staged tables, checkpoints and job outputs.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (a
-    shared file system every executor can reach).  Only when the session names
-    none, as in a local test session, a fresh local folder is created and
-    registered as the checkpoint folder.
+    shared file system every executor can reach); a cluster session without
+    it is refused, as a machine-local folder would not be visible to other
+    executors.  Only a local-mode session without a setting, as in tests,
+    gets a fresh local folder, registered as its checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -44,6 +45,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for staged tables and outputs")
     local = tempfile.mkdtemp(prefix="tagweave-work-")
     spark.sparkContext.setCheckpointDir(local)
     return local
