@@ -31,8 +31,24 @@ PAYMENT_COUNT_SCHEMA = T.StructType([
 ])
 
 
+# State store kept on local disk by RocksDB: per-member state of a large
+# member base does not fit in executor memory with the default store.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Select the RocksDB state store unless the session already chose one.
+
+    The choice is recorded in a query's checkpoint at its first start, so it
+    must be made before then.
+    """
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
+
 def _start(agg: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
+    use_disk_state_store(agg.sparkSession)
     writer = (agg.writeStream.outputMode("update")
               .foreachBatch(ChangelogSink(sink_path))
               .option("checkpointLocation", checkpoint_path))
