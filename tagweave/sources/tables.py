@@ -26,7 +26,21 @@ class TableDirectory:
         return f"{self.base_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table as stored; partition values (such as ``dt``) read as text.
+
+        Inferring partition types would turn ``dt=20240615`` into an integer
+        and break text comparisons with ``yyyyMMdd`` bounds.
+        """
+        key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+        before = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, "false")
+        try:
+            return self.spark.read.parquet(self.path(name))
+        finally:
+            if before is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, before)
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """The table read as a stream of files, with the batch schema."""
