@@ -8,29 +8,60 @@ into a broadcast at run time.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from .catalog import match_rules
 
-# Largest label table broadcast to every task.
+# Largest label table broadcast to every task: rows and bytes of data.
 BROADCAST_MAX_ROWS = 100_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 ON_UNMATCHED = ("error", "drop")
 
 
+@dataclass(frozen=True)
+class SizeBound:
+    """An upper bound on a table's rows and data bytes."""
+
+    rows: int
+    bytes: int
+
+    def fits(self, max_rows: int = BROADCAST_MAX_ROWS,
+             max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+        return self.rows <= max_rows and self.bytes <= max_bytes
+
+
+def measure(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> SizeBound:
+    """Rows and data bytes of ``df``, reading at most ``max_rows + 1`` rows.
+
+    Text counts its UTF-8 bytes, every other value 8 bytes, every row 16
+    bytes of overhead.  A result above ``max_rows`` rows means "more than".
+    """
+    sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, StringType)
+             else F.lit(8) for f in df.schema.fields]
+    per_row = sum(sizes, F.lit(16))
+    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"),
+                                     F.coalesce(F.sum(per_row), F.lit(0)).alias("b")).first()
+    return SizeBound(int(row["n"]), int(row["b"]))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      known_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+                      max_bytes: int = BROADCAST_MAX_BYTES,
+                      known: SizeBound | None = None) -> DataFrame:
+    """``broadcast(df)`` when it is provably small, else ``df`` unchanged.
 
-    ``known_rows`` is an upper bound already established by the caller (for
-    instance the row count of the catalog slice the side is derived from);
-    without it the check counts at most ``max_rows + 1`` rows, so it stays
-    cheap even when the side turns out to be large.
+    ``known`` is a bound the caller already established (for instance the
+    size of the catalog slice the side is derived from); without it the side
+    is measured, reading at most ``max_rows + 1`` rows, so the check stays
+    cheap even when the side turns out to be large.  Past the bound the join
+    is left to the planner's shuffled strategies.
     """
-    if known_rows is not None and known_rows <= max_rows:
-        return F.broadcast(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
+    bound = known if known is not None else measure(df, max_rows)
+    if bound.fits(max_rows, max_bytes):
         return F.broadcast(df)
     return df
 
@@ -38,7 +69,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 def match_tag(df: DataFrame, field: str, children: DataFrame, out_col: str,
               key: str = "id", user_col: str = "userId",
               on_unmatched: str = "error", keep: tuple[str, ...] = (),
-              rules_bound: int | None = None) -> DataFrame:
+              rules_bound: SizeBound | None = None) -> DataFrame:
     """Replace a code with its label by exact string match.
 
     ``children`` are the tag's attribute rows; a repeated code takes the
@@ -49,7 +80,7 @@ def match_tag(df: DataFrame, field: str, children: DataFrame, out_col: str,
     if on_unmatched not in ON_UNMATCHED:
         raise ValueError(f"on_unmatched must be one of {ON_UNMATCHED}, got {on_unmatched!r}")
     rules = bounded_broadcast(match_rules(children).select(
-        F.col("rule").alias("_rule"), F.col("name").alias("_label")), known_rows=rules_bound)
+        F.col("rule").alias("_rule"), F.col("name").alias("_label")), known=rules_bound)
     src = df.select(F.col(key).alias(user_col), F.col(field).alias("_code"), *keep)
     if on_unmatched == "drop":
         joined = src.join(rules, F.col("_code") == F.col("_rule"), "inner")
@@ -63,7 +94,7 @@ def match_tag(df: DataFrame, field: str, children: DataFrame, out_col: str,
 
 
 def range_tag(df: DataFrame, value_col: str, ranges: DataFrame, out_col: str,
-              key: str, user_col: str = "userId", rules_bound: int | None = None) -> DataFrame:
+              key: str, user_col: str = "userId", rules_bound: SizeBound | None = None) -> DataFrame:
     """Label rows whose value lies in a range ``start <= value <= end``.
 
     A null value or a value in no range gives no row; overlapping ranges
@@ -72,7 +103,7 @@ def range_tag(df: DataFrame, value_col: str, ranges: DataFrame, out_col: str,
     """
     rules = bounded_broadcast(ranges.select(
         F.col("name").alias("_label"), F.col("start").alias("_start"),
-        F.col("end").alias("_end")), known_rows=rules_bound)
+        F.col("end").alias("_end")), known=rules_bound)
     src = df.select(F.col(key).alias(user_col), F.col(value_col).alias("_v")).where(
         F.col("_v").isNotNull())
     joined = src.join(rules, (F.col("_v") >= F.col("_start")) & (F.col("_v") <= F.col("_end")),

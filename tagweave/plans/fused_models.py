@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import date_key, days_since
 from ..functions.text import integer_text
 from ..operators.catalog import children_of, match_rules, range_rules
-from ..operators.joins import bounded_broadcast
+from ..operators.joins import SizeBound, bounded_broadcast
 from ..sources.specs import SourceSpec, SpecReader
 from .models import BIRTH_COHORT, MATCH, MOST_USED, RECENCY, TagModel
 
@@ -57,28 +57,28 @@ def _unmatched(label: Column, code: Column, column: str, policy: str) -> Column:
 
 
 def _code_lookup(df: DataFrame, code: Column, children: DataFrame, model: TagModel,
-                 policy: str, bound: int | None) -> DataFrame:
+                 policy: str, bound: SizeBound | None) -> DataFrame:
     tag = model.tag_id
     rules = bounded_broadcast(match_rules(children).select(
-        F.col("rule").alias(f"_rule{tag}"), F.col("name").alias(f"_name{tag}")), known_rows=bound)
+        F.col("rule").alias(f"_rule{tag}"), F.col("name").alias(f"_name{tag}")), known=bound)
     joined = df.join(rules, code == F.col(f"_rule{tag}"), "left")
     return joined.withColumn(model.column, _unmatched(F.col(f"_name{tag}"), code, model.column,
                                                       policy)).drop(f"_rule{tag}", f"_name{tag}")
 
 
 def _range_lookup(df: DataFrame, value: Column, children: DataFrame, model: TagModel,
-                  bound: int | None) -> DataFrame:
+                  bound: SizeBound | None) -> DataFrame:
     tag = model.tag_id
     ranges = bounded_broadcast(range_rules(children, tag, checked=True).select(
         F.col("name").alias(f"_name{tag}"), F.col("start").alias(f"_lo{tag}"),
-        F.col("end").alias(f"_hi{tag}")), known_rows=bound)
+        F.col("end").alias(f"_hi{tag}")), known=bound)
     joined = df.join(ranges, (value >= F.col(f"_lo{tag}")) & (value <= F.col(f"_hi{tag}")), "left")
     return (joined.withColumnRenamed(f"_name{tag}", model.column)
             .drop(f"_lo{tag}", f"_hi{tag}"))
 
 
 def _row_level(business: DataFrame, key: str, models: list[TagModel], catalog: DataFrame,
-               policy: str, bound: int | None) -> DataFrame:
+               policy: str, bound: SizeBound | None) -> DataFrame:
     df = business
     for m in models:
         children = children_of(catalog, m.tag_id)
@@ -90,7 +90,7 @@ def _row_level(business: DataFrame, key: str, models: list[TagModel], catalog: D
 
 
 def _orders(business: DataFrame, key: str, recency: TagModel | None, most_used: TagModel | None,
-            catalog: DataFrame, as_of, policy: str, bound: int | None) -> DataFrame:
+            catalog: DataFrame, as_of, policy: str, bound: SizeBound | None) -> DataFrame:
     code_field = most_used.field if most_used else None
     time_field = recency.field if recency else None
     rows = business.where(F.col(key).isNotNull())
@@ -131,7 +131,7 @@ class SourceGroup:
 
 def source_groups(catalog: DataFrame, models: Sequence[TagModel], specs: dict[int, SourceSpec],
                   reader: SpecReader, *, as_of: str | dt.date | None, on_unmatched: str,
-                  rules_bound: int | None = None) -> list[SourceGroup]:
+                  rules_bound: SizeBound | None = None) -> list[SourceGroup]:
     """Group ``models`` by source and plan each group's shared scan.
 
     Range rules must already be checked (``check_range_rules``).
@@ -167,7 +167,7 @@ def source_groups(catalog: DataFrame, models: Sequence[TagModel], specs: dict[in
 
 def fused_updates(catalog: DataFrame, models: Sequence[TagModel], specs: dict[int, SourceSpec],
                   reader: SpecReader, *, as_of: str | dt.date | None, on_unmatched: str,
-                  rules_bound: int | None = None) -> list[DataFrame]:
+                  rules_bound: SizeBound | None = None) -> list[DataFrame]:
     """Wide label updates of ``models``, one per shared scan."""
     groups = source_groups(catalog, models, specs, reader, as_of=as_of,
                            on_unmatched=on_unmatched, rules_bound=rules_bound)

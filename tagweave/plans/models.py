@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import date_key, days_since
 from ..operators.aggregates import count_per_user_value, latest_per_user, most_frequent_value
 from ..operators.catalog import children_of, range_rules, tag_with_children
-from ..operators.joins import match_tag, range_tag
+from ..operators.joins import SizeBound, match_tag, range_tag
 from ..sources.specs import SourceSpec, SpecReader, load_spec
 
 # A user-written model: (business rows, the tag's children) -> labels.
@@ -45,10 +45,10 @@ class TagModel:
 
     def label(self, business: DataFrame, children: DataFrame, *,
               as_of: str | dt.date | None = None, on_unmatched: str = "error",
-              rules_bound: int | None = None, ranges_checked: bool = False) -> DataFrame:
+              rules_bound: SizeBound | None = None, ranges_checked: bool = False) -> DataFrame:
         """Labels ``(userId, <column>)`` from business rows and the tag's children.
 
-        ``rules_bound`` is a known upper bound on the children's row count
+        ``rules_bound`` is a known size bound (rows and bytes) of the children
         (it saves the size check before broadcasting them) and
         ``ranges_checked`` says the range rules were already validated.
         """
@@ -121,7 +121,7 @@ def run_model(catalog: DataFrame, tag_id: int, tag_fn: TagFunction, reader: Spec
 
 def model_labels(catalog: DataFrame, model: TagModel, reader: SpecReader, *,
                  as_of: str | dt.date | None = None, on_unmatched: str = "error",
-                 spec: SourceSpec | None = None, rules_bound: int | None = None,
+                 spec: SourceSpec | None = None, rules_bound: SizeBound | None = None,
                  ranges_checked: bool = False) -> DataFrame:
     """Labels of one built-in model, following its tag's spec."""
     inputs = tag_inputs(catalog, model.tag_id, reader, as_of, spec)

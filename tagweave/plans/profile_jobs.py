@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.catalog import check_range_rules
+from ..operators.joins import SizeBound, measure
 from ..operators.profile import PROFILE_COLUMNS, label_changes, label_counts, upsert_by_key
 from ..session import fresh_path
 from ..sources.specs import SpecReader, load_specs
@@ -24,10 +25,10 @@ from .tag_jobs import PROFILE_LABELS_SQL, SNAPSHOT_AS_OF
 
 
 def _catalog_once(spark: SparkSession, tables: TableDirectory,
-                  models: tuple[TagModel, ...]) -> tuple[DataFrame, int]:
+                  models: tuple[TagModel, ...]) -> tuple[DataFrame, SizeBound]:
     """Every model tag and its children, read from the catalog in one scan.
 
-    Returns the staged rows and their count, which bounds the size of every
+    Returns the staged rows and their size, which bounds the size of every
     label table derived from them.  Range rules of all range models are
     checked here, before any business data is read.
     """
@@ -35,7 +36,7 @@ def _catalog_once(spark: SparkSession, tables: TableDirectory,
     rows = tables.table("tag_catalog").where(F.col("id").isin(ids) | F.col("pid").isin(ids))
     staged = stage_table(spark, rows, "catalog")
     check_range_rules(staged, [m.tag_id for m in models if m.uses_ranges])
-    return staged, staged.count()
+    return staged, measure(staged)
 
 
 def all_model_labels(spark: SparkSession, tables: TableDirectory, *,

@@ -140,3 +140,14 @@ def test_epoch_to_time_in_session_zone(spark):
     df = spark.createDataFrame([(1719792000,), (None,)], "s bigint")
     assert [r[0] for r in df.select(epoch_to_time(F.col("s"))).collect()] == [
         "2024-07-01 00:00:00", None]
+
+
+def test_broadcast_only_within_bounds(spark):
+    from tagweave.operators.joins import SizeBound, bounded_broadcast, measure
+    df = spark.createDataFrame([(str(i), "x" * 10) for i in range(10)], "a string, b string")
+    bound = measure(df)
+    assert bound.rows == 10 and bound.bytes == sum(16 + len(str(i)) + 10 for i in range(10))
+    assert bounded_broadcast(df, max_rows=5) is df
+    assert bounded_broadcast(df, max_bytes=100) is df
+    assert bounded_broadcast(df, known=SizeBound(3, 10**9)) is df
+    assert bounded_broadcast(df) is not df
