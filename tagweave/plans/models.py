@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import date_key, days_since
 from ..operators.aggregates import count_per_user_value, latest_per_user, most_frequent_value
-from ..operators.catalog import children_of, range_rules, tag_with_children
+from ..functions.text import spec_entries, spec_value
+from ..operators.catalog import (SPEC_KEYS, children_of, parse_range_rules, range_rules,
+                                 tag_with_children)
 from ..operators.joins import SizeBound, match_tag, range_tag
-from ..sources.specs import SourceSpec, SpecReader, load_spec
+from ..sources.specs import SourceSpec, SpecReader
 
 # A user-written model: (business rows, the tag's children) -> labels.
 TagFunction = Callable[[DataFrame, DataFrame], DataFrame]
@@ -97,14 +99,53 @@ class TagInputs:
     children: DataFrame
 
 
+@dataclass
+class TagDefinition:
+    """A business tag as read from the catalog in one pass."""
+
+    spec: SourceSpec
+    children: DataFrame
+    bound: SizeBound          # rows and bytes of the children
+    malformed_ranges: int     # children whose rule is not a ``start-end`` range
+    first_malformed: int | None
+
+
+def load_tag(catalog: DataFrame, tag_id: int) -> TagDefinition:
+    """Read a tag's spec, and the size and range-rule health of its children.
+
+    One small aggregation over the tag and its direct children answers all
+    three questions, so a model run starts with a single catalog job.
+    """
+    tags = parse_range_rules(tag_with_children(catalog, tag_id))
+    child = F.col("pid") == F.lit(tag_id)
+    row_bytes = (F.lit(40) + F.coalesce(F.octet_length("name"), F.lit(0))
+                 + F.coalesce(F.octet_length("rule"), F.lit(0)))
+    summary = tags.agg(
+        F.max(F.when(F.col("id") == F.lit(tag_id), F.col("rule"))).alias("_spec"),
+        F.count(F.when(child, F.lit(1))).alias("_rows"),
+        F.coalesce(F.sum(F.when(child, row_bytes)), F.lit(0)).alias("_bytes"),
+        F.count(F.when(child & ~F.col("well_formed"), F.lit(1))).alias("_bad"),
+        F.min(F.when(child & ~F.col("well_formed"), F.col("id"))).alias("_bad_id"))
+    entries = spec_entries(F.col("_spec"))
+    row = summary.select(F.size(entries).alias("_lines"),
+                         *[spec_value(entries, k).alias(k) for k in SPEC_KEYS],
+                         "_rows", "_bytes", "_bad", "_bad_id").first()
+    if not row["_lines"] or row["_lines"] < 1:
+        raise ValueError(f"no source spec for tag {tag_id} in the catalog")
+    spec = SourceSpec(int(tag_id), {k: row[k] for k in SPEC_KEYS})
+    return TagDefinition(spec, children_of(catalog, tag_id),
+                         SizeBound(int(row["_rows"]), int(row["_bytes"])),
+                         int(row["_bad"]), row["_bad_id"])
+
+
 def tag_inputs(catalog: DataFrame, tag_id: int, reader: SpecReader,
                as_of: str | dt.date | None = None,
                spec: SourceSpec | None = None) -> TagInputs:
     """Read a tag and its direct children, check its spec and open its data."""
-    tags = tag_with_children(catalog, tag_id)
-    spec = spec or load_spec(tags, tag_id)
+    if spec is None:
+        spec = load_tag(catalog, tag_id).spec
     business = reader.read(spec, as_of)
-    return TagInputs(spec, business, children_of(tags, tag_id))
+    return TagInputs(spec, business, children_of(catalog, tag_id))
 
 
 def run_model(catalog: DataFrame, tag_id: int, tag_fn: TagFunction, reader: SpecReader, *,
@@ -123,7 +164,22 @@ def model_labels(catalog: DataFrame, model: TagModel, reader: SpecReader, *,
                  as_of: str | dt.date | None = None, on_unmatched: str = "error",
                  spec: SourceSpec | None = None, rules_bound: SizeBound | None = None,
                  ranges_checked: bool = False) -> DataFrame:
-    """Labels of one built-in model, following its tag's spec."""
+    """Labels of one built-in model, following its tag's spec.
+
+    Without a spec given, the tag is loaded with ``load_tag``, whose single
+    catalog job also bounds the label table and checks range rules, failing
+    before any business data is read.
+    """
+    if spec is None:
+        definition = load_tag(catalog, model.tag_id)
+        spec = definition.spec
+        if model.uses_ranges:
+            if definition.malformed_ranges:
+                bad = catalog.where(F.col("id") == F.lit(definition.first_malformed)).first()
+                raise ValueError(f"tag {model.tag_id} has malformed range rules: "
+                                 f"{definition.first_malformed}:{bad['rule']!r}")
+            ranges_checked = True
+        rules_bound = rules_bound or definition.bound
     inputs = tag_inputs(catalog, model.tag_id, reader, as_of, spec)
     return model.label(inputs.business, inputs.children, as_of=as_of, on_unmatched=on_unmatched,
                        rules_bound=rules_bound, ranges_checked=ranges_checked)

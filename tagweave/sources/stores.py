@@ -42,7 +42,8 @@ def save_table(df: DataFrame, out_path: str, inputs: Sequence[str] = ()) -> Data
     """
     check_not_input(out_path, inputs)
     df.write.mode("overwrite").parquet(out_path)
-    return df.sparkSession.read.parquet(out_path)
+    # The schema is known: reading it back needs no footer-inference job.
+    return df.sparkSession.read.schema(df.schema).parquet(out_path)
 
 
 def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
