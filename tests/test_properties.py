@@ -64,3 +64,22 @@ def test_overlapping_pairs_match_brute_force(spark, spans):
     expected = {(g, i, j) for g, i, s, e in rows for g2, j, s2, e2 in rows
                 if g == g2 and i != j and s <= e2 and s2 <= e}
     assert got == expected
+
+
+@SETTINGS
+@given(cuts=st.lists(st.integers(0, 60), min_size=1, max_size=6, unique=True),
+       values=st.lists(st.one_of(st.none(), st.integers(-5, 70)), max_size=20))
+def test_disjoint_ranges_give_at_most_one_label(spark, cuts, values):
+    from tagweave.operators.joins import range_tag
+    bounds = sorted(cuts)
+    ranges = [(f"r{i}", lo, hi - 1) for i, (lo, hi) in enumerate(zip(bounds, bounds[1:]))]
+    ranges.append((f"r{len(bounds)}", bounds[-1], bounds[-1] + 3))
+    rules = spark.createDataFrame(ranges, "name string, start bigint, end bigint")
+    vals = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "id string, v int")
+    got = {}
+    for r in range_tag(vals, "v", rules, "label", key="id").collect():
+        got.setdefault(r.userId, []).append(r.label)
+    expected = {str(i): [n for n, lo, hi in ranges if lo <= v <= hi]
+                for i, v in enumerate(values) if v is not None}
+    expected = {k: v for k, v in expected.items() if v}
+    assert got == expected and all(len(v) == 1 for v in got.values())
