@@ -59,23 +59,33 @@ def activity_feed(browse: DataFrame, click: DataFrame, since: str,
         normalize_click(scan_events_since(click, since), extra))
 
 
-def with_row_origin(scan: DataFrame, source: str) -> DataFrame:
+def with_row_origin(scan: DataFrame, source: str, anchor: str | None = None) -> DataFrame:
     """Add ``doc_id``: a stable id of each row of a file scan.
 
-    The id hashes the source name, the file name and the row's position in
+    The id hashes the source name, the file's path and the row's position in
     its file, so repeated rows get distinct ids, every run over the same files
-    gives the same ids, and no shuffle is needed.  ``scan`` must be a plain
-    file read (the hidden ``_metadata`` column is taken from it).
+    gives the same ids, and no shuffle is needed.  With ``anchor`` (the name
+    of the table's folder or file) only the part of the path after it counts,
+    so ids survive moving the whole table; partition folders stay part of the
+    path, as files in different partitions may share a name.  ``scan`` must
+    be a plain file read (the hidden ``_metadata`` column is taken from it).
     """
-    origin = F.concat_ws("/", F.lit(source), F.col("_metadata.file_name"),
-                         F.col("_metadata.row_index").cast("string"))
+    path = F.col("_metadata.file_path")
+    if anchor:
+        path = F.substring_index(path, anchor, -1)
+    origin = F.concat_ws("|", F.lit(source), path, F.col("_metadata.row_index").cast("string"))
     return scan.select("*", F.sha2(origin, 256).alias("doc_id"))
 
 
-def activity_feed_with_ids(browse_scan: DataFrame, click_scan: DataFrame, since: str) -> DataFrame:
-    """The feed with a stable, unique ``doc_id`` first."""
-    feed = activity_feed(with_row_origin(browse_scan, "browse"),
-                         with_row_origin(click_scan, "click"), since, extra=("doc_id",))
+def activity_feed_with_ids(browse_scan: DataFrame, click_scan: DataFrame, since: str,
+                           anchors: tuple[str | None, str | None] = (None, None)) -> DataFrame:
+    """The feed with a stable, unique ``doc_id`` first.
+
+    ``anchors`` are the table folder (or file) names of the two scans; see
+    ``with_row_origin``.
+    """
+    feed = activity_feed(with_row_origin(browse_scan, "browse", anchors[0]),
+                         with_row_origin(click_scan, "click", anchors[1]), since, extra=("doc_id",))
     return feed.select("doc_id", *FEED_COLUMNS)
 
 

@@ -48,7 +48,8 @@ def feed_export_restart(spark: SparkSession, base_dir: str, since: str = SAMPLE_
     again rewrites the same documents and the index holds each exactly once.
     """
     browse, click = _events(spark, base_dir)
-    feed = act.activity_feed_with_ids(browse, click, since)
+    feed = act.activity_feed_with_ids(browse, click, since,
+                                      anchors=("browse_clean.parquet", "app_click_clean.parquet"))
     path = index_path or fresh_path(spark, FEED_INDEX)
     export_documents(feed, path, id_col="doc_id")
     return read_documents(spark, path, FEED_DOC_SCHEMA)

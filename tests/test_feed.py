@@ -3,6 +3,7 @@
 import glob
 import json
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -86,3 +87,20 @@ def test_approx_daily_active_users_within_bound(spark):
     assert set(exact) == set(approx)
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.05 * n
+
+
+def test_doc_ids_unique_across_partition_folders(spark, tmp_dir):
+    src = os.path.join(data_root(), "sf0.01")
+    for name in ("browse_clean", "app_click_clean"):
+        # Two partitions whose files share names: one file per dt folder.
+        spark.read.parquet(f"{src}/{name}.parquet").coalesce(1).write.partitionBy("dt") \
+            .parquet(os.path.join(tmp_dir, "a", f"{name}.parquet"))
+    tables = os.path.join(tmp_dir, "a")
+    from tagweave.plans.feed_jobs import feed_export_restart
+    docs = feed_export_restart(spark, tables, index_path=os.path.join(tmp_dir, "index"))
+    n = docs.count()
+    assert n == docs.select("doc_id").distinct().count() > 0
+    shutil.copytree(tables, os.path.join(tmp_dir, "moved"))
+    again = feed_export_restart(spark, os.path.join(tmp_dir, "moved"),
+                                index_path=os.path.join(tmp_dir, "index2"))
+    assert sorted(r.doc_id for r in docs.collect()) == sorted(r.doc_id for r in again.collect())
