@@ -108,3 +108,12 @@ def test_second_search_query(spark):
     expected = [(r.user_id, r.act_time, r.event_ename, r.text_attribute) for r in feed
                 if "西岭" in r.text_attribute.lower() and "exam" in r.text_attribute.lower()]
     assert rows_of(got) == rows_of(expected) and expected
+
+
+def test_command_line_runs_a_job(spark, tmp_dir):
+    from tagweave.__main__ import available_jobs, main
+    assert {"build_profile", "tag_job", "daily_active_users"} <= set(available_jobs())
+    out = os.path.join(tmp_dir, "dau")
+    main(["daily_active_users", sample(), out])
+    expected = feed_jobs.daily_active_users(spark, sample()).collect()
+    assert_same_rows(spark.read.parquet(out).collect(), expected)
