@@ -4,9 +4,8 @@
 
 The Spark master and resources come from the usual places (``spark-defaults.conf``
 or ``PYSPARK_SUBMIT_ARGS``).  The result is written as Parquet to the output
-folder; jobs that save or
-export on their own (profiles, document indexes) do so under the session's
-``spark.checkpoint.dir`` unless given their own path parameter.
+folder; jobs that save or export on their own (profiles, document indexes) do
+so under the session's ``spark.checkpoint.dir`` unless given a path parameter.
 """
 
 from __future__ import annotations
