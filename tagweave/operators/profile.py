@@ -22,16 +22,19 @@ PREVIOUS_PREFIX = "previous_"
 
 def upsert_by_key(old: DataFrame | None, updates: Sequence[DataFrame], key: str = "userId",
                   replace: Sequence[str] = (), with_previous: bool = False,
-                  columns: Sequence[str] | None = None) -> DataFrame:
+                  columns: Sequence[str] | None = None,
+                  order_by: str | None = None) -> DataFrame:
     """Insert new keys and replace the supplied columns of existing ones.
 
     For each column an update carries, the result holds the update's value
     when it has a non-null one for the key, else the old value; other rows
     and columns stay.  Columns listed in ``replace`` take the update's value
     or null, discarding the old one.  A null key in an update, or a key that
-    occurs twice within one update, fails the job.  Later updates win when two
-    carry the same column.  With ``with_previous`` the old values are kept in
-    ``previous_<column>`` columns as well.
+    occurs twice within one update, fails the job, unless ``order_by`` names
+    an ordering column of the updates: then an update's rows apply in that
+    order, the last non-null value of each column winning.  Later updates win
+    when two carry the same column.  With ``with_previous`` the old values are
+    kept in ``previous_<column>`` columns as well.
 
     Laws: applying the same update twice equals applying it once, and
     updates of different columns commute.
@@ -40,17 +43,25 @@ def upsert_by_key(old: DataFrame | None, updates: Sequence[DataFrame], key: str
         columns = []
         for df in ([old] if old is not None else []) + list(updates):
             for c in df.columns:
-                if c != key and c not in columns:
+                if c != key and c != order_by and c not in columns:
                     columns.append(c)
     columns = list(columns)
 
+    order_type = "string"
+    if order_by:
+        typed = [u.schema[order_by].dataType for u in updates if order_by in u.columns]
+        if not typed:
+            raise ValueError(f"no update has the order column {order_by!r}")
+        order_type = typed[0]
+
     def widen(df: DataFrame, src: int) -> DataFrame:
         have = set(df.columns)
         k = F.col(key).cast("string")
         if src > 0:
             k = F.coalesce(k, F.raise_error(F.lit(f"null {key} in update {src}")))
+        order = F.col(order_by) if (order_by and src > 0 and order_by in have) else F.lit(None)
         return df.select(
-            k.alias(key), F.lit(src).alias("_src"),
+            k.alias(key), F.lit(src).alias("_src"), order.cast(order_type).alias("_ord"),
             *[(F.col(c) if c in have else F.lit(None)).cast("string").alias(c) for c in columns])
 
     parts = [widen(old, 0)] if old is not None else []
@@ -62,15 +73,17 @@ def upsert_by_key(old: DataFrame | None, updates: Sequence[DataFrame], key: str
     aggs = []
     for i in range(1, len(updates) + 1):
         aggs.append(F.count(F.when(F.col("_src") == i, F.lit(1))).alias(f"_n{i}"))
+    rank = F.struct(F.col("_src"), F.col("_ord")) if order_by else F.col("_src")
     for c in columns:
         fresh = (F.col("_src") > 0) & F.col(c).isNotNull()
-        aggs.append(F.max_by(F.when(fresh, F.col(c)), F.when(fresh, F.col("_src"))).alias(f"_new_{c}"))
+        aggs.append(F.max_by(F.when(fresh, F.col(c)), F.when(fresh, rank)).alias(f"_new_{c}"))
         aggs.append(F.max(F.when(F.col("_src") == 0, F.col(c))).alias(f"_old_{c}"))
     grouped = unioned.groupBy(key).agg(*aggs)
 
     dup = F.lit(False)
-    for i in range(1, len(updates) + 1):
-        dup = dup | (F.col(f"_n{i}") > 1)
+    if not order_by:
+        for i in range(1, len(updates) + 1):
+            dup = dup | (F.col(f"_n{i}") > 1)
     guard = F.when(dup, F.raise_error(F.concat(
         F.lit(f"{key} "), F.col(key), F.lit(" occurs more than once in one update"))))
 

@@ -76,3 +76,11 @@ def test_label_counts_add_up(spark):
     got = rows_of(label_counts(old, ["job", "payment"]).collect())
     assert got == rows_of([("job", "A", 2), ("job", None, 1), ("payment", "P", 1),
                            ("payment", None, 2)])
+
+
+def test_order_column_resolves_repeated_keys(spark):
+    old = frame(spark, [("1", "A", "P")])
+    rows = [("1", "X", 9), ("1", "Y", 10), ("1", None, 11), ("2", "Z", 1)]
+    new = spark.createDataFrame(rows, "userId string, job string, seq int")
+    got = rows_of(upsert_by_key(old, [new], order_by="seq").collect())
+    assert got == rows_of([("1", "Y", "P"), ("2", "Z", None)])
