@@ -25,11 +25,11 @@ def _norm(path: str) -> str:
 
 
 def check_not_input(out_path: str, inputs: Sequence[str]) -> None:
-    """Raise when ``out_path`` is one of ``inputs`` or contains one of them."""
+    """Raise when ``out_path`` is, contains or lies inside one of ``inputs``."""
     out = _norm(out_path)
     for src in inputs:
         s = _norm(src)
-        if s == out or s.startswith(out + "/"):
+        if s == out or s.startswith(out + "/") or out.startswith(s + "/"):
             raise ValueError(f"refusing to write {out_path}: it is an input of the same job ({src})")
 
 

@@ -78,6 +78,9 @@ def test_save_refuses_its_input(spark, tmp_dir):
         save_table(df, path, inputs=[path])
     with pytest.raises(ValueError):
         check_not_input(tmp_dir, [path])
+    with pytest.raises(ValueError):
+        check_not_input(os.path.join(path, "inner"), [path])
+    check_not_input(os.path.join(tmp_dir, "other"), [path])
 
 
 def test_keyed_rows_one_per_key_null_key_skipped(spark, tmp_dir):
