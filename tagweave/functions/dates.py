@@ -62,7 +62,9 @@ def epoch_to_time(seconds: Column) -> Column:
 def shift_date(col: Column, days: int, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse text by ``fmt``, add a signed number of days, format it again.
 
-    The time of day is kept; text that does not parse gives null.
+    The time of day is kept; text that does not parse gives null.  Parsing
+    and formatting use the session time zone, so a clock time that falls in
+    a daylight-saving gap of that zone moves with it; UTC sessions have none.
     """
     parsed = F.try_to_timestamp(col, F.lit(fmt))
     return F.date_format(parsed + F.make_interval(days=F.lit(days)), fmt)
