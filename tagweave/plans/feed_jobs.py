@@ -45,14 +45,15 @@ def feed_export_restart(spark: SparkSession, base_dir: str, since: str = SAMPLE_
     """Export the feed under stable document ids and return the index.
 
     Ids derive from each row's file and position, so a stopped export run
-    again rewrites the same documents and the index holds each exactly once.
+    again writes the same documents and the index, read newest generation
+    first, holds each exactly once.
     """
     browse, click = _events(spark, base_dir)
     feed = act.activity_feed_with_ids(browse, click, since,
                                       anchors=("browse_clean.parquet", "app_click_clean.parquet"))
     path = index_path or fresh_path(spark, FEED_INDEX)
     export_documents(feed, path, id_col="doc_id")
-    return read_documents(spark, path, FEED_DOC_SCHEMA)
+    return read_documents(spark, path, FEED_DOC_SCHEMA, id_col="doc_id")
 
 
 def feed_daily_activity(spark: SparkSession, base_dir: str, since: str = SAMPLE_SINCE) -> DataFrame:

@@ -1,18 +1,22 @@
 """Writers: staged tables, saved profiles, keyed stores and document exports.
 
 Plain Parquet has no in-place update, so every save writes a complete new
-table to a new location and refuses to write over a location it reads.  A
-write that is stopped midway leaves no committed table; running it again
-produces the same files.
+table to a new location: it refuses a location that exists or that the job
+reads, and never deletes anything.  A write that is stopped midway leaves no
+committed table; running the job again to a new location produces the same
+table.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..session import fresh_path
 
@@ -34,14 +38,14 @@ def check_not_input(out_path: str, inputs: Sequence[str]) -> None:
 
 
 def save_table(df: DataFrame, out_path: str, inputs: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as Parquet to ``out_path`` and return the written table.
+    """Write ``df`` as Parquet to the new location ``out_path`` and return it.
 
-    ``inputs`` are the locations the plan reads; writing over one of them is
-    refused before anything is written.  The write replaces whatever a
-    stopped earlier attempt left at ``out_path``, so a rerun is idempotent.
+    ``inputs`` are the locations the plan reads; writing over or into one of
+    them is refused before anything is written, and so is a location that
+    already exists.
     """
     check_not_input(out_path, inputs)
-    df.write.mode("overwrite").parquet(out_path)
+    df.write.mode("errorifexists").parquet(out_path)
     # The schema is known: reading it back needs no footer-inference job.
     return df.sparkSession.read.schema(df.schema).parquet(out_path)
 
@@ -104,8 +108,6 @@ def export_documents(df: DataFrame, index_path: str, *,
                      id_col: str | None = None,
                      max_docs: int = DOC_BATCH_MAX_DOCS,
                      max_bytes: int = DOC_BATCH_MAX_BYTES,
-                     id_buckets: int = 64,
-                     writers_per_bucket: int | None = None,
                      connector_format: str | None = None,
                      connector_options: dict[str, str] | None = None) -> None:
     """Export rows as documents of a search index.
@@ -118,15 +120,11 @@ def export_documents(df: DataFrame, index_path: str, *,
     aggregation pass.
 
     Without ``id_col`` documents are appended, so a rerun adds them again.
-    With ``id_col`` every document is stored under its id: documents are
-    spread over ``id_buckets`` folders by a hash of the id and each folder is
-    rewritten as a whole, so a run that was stopped midway and then run again
-    leaves every document exactly once.  Documents are first routed by
-    (bucket, slice) so each writer task holds whole slices of few buckets;
-    the number of slices per bucket defaults to the session's shuffle
-    partitions divided by ``id_buckets``, so the file count follows the
-    cluster's sizing instead of growing as tasks times buckets, and adaptive
-    execution may merge small slices.
+    With ``id_col`` every document is stored under its id: each run writes a
+    new generation folder (named by its start time), and ``read_documents``
+    keeps the newest generation's copy of each id.  Runs that were stopped
+    midway and a final complete run therefore leave every document exactly
+    once, and nothing is ever deleted.
     """
     if connector_format:
         opts = {"es.batch.size.entries": str(max_docs),
@@ -137,27 +135,28 @@ def export_documents(df: DataFrame, index_path: str, *,
         df.write.format(connector_format).options(**opts).mode("append").save(index_path)
         return
 
-    if id_col:
-        if writers_per_bucket is None:
-            shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            writers_per_bucket = max(1, shuffle // id_buckets)
-        bucket = F.pmod(F.xxhash64(F.col(id_col)), F.lit(id_buckets)).cast("int")
-        slice_ = F.pmod(F.xxhash64(F.col(id_col), F.lit("slice")), F.lit(writers_per_bucket))
-        docs = (df.select(document_column(df.columns), bucket.alias("bucket"), slice_.alias("_slice"))
-                .repartition("bucket", "_slice")
-                .drop("_slice"))
-    else:
-        docs = to_documents(df)
+    docs = to_documents(df)
     largest = docs.agg(F.max(F.octet_length("value") + 1).alias("n")).first()["n"] or 1
     per_file = max(1, min(max_docs, max_bytes // largest))
-    writer = docs.write.option("maxRecordsPerFile", per_file)
+    target = index_path
     if id_col:
-        (writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").text(index_path))
-    else:
-        writer.mode("append").text(index_path)
+        target = f"{index_path.rstrip('/')}/generation={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    docs.write.option("maxRecordsPerFile", per_file).mode("append").text(target)
+
 
+def read_documents(spark: SparkSession, index_path: str, schema,
+                   id_col: str | None = None) -> DataFrame:
+    """Read an exported document folder back with the given schema.
 
-def read_documents(spark: SparkSession, index_path: str, schema) -> DataFrame:
-    """Read an exported document folder back with the given schema."""
-    return spark.read.schema(schema).json(index_path).select(*schema.fieldNames())
+    With ``id_col`` the folder holds generations of an id-keyed export; each
+    id's copy from the newest generation is returned.
+    """
+    if not id_col:
+        return spark.read.schema(schema).json(index_path).select(*schema.fieldNames())
+    fields = schema.fieldNames()
+    docs = spark.read.schema(StructType(schema.fields + [StructField("generation", StringType())]))\
+        .json(index_path)
+    values = [f for f in fields if f != id_col]
+    newest = F.max_by(F.struct(*values), F.col("generation"))
+    return (docs.groupBy(id_col).agg(newest.alias("_doc"))
+            .select(*[F.col(id_col) if f == id_col else F.col("_doc")[f].alias(f) for f in fields]))

@@ -1,9 +1,10 @@
 """A changelog sink for update-mode streaming aggregations.
 
-Each micro-batch's updated rows are written under ``batch=<id>``, replacing
-whatever an earlier attempt of the same batch wrote, so a replayed batch
-after a restart is stored once.  The current table is the newest row of every
-key across batches; reading it is one aggregation on the key.
+Each micro-batch's updated rows are appended under ``batch=<id>``.  A batch
+replayed after a restart recomputes the same rows from the same state and
+offsets, so a second copy changes nothing: the current table is the newest
+row of every key across batches, and reading it is one aggregation on the
+key.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -21,21 +22,21 @@ class ChangelogSink:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
+    def seed(self, spark: SparkSession, schema: StructType) -> None:
+        """Create the changelog with an empty batch ``-1``, so it is readable
+        before the first micro-batch commits."""
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.path}/batch=-1")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{self.path}/batch={batch_id}")
 
 
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str],
                  schema: StructType) -> DataFrame:
     """The newest row of every key in a changelog folder."""
     values = [f.name for f in schema.fields if f.name not in keys]
-    try:
-        log = spark.read.schema(StructType(schema.fields + [StructField("batch", LongType())])
-                                ).parquet(path)
-    except Exception as err:  # an empty changelog has no folder yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    log = spark.read.schema(StructType(schema.fields + [StructField("batch", LongType())])
+                            ).parquet(path)
     newest = F.max_by(F.struct(*values), F.col("batch"))
     return (log.groupBy(*keys).agg(newest.alias("_row"))
             .select(*keys, *[F.col("_row")[v].alias(v) for v in values]))

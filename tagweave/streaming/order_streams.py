@@ -49,8 +49,10 @@ def use_disk_state_store(spark: SparkSession) -> None:
 def _start(agg: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
     use_disk_state_store(agg.sparkSession)
+    sink = ChangelogSink(sink_path)
+    sink.seed(agg.sparkSession, agg.schema)
     writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(ChangelogSink(sink_path))
+              .foreachBatch(sink)
               .option("checkpointLocation", checkpoint_path))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)

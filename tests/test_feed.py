@@ -71,10 +71,12 @@ def test_doc_ids_unique_stable_and_restart_exactly_once(spark, tmp_dir):
     assert feed.select("doc_id").distinct().count() == len(first)
     assert len(first) == activity_feed(browse(), click(), "20240615").count()
     index = os.path.join(tmp_dir, "index")
-    # A run stopped midway: only some documents reached the index.
-    export_documents(feed.where(F.col("user_id") < "10001000"), index, id_col="doc_id", id_buckets=8)
-    export_documents(feed, index, id_col="doc_id", id_buckets=8)
-    stored = rows_of(read_documents(spark, index, FEED_DOC_SCHEMA).collect())
+    # Runs stopped midway: only some documents reached the index, twice over.
+    partial = feed.where(F.col("user_id") < "10001000")
+    export_documents(partial, index, id_col="doc_id")
+    export_documents(partial, index, id_col="doc_id")
+    export_documents(feed, index, id_col="doc_id")
+    stored = rows_of(read_documents(spark, index, FEED_DOC_SCHEMA, id_col="doc_id").collect())
     assert stored == first
 
 

@@ -44,7 +44,10 @@ def test_build_refuses_to_overwrite_its_input(spark, tmp_dir):
 def test_build_rerun_gives_the_same_profile(spark, tmp_dir):
     out = os.path.join(tmp_dir, "profile")
     first = rows_of(profile_jobs.build_profile(spark, sample(), out_path=out).collect())
-    again = rows_of(profile_jobs.build_profile(spark, sample(), out_path=out).collect())
+    with pytest.raises(Exception, match="already exists"):
+        profile_jobs.build_profile(spark, sample(), out_path=out)
+    again = rows_of(profile_jobs.build_profile(
+        spark, sample(), out_path=os.path.join(tmp_dir, "profile-rerun")).collect())
     assert first == again
 
 
