@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from ..operators import activity as act
 from ..session import fresh_path
-from ..sources.stores import export_documents, read_documents
+from ..sources.stores import export_documents
 from ..sources.tables import TableDirectory
 
 # First load day of the bundled sample export.
@@ -42,18 +42,18 @@ FEED_DOC_SCHEMA = T.StructType([T.StructField(c, T.StringType())
 
 def feed_export_restart(spark: SparkSession, base_dir: str, since: str = SAMPLE_SINCE,
                         index_path: str | None = None) -> DataFrame:
-    """Export the feed under stable document ids and return the index.
+    """Export the feed under stable document ids; return the exported rows.
 
     Ids derive from each row's file and position, so a stopped export run
     again writes the same documents and the index, read newest generation
-    first, holds each exactly once.
+    first (``read_documents`` with ``id_col``), holds each exactly once.
     """
     browse, click = _events(spark, base_dir)
     feed = act.activity_feed_with_ids(browse, click, since,
                                       anchors=("browse_clean.parquet", "app_click_clean.parquet"))
     path = index_path or fresh_path(spark, FEED_INDEX)
     export_documents(feed, path, id_col="doc_id")
-    return read_documents(spark, path, FEED_DOC_SCHEMA, id_col="doc_id")
+    return feed
 
 
 def feed_daily_activity(spark: SparkSession, base_dir: str, since: str = SAMPLE_SINCE) -> DataFrame:

@@ -104,6 +104,23 @@ def document_column(columns: Sequence[str]):
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}).alias("value")
 
 
+def document_size_bound(df: DataFrame):
+    """An upper bound on the bytes of a row's JSON document, newline included.
+
+    Each text field costs its name, quotes and separators plus at most six
+    bytes per byte of value (the longest JSON escape); other values at most
+    32 bytes.
+    """
+    total = F.lit(3)
+    for f in df.schema.fields:
+        head = len(f.name.encode("utf-8")) + 4
+        if isinstance(f.dataType, StringType):
+            total = total + F.lit(head) + F.lit(6) * F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        else:
+            total = total + F.lit(head + 32)
+    return total
+
+
 def export_documents(df: DataFrame, index_path: str, *,
                      id_col: str | None = None,
                      max_docs: int = DOC_BATCH_MAX_DOCS,
@@ -116,8 +133,9 @@ def export_documents(df: DataFrame, index_path: str, *,
     handed to it with its batch options.  Otherwise the index is a folder of
     newline-delimited JSON files, one file per bulk batch: no file holds more
     than ``max_docs`` documents or ``max_bytes`` bytes.  The document count
-    per file is derived from the largest document, measured in one extra
-    aggregation pass.
+    per file is derived from an upper bound on the largest document, taken
+    in one aggregation pass over the columns' byte lengths (no JSON is built
+    for it).
 
     Without ``id_col`` documents are appended, so a rerun adds them again.
     With ``id_col`` every document is stored under its id: each run writes a
@@ -135,9 +153,9 @@ def export_documents(df: DataFrame, index_path: str, *,
         df.write.format(connector_format).options(**opts).mode("append").save(index_path)
         return
 
-    docs = to_documents(df)
-    largest = docs.agg(F.max(F.octet_length("value") + 1).alias("n")).first()["n"] or 1
+    largest = df.agg(F.max(document_size_bound(df)).alias("n")).first()["n"] or 1
     per_file = max(1, min(max_docs, max_bytes // largest))
+    docs = to_documents(df)
     target = index_path
     if id_col:
         target = f"{index_path.rstrip('/')}/generation={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

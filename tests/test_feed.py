@@ -12,7 +12,7 @@ from tagweave.operators.activity import (activity_feed, activity_feed_with_ids,
 from tagweave.plans.feed_jobs import FEED_DOC_SCHEMA
 from tagweave.sources.stores import export_documents, read_documents
 
-from .conftest import data_root, rows_of
+from .conftest import assert_same_rows, data_root, rows_of
 
 BROWSE = ("user_id string, user_name string, phone string, device_id string, platfrom string, "
           "exam_name string, province string, city string, act_time string, ip string, dt string, "
@@ -99,10 +99,22 @@ def test_doc_ids_unique_across_partition_folders(spark, tmp_dir):
             .parquet(os.path.join(tmp_dir, "a", f"{name}.parquet"))
     tables = os.path.join(tmp_dir, "a")
     from tagweave.plans.feed_jobs import feed_export_restart
-    docs = feed_export_restart(spark, tables, index_path=os.path.join(tmp_dir, "index"))
+    index = os.path.join(tmp_dir, "index")
+    docs = feed_export_restart(spark, tables, index_path=index)
     n = docs.count()
     assert n == docs.select("doc_id").distinct().count() > 0
+    stored = read_documents(spark, index, FEED_DOC_SCHEMA, id_col="doc_id")
+    assert_same_rows(stored.collect(), docs.collect())
     shutil.copytree(tables, os.path.join(tmp_dir, "moved"))
     again = feed_export_restart(spark, os.path.join(tmp_dir, "moved"),
                                 index_path=os.path.join(tmp_dir, "index2"))
     assert sorted(r.doc_id for r in docs.collect()) == sorted(r.doc_id for r in again.collect())
+
+
+def test_document_size_bound_covers_escapes(spark):
+    from tagweave.sources.stores import document_size_bound
+    rows = [("\u0001\n\"" * 5, 7, None), ("页面浏览", None, "x")]
+    df = spark.createDataFrame(rows, "a string, b int, c string")
+    got = df.select(document_size_bound(df).alias("bound"),
+                    F.octet_length(F.to_json(F.struct("a", "b", "c"))).alias("n")).collect()
+    assert all(r.bound >= r.n + 1 for r in got)
