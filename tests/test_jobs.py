@@ -120,3 +120,29 @@ def test_command_line_runs_a_job(spark, tmp_dir):
     main(["daily_active_users", sample(), out])
     expected = feed_jobs.daily_active_users(spark, sample()).collect()
     assert_same_rows(spark.read.parquet(out).collect(), expected)
+
+
+def test_feed_stream_over_partitioned_folders(spark, tmp_dir):
+    base = os.path.join(tmp_dir, "t")
+    for name in ("browse_clean", "app_click_clean"):
+        spark.read.parquet(os.path.join(sample(), f"{name}.parquet")).write.partitionBy("dt") \
+            .parquet(os.path.join(base, f"{name}.parquet"))
+    got = stream_jobs.activity_feed_stream(spark, base)
+    expected = feed_jobs.activity_feed(spark, sample())
+    assert_same_rows(got.select(*expected.columns).collect(), expected.collect())
+
+
+def test_profile_build_reads_each_source_once(spark, capsys):
+    from tagweave.operators.profile import PROFILE_COLUMNS, upsert_by_key
+    from tagweave.plans.profile_jobs import fused_model_updates
+    tables = TableDirectory(spark, sample())
+    updates = fused_model_updates(spark, tables, as_of="2024-07-01", on_unmatched="drop")
+    merged = upsert_by_key(tables.table("user_profile"), updates, columns=PROFILE_COLUMNS)
+    capsys.readouterr()
+    merged.explain()
+    plan = capsys.readouterr().out
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    # Gender's lookback reads its own rows; the other user models share one scan.
+    assert sum("user_detail.parquet" in s for s in scans) == 2
+    assert sum("member_orders.parquet" in s for s in scans) == 1
+    assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
