@@ -57,9 +57,14 @@ def _unmatched(label: Column, code: Column, column: str, policy: str) -> Column:
 
 
 def _code_lookup(df: DataFrame, code: Column, children: DataFrame, model: TagModel,
-                 policy: str, bound: SizeBound | None) -> DataFrame:
+                 policy: str, bound: SizeBound | None,
+                 code_labels: DataFrame | None = None) -> DataFrame:
     tag = model.tag_id
-    rules = bounded_broadcast(match_rules(children).select(
+    if code_labels is not None:
+        table = code_labels.where(F.col("pid") == F.lit(tag))
+    else:
+        table = match_rules(children)
+    rules = bounded_broadcast(table.select(
         F.col("rule").alias(f"_rule{tag}"), F.col("name").alias(f"_name{tag}")), known=bound)
     joined = df.join(rules, code == F.col(f"_rule{tag}"), "left")
     return joined.withColumn(model.column, _unmatched(F.col(f"_name{tag}"), code, model.column,
@@ -78,19 +83,22 @@ def _range_lookup(df: DataFrame, value: Column, children: DataFrame, model: TagM
 
 
 def _row_level(business: DataFrame, key: str, models: list[TagModel], catalog: DataFrame,
-               policy: str, bound: SizeBound | None) -> DataFrame:
+               policy: str, bound: SizeBound | None,
+               code_labels: DataFrame | None = None) -> DataFrame:
     df = business
     for m in models:
         children = children_of(catalog, m.tag_id)
         if m.kind == MATCH:
-            df = _code_lookup(df, F.col(m.field), children, m, m.unmatched_fixed or policy, bound)
+            df = _code_lookup(df, F.col(m.field), children, m, m.unmatched_fixed or policy, bound,
+                              code_labels)
         else:
             df = _range_lookup(df, date_key(F.col(m.field)), children, m, bound)
     return df.select(F.col(key).alias("userId"), *[m.column for m in models])
 
 
 def _orders(business: DataFrame, key: str, recency: TagModel | None, most_used: TagModel | None,
-            catalog: DataFrame, as_of, policy: str, bound: SizeBound | None) -> DataFrame:
+            catalog: DataFrame, as_of, policy: str, bound: SizeBound | None,
+            code_labels: DataFrame | None = None) -> DataFrame:
     code_field = most_used.field if most_used else None
     time_field = recency.field if recency else None
     rows = business.where(F.col(key).isNotNull())
@@ -110,7 +118,7 @@ def _orders(business: DataFrame, key: str, recency: TagModel | None, most_used:
     columns = []
     if most_used:
         df = _code_lookup(df, F.col("_best.v"), children_of(catalog, most_used.tag_id), most_used,
-                          policy, bound)
+                          policy, bound, code_labels)
         columns.append(most_used.column)
     if recency:
         df = df.withColumn("_days", days_since(F.col("_latest"), as_of))
@@ -131,10 +139,13 @@ class SourceGroup:
 
 def source_groups(catalog: DataFrame, models: Sequence[TagModel], specs: dict[int, SourceSpec],
                   reader: SpecReader, *, as_of: str | dt.date | None, on_unmatched: str,
-                  rules_bound: SizeBound | None = None) -> list[SourceGroup]:
+                  rules_bound: SizeBound | None = None,
+                  code_labels: DataFrame | None = None) -> list[SourceGroup]:
     """Group ``models`` by source and plan each group's shared scan.
 
     Range rules must already be checked (``check_range_rules``).
+    ``code_labels`` is an optional precomputed ``match_rules`` table of the
+    catalog, so code lookups need no aggregation of their own.
     """
     grouped: dict[tuple, list[TagModel]] = {}
     for m in models:
@@ -148,12 +159,14 @@ def source_groups(catalog: DataFrame, models: Sequence[TagModel], specs: dict[in
         most_used = [m for m in group if m.kind == MOST_USED]
         parts = []
         if row_level:
-            parts.append(_row_level(business, key, row_level, catalog, on_unmatched, rules_bound))
+            parts.append(_row_level(business, key, row_level, catalog, on_unmatched, rules_bound,
+                                    code_labels))
         # One shared aggregation serves at most one recency and one payment model.
         while recency or most_used:
             r = recency.pop(0) if recency else None
             u = most_used.pop(0) if most_used else None
-            parts.append(_orders(business, key, r, u, catalog, as_of, on_unmatched, rules_bound))
+            parts.append(_orders(business, key, r, u, catalog, as_of, on_unmatched, rules_bound,
+                                 code_labels))
         updates = []
         for part in parts:
             any_label = F.lit(False)
@@ -167,8 +180,10 @@ def source_groups(catalog: DataFrame, models: Sequence[TagModel], specs: dict[in
 
 def fused_updates(catalog: DataFrame, models: Sequence[TagModel], specs: dict[int, SourceSpec],
                   reader: SpecReader, *, as_of: str | dt.date | None, on_unmatched: str,
-                  rules_bound: SizeBound | None = None) -> list[DataFrame]:
+                  rules_bound: SizeBound | None = None,
+                  code_labels: DataFrame | None = None) -> list[DataFrame]:
     """Wide label updates of ``models``, one per shared scan."""
     groups = source_groups(catalog, models, specs, reader, as_of=as_of,
-                           on_unmatched=on_unmatched, rules_bound=rules_bound)
+                           on_unmatched=on_unmatched, rules_bound=rules_bound,
+                           code_labels=code_labels)
     return [u for g in groups for u in g.updates]

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.catalog import check_range_rules
+from ..operators.catalog import check_range_rules, match_rules
 from ..operators.joins import SizeBound, measure
 from ..operators.profile import PROFILE_COLUMNS, label_changes, label_counts, upsert_by_key
 from ..session import fresh_path
@@ -62,7 +62,13 @@ def fused_model_updates(spark: SparkSession, tables: TableDirectory, *,
     for spec in specs.values():
         spec.check()
     return fused_updates(catalog, models, specs, SpecReader.for_directory(tables), as_of=as_of,
-                         on_unmatched=on_unmatched, rules_bound=bound)
+                         on_unmatched=on_unmatched, rules_bound=bound,
+                         code_labels=_code_labels_once(spark, catalog))
+
+
+def _code_labels_once(spark: SparkSession, catalog: DataFrame) -> DataFrame:
+    """The code-to-label table of every staged tag, computed and staged once."""
+    return stage_table(spark, match_rules(catalog.where(F.col("pid").isNotNull())), "code-labels")
 
 
 def _profile_inputs(tables: TableDirectory) -> list[str]:
@@ -149,7 +155,8 @@ def tag_coverage(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
     for spec in specs.values():
         spec.check()
     groups = source_groups(catalog, PROFILE_MODELS, specs, SpecReader.for_directory(tables),
-                           as_of=as_of, on_unmatched=on_unmatched, rules_bound=bound)
+                           as_of=as_of, on_unmatched=on_unmatched, rules_bound=bound,
+                           code_labels=_code_labels_once(spark, catalog))
     subjects, labelled = None, None
     for g in groups:
         tag_ids = F.array(*[F.lit(m.tag_id).cast("bigint") for m in g.models])
