@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.catalog import check_range_rules, match_rules
-from ..operators.joins import SizeBound, measure
+from ..operators.joins import SizeBound, bounded_broadcast, measure
 from ..operators.profile import PROFILE_COLUMNS, label_changes, label_counts, upsert_by_key
 from ..session import fresh_path
 from ..sources.specs import SpecReader, load_specs
 from ..sources.stores import save_table, stage_table
 from ..sources.tables import TableDirectory
+from .fused_models import fused_updates, source_groups
 from .models import CONSUME_CYCLE, JOB, PAY_TYPE, PROFILE_MODELS, TagModel, model_labels
 from .tag_jobs import PROFILE_LABELS_SQL, SNAPSHOT_AS_OF
 
@@ -55,8 +56,6 @@ def fused_model_updates(spark: SparkSession, tables: TableDirectory, *,
                         as_of: str | dt.date | None, on_unmatched: str,
                         models: tuple[TagModel, ...] = PROFILE_MODELS) -> list[DataFrame]:
     """Label updates of every model, sharing one scan per source."""
-    from .fused_models import fused_updates
-
     catalog, bound = _catalog_once(spark, tables, models)
     specs = load_specs(catalog, [m.tag_id for m in models])
     for spec in specs.values():
@@ -147,8 +146,6 @@ def tag_coverage(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
     each source are counted once, and each model's labelled users come from
     its column of the shared label update.
     """
-    from .fused_models import source_groups
-
     tables = TableDirectory(spark, base_dir)
     catalog, bound = _catalog_once(spark, tables, PROFILE_MODELS)
     specs = load_specs(catalog, [m.tag_id for m in PROFILE_MODELS])
@@ -191,8 +188,6 @@ def unmatched_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     Codes are counted first (one small row per tag and code leaves each map
     task), then the few counted codes are anti-joined with the rules.
     """
-    from ..operators.joins import bounded_broadcast
-
     tables = TableDirectory(spark, base_dir)
     codes = None
     for table, pairs in MATCH_TAG_FIELDS.items():

@@ -91,3 +91,10 @@ def test_keyed_rows_one_per_key_null_key_skipped(spark, tmp_dir):
     got = {r.phone: r.name for r in stored.collect()}
     assert set(got) == {"1", "2", "3"} and got["1"] in ("a", "b")
     assert got["2"] == "d" and got["3"] == "y"
+
+
+def test_reader_serves_other_kinds_from_spark_tables(spark):
+    users(spark).createOrReplaceTempView("users_view")
+    reader = SpecReader({"hbase": lambda table, family: spark.table(table)})
+    out = reader.read(spec(hbaseTable="users_view", selectFieldNames="gender,id"))
+    assert out.columns == ["gender", "id"] and out.count() == 4
