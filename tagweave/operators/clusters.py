@@ -60,7 +60,8 @@ def rank_clusters(members: DataFrame, key: str, features: Sequence[str],
         (F.row_number().over(Window.orderBy(score.desc(), F.col(cluster_col).asc())) - 1)
         .cast("int").alias("cluster_rank"))
     rules = match_rules(children).select(F.col("rule").alias("_rule"), F.col("name").alias("label"))
-    labelled = (ranked.join(rules, F.col("cluster_rank").cast("string") == F.col("_rule"), "left")
+    labelled = (ranked.join(bounded_broadcast(rules),
+                            F.col("cluster_rank").cast("string") == F.col("_rule"), "left")
                 .select(cluster_col, "cluster_rank", "label"))
     return (members.select(F.col(key).cast("string").alias("userId"), cluster_col)
             .join(bounded_broadcast(labelled), cluster_col)

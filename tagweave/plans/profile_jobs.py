@@ -168,10 +168,13 @@ def tag_coverage(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
                                          .alias("user")) for m in cols])
             part = u.select(F.inline(entries)).where(F.col("user").isNotNull())
             labelled = part if labelled is None else labelled.unionByName(part)
-    s_counts = subjects.groupBy("tag_id").agg(F.count(F.lit(1)).alias("subjects"))
-    l_counts = labelled.groupBy("tag_id").agg(F.count_distinct("user").alias("labelled"))
-    return (s_counts.join(l_counts, "tag_id", "left")
-            .select("tag_id", "subjects", F.coalesce("labelled", F.lit(0)).alias("labelled"))
+    s_counts = subjects.groupBy("tag_id").agg(F.count(F.lit(1)).alias("n"))
+    l_counts = labelled.groupBy("tag_id").agg(F.count_distinct("user").alias("n"))
+    both = (s_counts.select("tag_id", F.col("n").alias("subjects"), F.lit(0).cast("bigint").alias("labelled"))
+            .unionByName(l_counts.select("tag_id", F.lit(0).cast("bigint").alias("subjects"),
+                                         F.col("n").alias("labelled"))))
+    return (both.groupBy("tag_id")
+            .agg(F.sum("subjects").alias("subjects"), F.sum("labelled").alias("labelled"))
             .withColumn("unlabelled", F.col("subjects") - F.col("labelled")))
 
 
