@@ -146,3 +146,12 @@ def test_profile_build_reads_each_source_once(spark, capsys):
     assert sum("user_detail.parquet" in s for s in scans) == 2
     assert sum("member_orders.parquet" in s for s in scans) == 1
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_levels_do_not_matter(spark, tmp_dir):
+    from pyspark.sql import functions as F
+    base = copy_tables(os.path.join(tmp_dir, "t"), ["user_detail", "member_orders", "user_profile"])
+    catalog = spark.read.parquet(os.path.join(sample(), "tag_catalog.parquet"))
+    catalog.withColumn("level", F.col("level") - 1).write.parquet(os.path.join(base, "tag_catalog.parquet"))
+    for job in (tag_jobs.tag_job, tag_jobs.tag_age_range, tag_jobs.tag_pay_type):
+        assert_same_rows(job(spark, base).collect(), job(spark, sample()).collect())
