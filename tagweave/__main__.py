@@ -35,13 +35,23 @@ def available_jobs() -> dict:
     return jobs
 
 
-def _value(text: str):
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
-    return text
+def _typed(fn, params: dict[str, str]) -> dict:
+    """Parameters converted to the type of each parameter's default value."""
+    signature = inspect.signature(fn).parameters
+    out = {}
+    for key, text in params.items():
+        if key not in signature:
+            raise SystemExit(f"unknown parameter {key!r}; known: {', '.join(list(signature)[2:])}")
+        default = signature[key].default
+        if isinstance(default, bool):
+            out[key] = text.lower() in ("1", "true", "yes")
+        elif isinstance(default, (int, float)):
+            out[key] = type(default)(text)
+        elif isinstance(default, tuple):
+            out[key] = tuple(type(default[0])(v) if default else v for v in text.split(","))
+        else:
+            out[key] = text
+    return out
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -56,7 +66,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(app_name=f"tagweave-{args.job}")
-    result = jobs[args.job](spark, args.tables, **{k: _value(v) for k, v in params.items()})
+    job = jobs[args.job]
+    result = job(spark, args.tables, **_typed(job, params))
     save_table(result, args.output, inputs=[args.tables])
 
 

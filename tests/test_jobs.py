@@ -155,3 +155,11 @@ def test_levels_do_not_matter(spark, tmp_dir):
     catalog.withColumn("level", F.col("level") - 1).write.parquet(os.path.join(base, "tag_catalog.parquet"))
     for job in (tag_jobs.tag_job, tag_jobs.tag_age_range, tag_jobs.tag_pay_type):
         assert_same_rows(job(spark, base).collect(), job(spark, sample()).collect())
+
+
+def test_command_line_keeps_text_parameters_as_text():
+    from tagweave.__main__ import _typed
+    assert _typed(feed_jobs.activity_feed, {"since": "20240615"}) == {"since": "20240615"}
+    assert _typed(cluster_jobs.rank_clusters, {"k": "4"}) == {"k": 4}
+    with pytest.raises(SystemExit):
+        _typed(feed_jobs.activity_feed, {"nope": "1"})
