@@ -83,3 +83,45 @@ def test_disjoint_ranges_give_at_most_one_label(spark, cuts, values):
                 for i, v in enumerate(values) if v is not None}
     expected = {k: v for k, v in expected.items() if v}
     assert got == expected and all(len(v) == 1 for v in got.values())
+
+
+texts = st.one_of(st.none(), st.sampled_from(["9", "100", "45", "", "b", "Ä", " 7"]))
+ops = {"EQ": lambda a, b: a == b, "NE": lambda a, b: a != b, "GT": lambda a, b: a > b,
+       "LT": lambda a, b: a < b, "GE": lambda a, b: a >= b, "LE": lambda a, b: a <= b}
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(texts, texts), max_size=15),
+       conds=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from(sorted(ops)),
+                                st.sampled_from(["9", "100", "b", ""])), min_size=1, max_size=3))
+def test_filter_conditions_match_python(spark, rows, conds):
+    from tagweave.operators.filters import filter_conditions
+    df = spark.createDataFrame(rows, "a string, b string")
+    text = ",".join(f"{f}[{op.lower()}]{v}" for f, op, v in conds)
+    got = rows_of(filter_conditions(df, text).collect())
+    # Python compares str by code point, as Spark compares UTF-8 bytes.
+    keep = [r for r in rows if all(r["ab".index(f)] is None or ops[op](r["ab".index(f)], v)
+                                   for f, op, v in conds)]
+    assert got == rows_of(keep)
+
+
+@SETTINGS
+@given(cells=st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3"]),
+                                st.sampled_from(["detail", "ext", "Detail"]),
+                                st.sampled_from(["id", "job", "other"]),
+                                st.text(max_size=3), st.integers(0, 50)),
+                      max_size=25, unique_by=lambda c: c[:3] + (c[4],)))
+def test_cells_to_rows_match_python(spark, cells):
+    from tagweave.sources.cells import cells_to_rows
+    df = spark.createDataFrame(cells, "row_key string, family string, qualifier string, "
+                                      "value string, version bigint")
+    got = rows_of(cells_to_rows(df, "detail", ["id", "job"]).collect())
+    expected = {}
+    for key, fam, qual, value, version in cells:
+        if fam != "detail":
+            continue
+        row = expected.setdefault(key, {})
+        if qual in ("id", "job") and (qual not in row or row[qual][0] < version):
+            row[qual] = (version, value)
+    want = [(k, r.get("id", (0, None))[1], r.get("job", (0, None))[1]) for k, r in expected.items()]
+    assert got == rows_of(want)
