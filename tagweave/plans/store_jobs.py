@@ -63,15 +63,17 @@ def kv_user_rewrite_age(spark: SparkSession, base_dir: str,
                         store_path: str | None = None) -> DataFrame:
     """Set every age to ``'001'`` and write the rows back keyed by phone.
 
-    Returns the rows handed to the write (all of them); the store keeps one
-    row per non-null phone.
+    The write replaces, in the store the rows came from, the row of every
+    phone written; the new version of the store goes to ``store_path`` (a new
+    location).  Rows without a phone cannot be stored.  Returns the rows
+    handed to the write (all of them).
     """
     tables = TableDirectory(spark, base_dir)
     users = tables.table("kv_user").select("name", "age", "height", "weight", "phone")
     rewritten = spark.sql("SELECT name, '001' AS age, height, weight, phone FROM {users}",
                           users=users)
     write_keyed_rows(rewritten, "phone", store_path or fresh_path(spark, "kv_user"),
-                     inputs=[tables.path("kv_user")])
+                     existing=users, inputs=[tables.path("kv_user")])
     return rewritten
 
 

@@ -163,3 +163,14 @@ def test_command_line_keeps_text_parameters_as_text():
     assert _typed(cluster_jobs.rank_clusters, {"k": "4"}) == {"k": 4}
     with pytest.raises(SystemExit):
         _typed(feed_jobs.activity_feed, {"nope": "1"})
+
+
+def test_kv_rewrite_stores_one_row_per_phone(spark, tmp_dir):
+    from tagweave.plans.store_jobs import kv_user_rewrite_age
+    store = os.path.join(tmp_dir, "kv")
+    handed = kv_user_rewrite_age(spark, sample("odd"), store_path=store).collect()
+    stored = spark.read.parquet(store).collect()
+    phones = {r.phone for r in handed if r.phone is not None}
+    assert {r.phone for r in stored} == phones and len(stored) == len(phones)
+    assert all(r.age == "001" for r in stored)
+    assert all(tuple(r) in {tuple(h) for h in handed} for r in stored)
