@@ -174,3 +174,30 @@ def test_kv_rewrite_stores_one_row_per_phone(spark, tmp_dir):
     assert {r.phone for r in stored} == phones and len(stored) == len(phones)
     assert all(r.age == "001" for r in stored)
     assert all(tuple(r) in {tuple(h) for h in handed} for r in stored)
+
+
+def test_custom_model_matches_brute_force(spark):
+    detail = TableDirectory(spark, sample()).table("user_detail").select("id", "job").collect()
+    catalog = TableDirectory(spark, sample()).table("tag_catalog").collect()
+    labels = {}
+    for r in sorted((r for r in catalog if r.pid == 321 and r.rule is not None), key=lambda r: r.id):
+        labels[r.rule] = r.name
+    expected = [(u.id, labels[u.job.strip()]) for u in detail
+                if u.job is not None and u.job.strip() in labels]
+    got = tag_jobs.run_custom_model(spark, sample()).collect()
+    assert rows_of(got) == rows_of(expected)
+
+
+def test_epoch_to_time_matches_python(spark):
+    import datetime as dt
+    import re
+    from tagweave.plans.operator_jobs import epoch_to_time
+    rows = epoch_to_time(spark, sample()).collect()
+    assert len(rows) == TableDirectory(spark, sample()).table("member_orders").count()
+    for r in rows:
+        t = r.finishtime
+        if t is None or not re.fullmatch(r"[+-]?[0-9]+", t):
+            assert r.finish_time is None
+        elif abs(int(t)) < 253402300800:  # within years 1..9999
+            expected = dt.datetime.fromtimestamp(int(t), dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+            assert r.finish_time == expected
