@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class TableDirectory:
@@ -21,6 +22,8 @@ class TableDirectory:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
+        # Schemas of tables already read, so repeat reads skip schema inference.
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.base_dir}/{name}.parquet"
@@ -31,11 +34,15 @@ class TableDirectory:
         Inferring partition types would turn ``dt=20240615`` into an integer
         and break text comparisons with ``yyyyMMdd`` bounds.
         """
+        if name in self._schemas:
+            return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
         key = "spark.sql.sources.partitionColumnTypeInference.enabled"
         before = self.spark.conf.get(key, None)
         self.spark.conf.set(key, "false")
         try:
-            return self.spark.read.parquet(self.path(name))
+            df = self.spark.read.parquet(self.path(name))
+            self._schemas[name] = df.schema
+            return df
         finally:
             if before is None:
                 self.spark.conf.unset(key)
