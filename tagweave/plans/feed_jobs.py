@@ -32,7 +32,7 @@ def user_activity_feed(spark: SparkSession, base_dir: str, since: str = SAMPLE_S
                        index_path: str | None = None) -> DataFrame:
     """Build the feed and export it as documents of the activity index."""
     feed = activity_feed(spark, base_dir, since)
-    export_documents(feed, index_path or fresh_path(spark, FEED_INDEX))
+    export_documents(feed, index_path or fresh_path(spark, FEED_INDEX), bulk_index=FEED_INDEX)
     return feed
 
 
@@ -52,7 +52,7 @@ def feed_export_restart(spark: SparkSession, base_dir: str, since: str = SAMPLE_
     feed = act.activity_feed_with_ids(browse, click, since,
                                       anchors=("browse_clean.parquet", "app_click_clean.parquet"))
     path = index_path or fresh_path(spark, FEED_INDEX)
-    export_documents(feed, path, id_col="doc_id")
+    export_documents(feed, path, id_col="doc_id", bulk_index=FEED_INDEX)
     return feed
 
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
 from ..session import fresh_path
 
@@ -123,6 +123,7 @@ def document_size_bound(df: DataFrame):
 
 def export_documents(df: DataFrame, index_path: str, *,
                      id_col: str | None = None,
+                     bulk_index: str | None = None,
                      max_docs: int = DOC_BATCH_MAX_DOCS,
                      max_bytes: int = DOC_BATCH_MAX_BYTES,
                      connector_format: str | None = None,
@@ -143,6 +144,11 @@ def export_documents(df: DataFrame, index_path: str, *,
     keeps the newest generation's copy of each id.  Runs that were stopped
     midway and a final complete run therefore leave every document exactly
     once, and nothing is ever deleted.
+
+    With ``bulk_index`` every document is preceded by its bulk action line
+    (``{"index":{"_index":...}}``, with ``"_id"`` when ids are kept), so each
+    file is a complete bulk request body for that index; the limits then
+    apply to the action and document lines together.
     """
     if connector_format:
         opts = {"es.batch.size.entries": str(max_docs),
@@ -153,9 +159,20 @@ def export_documents(df: DataFrame, index_path: str, *,
         df.write.format(connector_format).options(**opts).mode("append").save(index_path)
         return
 
-    largest = df.agg(F.max(document_size_bound(df)).alias("n")).first()["n"] or 1
+    bound = document_size_bound(df)
+    if bulk_index:
+        bound = bound + F.lit(len(bulk_index.encode("utf-8")) + 40)
+        if id_col:
+            bound = bound + F.lit(6) * F.coalesce(F.octet_length(F.col(id_col)), F.lit(0))
+    largest = df.agg(F.max(bound).alias("n")).first()["n"] or 1
     per_file = max(1, min(max_docs, max_bytes // largest))
     docs = to_documents(df)
+    if bulk_index:
+        target = {"_index": F.lit(bulk_index)}
+        if id_col:
+            target["_id"] = F.col(id_col)
+        action = F.to_json(F.struct(F.struct(*[v.alias(k) for k, v in target.items()]).alias("index")))
+        docs = df.select(F.concat(action, F.lit("\n"), document_column(df.columns)).alias("value"))
     target = index_path
     if id_col:
         target = f"{index_path.rstrip('/')}/generation={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -166,14 +183,18 @@ def read_documents(spark: SparkSession, index_path: str, schema,
                    id_col: str | None = None) -> DataFrame:
     """Read an exported document folder back with the given schema.
 
-    With ``id_col`` the folder holds generations of an id-keyed export; each
-    id's copy from the newest generation is returned.
+    Bulk action lines, if the export wrote them, are skipped.  With
+    ``id_col`` the folder holds generations of an id-keyed export; each id's
+    copy from the newest generation is returned.
     """
-    if not id_col:
-        return spark.read.schema(schema).json(index_path).select(*schema.fieldNames())
     fields = schema.fieldNames()
-    docs = spark.read.schema(StructType(schema.fields + [StructField("generation", StringType())]))\
-        .json(index_path)
+    lines = spark.read.text(index_path).where(~F.col("value").startswith('{"index":{'))
+    cols = [F.from_json("value", schema).alias("_doc")]
+    if id_col:
+        cols.append(F.col("generation"))
+    docs = lines.select(*cols).select("_doc.*", *(["generation"] if id_col else []))
+    if not id_col:
+        return docs.select(*fields)
     values = [f for f in fields if f != id_col]
     newest = F.max_by(F.struct(*values), F.col("generation"))
     return (docs.groupBy(id_col).agg(newest.alias("_doc"))

@@ -118,3 +118,24 @@ def test_document_size_bound_covers_escapes(spark):
     got = df.select(document_size_bound(df).alias("bound"),
                     F.octet_length(F.to_json(F.struct("a", "b", "c"))).alias("n")).collect()
     assert all(r.bound >= r.n + 1 for r in got)
+
+
+def test_bulk_files_pair_actions_with_documents(spark, tmp_dir):
+    df = spark.createDataFrame([(f"id{i}", "页面浏览" if i % 2 else None) for i in range(7)],
+                               "doc_id string, b string")
+    path = os.path.join(tmp_dir, "index")
+    export_documents(df.coalesce(1), path, id_col="doc_id", bulk_index="user_active_list", max_docs=3)
+    files = [f for f in glob.glob(os.path.join(path, "generation=*", "part-*")) if os.path.getsize(f)]
+    seen = []
+    for f in files:
+        with open(f, encoding="utf-8") as fh:
+            lines = [json.loads(x) for x in fh.read().splitlines()]
+        assert 0 < len(lines) <= 6 and len(lines) % 2 == 0
+        for action, doc in zip(lines[::2], lines[1::2]):
+            assert action == {"index": {"_index": "user_active_list", "_id": doc["doc_id"]}}
+            seen.append(doc)
+    assert sorted(d["doc_id"] for d in seen) == [f"id{i}" for i in range(7)]
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("b", T.StringType())])
+    back = read_documents(spark, path, schema, id_col="doc_id").collect()
+    assert rows_of(back) == rows_of(df.collect())
