@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.text import integer_text
 from ..operators.aggregates import most_frequent_value
 from ..operators.joins import match_tag
-from .changelog import ChangelogSink, current_rows
+from .changelog import ChangelogSink, Snapshot, current_rows
 
 LATEST_ORDER_SCHEMA = T.StructType([
     T.StructField("memberid", T.StringType()),
@@ -72,9 +72,10 @@ def start_latest_order_stream(orders: DataFrame, sink_path: str, checkpoint_path
     return _start(agg, sink_path, checkpoint_path, available_now, processing_time)
 
 
-def latest_orders(spark: SparkSession, sink_path: str) -> DataFrame:
+def latest_orders(spark: SparkSession, sink_path: str,
+                  snapshot: Snapshot | None = None) -> DataFrame:
     """Current per-member order aggregates from the changelog."""
-    return current_rows(spark, sink_path, ["memberid"], LATEST_ORDER_SCHEMA)
+    return current_rows(spark, sink_path, ["memberid"], LATEST_ORDER_SCHEMA, snapshot)
 
 
 def start_payment_count_stream(orders: DataFrame, sink_path: str, checkpoint_path: str,
@@ -87,9 +88,10 @@ def start_payment_count_stream(orders: DataFrame, sink_path: str, checkpoint_pat
 
 
 def current_pay_type(spark: SparkSession, sink_path: str, children: DataFrame,
-                     on_unmatched: str = "drop") -> DataFrame:
+                     on_unmatched: str = "drop", snapshot: Snapshot | None = None) -> DataFrame:
     """Each member's most used payment label from the current counts."""
-    counts = current_rows(spark, sink_path, ["memberid", "paymentcode"], PAYMENT_COUNT_SCHEMA)
+    counts = current_rows(spark, sink_path, ["memberid", "paymentcode"], PAYMENT_COUNT_SCHEMA,
+                          snapshot)
     best = most_frequent_value(counts, "memberid", "paymentcode")
     return match_tag(best, "paymentcode", children, "payment", key="memberid",
                      on_unmatched=on_unmatched)

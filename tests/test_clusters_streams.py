@@ -115,3 +115,28 @@ def test_kmeans_recovers_separated_groups_and_ranks_the_best_first(spark):
     labels = rank_clusters(clustered, "memberid", zcols, children)
     got = {r.userId.rstrip("0123456789"): r.label for r in labels.collect()}
     assert got == {"high": "top", "mid": "mid", "low": "low"}
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_dir):
+    from tagweave.sources.tables import TableDirectory
+    from tagweave.streaming.changelog import compact
+    from tagweave.streaming.order_streams import (LATEST_ORDER_SCHEMA, latest_orders,
+                                                  start_latest_order_stream)
+    base, folder, later = _split_orders(tmp_dir)
+    sink, ckpt = os.path.join(tmp_dir, "sink"), os.path.join(tmp_dir, "ckpt")
+    start_latest_order_stream(TableDirectory(spark, base).stream("member_orders"), sink, ckpt
+                              ).awaitTermination()
+    snap = compact(spark, sink, ["memberid"], LATEST_ORDER_SCHEMA, os.path.join(tmp_dir, "snap1"))
+    assert snap.last_batch >= 0
+    pq.write_table(later, os.path.join(folder, "part-1.parquet"))
+    start_latest_order_stream(TableDirectory(spark, base).stream("member_orders"), sink, ckpt
+                              ).awaitTermination()
+    full = latest_orders(spark, sink).collect()
+    assert_same_rows(latest_orders(spark, sink, snap).collect(), full)
+    snap2 = compact(spark, sink, ["memberid"], LATEST_ORDER_SCHEMA, os.path.join(tmp_dir, "snap2"),
+                    previous=snap)
+    assert snap2.last_batch > snap.last_batch
+    assert_same_rows(latest_orders(spark, sink, snap2).collect(), full)
+    from tagweave.plans.stream_jobs import LATEST_ORDERS_SQL
+    con = duck_views(os.path.join(data_root(), "sf0.01"))
+    assert_same_rows(full, con.execute(LATEST_ORDERS_SQL).fetchall())
