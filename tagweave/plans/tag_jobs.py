@@ -32,59 +32,83 @@ from .models import (AGE_RANGE, CONSUME_CYCLE, GENDER, JOB, NATIONALITY, PAY_TYP
 SNAPSHOT_AS_OF = "2024-07-01"
 
 
+def _saved_profile(spark: SparkSession, tables: TableDirectory,
+                   profile_in: str | None) -> tuple[DataFrame, str]:
+    if profile_in:
+        return spark.read.parquet(profile_in), profile_in
+    return tables.table("user_profile"), tables.path("user_profile")
+
+
 def label_and_save(spark: SparkSession, base_dir: str, model: TagModel, *,
                    as_of: str | dt.date | None = SNAPSHOT_AS_OF, on_unmatched: str = "drop",
-                   profile_out: str | None = None) -> DataFrame:
+                   profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Run one model, upsert its labels into the profile, return the labels.
 
-    The labels are staged once in the work folder; the profile upsert and the
+    The profile is read from ``profile_in`` (a profile saved by an earlier
+    run, so runs accumulate columns) or else from the ``user_profile`` table,
+    and the upserted profile is written to ``profile_out`` (a new location).
+    The labels are staged once in the work folder; the upsert and the
     returned DataFrame both read the staged copy instead of recomputing.
     """
     tables = TableDirectory(spark, base_dir)
     labels = model_labels(tables.table("tag_catalog"), model, SpecReader.for_directory(tables),
                           as_of=as_of, on_unmatched=on_unmatched)
     staged = stage_table(spark, labels, f"labels-{model.column}")
-    merged = upsert_by_key(tables.table("user_profile"), [staged], key="userId",
-                           columns=PROFILE_COLUMNS)
+    old, old_path = _saved_profile(spark, tables, profile_in)
+    merged = upsert_by_key(old, [staged], key="userId", columns=PROFILE_COLUMNS)
     save_table(merged, profile_out or fresh_path(spark, "profile"),
-               inputs=[tables.path("user_profile"), tables.path("tag_catalog")])
+               inputs=[old_path, tables.path("tag_catalog")])
     return staged
 
 
-def tag_gender(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+def tag_gender(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF,
+               profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Gender labels of users changed within the gender tag's lookback."""
-    return label_and_save(spark, base_dir, GENDER, as_of=as_of)
+    return label_and_save(spark, base_dir, GENDER, as_of=as_of,
+                          profile_in=profile_in, profile_out=profile_out)
 
 
-def tag_job(spark: SparkSession, base_dir: str, on_unmatched: str = "drop") -> DataFrame:
+def tag_job(spark: SparkSession, base_dir: str, on_unmatched: str = "drop",
+            profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Occupation labels by exact job code."""
-    return label_and_save(spark, base_dir, JOB, on_unmatched=on_unmatched)
+    return label_and_save(spark, base_dir, JOB, on_unmatched=on_unmatched,
+                          profile_in=profile_in, profile_out=profile_out)
 
 
-def tag_nationality(spark: SparkSession, base_dir: str, on_unmatched: str = "drop") -> DataFrame:
+def tag_nationality(spark: SparkSession, base_dir: str, on_unmatched: str = "drop",
+                    profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Nationality labels by exact code; code 5 is a label, not a fallback."""
-    return label_and_save(spark, base_dir, NATIONALITY, on_unmatched=on_unmatched)
+    return label_and_save(spark, base_dir, NATIONALITY, on_unmatched=on_unmatched,
+                          profile_in=profile_in, profile_out=profile_out)
 
 
 def tag_political_status(spark: SparkSession, base_dir: str,
-                         on_unmatched: str = "drop") -> DataFrame:
+                         on_unmatched: str = "drop",
+                         profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Political-status labels by exact code."""
-    return label_and_save(spark, base_dir, POLITICAL_STATUS, on_unmatched=on_unmatched)
+    return label_and_save(spark, base_dir, POLITICAL_STATUS, on_unmatched=on_unmatched,
+                          profile_in=profile_in, profile_out=profile_out)
 
 
-def tag_age_range(spark: SparkSession, base_dir: str) -> DataFrame:
+def tag_age_range(spark: SparkSession, base_dir: str,
+                  profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Birth-cohort labels from the ``yyyyMMdd`` key of the birthday."""
-    return label_and_save(spark, base_dir, AGE_RANGE)
+    return label_and_save(spark, base_dir, AGE_RANGE,
+                          profile_in=profile_in, profile_out=profile_out)
 
 
-def tag_consume_cycle(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+def tag_consume_cycle(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF,
+                      profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Purchase-recency labels from days since each member's latest order."""
-    return label_and_save(spark, base_dir, CONSUME_CYCLE, as_of=as_of)
+    return label_and_save(spark, base_dir, CONSUME_CYCLE, as_of=as_of,
+                          profile_in=profile_in, profile_out=profile_out)
 
 
-def tag_pay_type(spark: SparkSession, base_dir: str, on_unmatched: str = "drop") -> DataFrame:
+def tag_pay_type(spark: SparkSession, base_dir: str, on_unmatched: str = "drop",
+                 profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Labels of each member's most used payment method."""
-    return label_and_save(spark, base_dir, PAY_TYPE, on_unmatched=on_unmatched)
+    return label_and_save(spark, base_dir, PAY_TYPE, on_unmatched=on_unmatched,
+                          profile_in=profile_in, profile_out=profile_out)
 
 
 def approx_recency_quantiles(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,

@@ -12,7 +12,7 @@ from tagweave.plans.store_jobs import USER_DETAIL_COLUMNS, rows_to_cells
 from tagweave.sources.cells import cells_to_rows
 from tagweave.sources.tables import TableDirectory
 
-from .conftest import assert_same_rows, data_root, rows_of
+from .conftest import assert_same_rows, data_root, duck_views, rows_of
 
 
 def sample(name="sf0.01"):
@@ -201,3 +201,14 @@ def test_epoch_to_time_matches_python(spark):
         elif abs(int(t)) < 253402300800:  # within years 1..9999
             expected = dt.datetime.fromtimestamp(int(t), dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
             assert r.finish_time == expected
+
+
+def test_chained_tag_saves_accumulate_columns(spark, tmp_dir):
+    from tagweave.plans.profile_jobs import JOB_AND_PAYMENT_UPSERT_SQL
+    first, second = os.path.join(tmp_dir, "p1"), os.path.join(tmp_dir, "p2")
+    tag_jobs.tag_job(spark, sample(), profile_out=first)
+    tag_jobs.tag_pay_type(spark, sample(), profile_in=first, profile_out=second)
+    expected = duck_views(sample()).execute(JOB_AND_PAYMENT_UPSERT_SQL).fetchall()
+    assert_same_rows(spark.read.parquet(second).collect(), expected)
+    with pytest.raises(ValueError, match="refusing"):
+        tag_jobs.tag_job(spark, sample(), profile_in=second, profile_out=second)
