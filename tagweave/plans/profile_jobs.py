@@ -95,8 +95,8 @@ def merge_profile_updates(spark: SparkSession, base_dir: str, *,
                           out_path: str | None = None) -> DataFrame:
     """Upsert fresh occupation and payment labels into the saved profile."""
     tables = TableDirectory(spark, base_dir)
-    updates = all_model_labels(spark, tables, as_of=SNAPSHOT_AS_OF, on_unmatched="drop",
-                               models=(JOB, PAY_TYPE))
+    updates = fused_model_updates(spark, tables, as_of=SNAPSHOT_AS_OF, on_unmatched="drop",
+                                  models=(JOB, PAY_TYPE))
     merged = upsert_by_key(tables.table("user_profile"), updates, key="userId",
                            columns=PROFILE_COLUMNS)
     return save_table(merged, out_path or fresh_path(spark, "profile"),

@@ -125,3 +125,18 @@ def test_cells_to_rows_match_python(spark, cells):
             row[qual] = (version, value)
     want = [(k, r.get("id", (0, None))[1], r.get("job", (0, None))[1]) for k, r in expected.items()]
     assert got == rows_of(want)
+
+
+@SETTINGS
+@given(old=st.dictionaries(keys, labels, max_size=5),
+       rows=st.lists(st.tuples(keys, labels, st.integers(0, 1000)), max_size=12,
+                     unique_by=lambda r: r[2]))
+def test_ordered_upsert_applies_rows_in_order(spark, old, rows):
+    old_df = spark.createDataFrame(list(old.items()), "userId string, job string")
+    upd = spark.createDataFrame(rows, "userId string, job string, seq int")
+    got = rows_of(upsert_by_key(old_df, [upd], order_by="seq").collect())
+    state = dict(old)
+    for key, value, _ in sorted(rows, key=lambda r: r[2]):
+        if value is not None or key not in state:
+            state[key] = value if value is not None else state.get(key)
+    assert got == rows_of(list(state.items()))

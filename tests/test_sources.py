@@ -98,3 +98,24 @@ def test_reader_serves_other_kinds_from_spark_tables(spark):
     reader = SpecReader({"hbase": lambda table, family: spark.table(table)})
     out = reader.read(spec(hbaseTable="users_view", selectFieldNames="gender,id"))
     assert out.columns == ["gender", "id"] and out.count() == 4
+
+
+def test_work_dir_refuses_cluster_sessions_without_a_shared_folder():
+    from tagweave.session import work_dir
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        master = "yarn"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        conf = Conf()
+        sparkContext = Context()
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_dir(Session())
