@@ -151,3 +151,25 @@ def test_broadcast_only_within_bounds(spark):
     assert bounded_broadcast(df, max_bytes=100) is df
     assert bounded_broadcast(df, known=SizeBound(3, 10**9)) is df
     assert bounded_broadcast(df) is not df
+
+
+def test_repartitioning_changes_no_aggregate(spark):
+    import os
+    from tagweave.operators.activity import daily_active_users, user_top_page_type
+    from .conftest import data_root, rows_of
+    base = os.path.join(data_root(), "odd")
+    orders = spark.read.parquet(f"{base}/member_orders.parquet")
+    browse = spark.read.parquet(f"{base}/browse_clean.parquet")
+    click = spark.read.parquet(f"{base}/app_click_clean.parquet")
+
+    def results(o, b, c):
+        counts = count_per_user_value(o, "memberid", "paymentcode")
+        return [rows_of(latest_per_user(o, "memberid", "finishtime").collect()),
+                rows_of(most_frequent_value(counts, "memberid", "paymentcode").collect()),
+                rows_of(user_top_page_type(b).collect()),
+                rows_of(daily_active_users(b, c).collect())]
+
+    plain = results(orders, browse, click)
+    shuffled = results(orders.repartition(7, "paymentcode"), browse.repartition(5),
+                       click.repartition(3, "user_id"))
+    assert plain == shuffled
