@@ -140,3 +140,35 @@ def test_ordered_upsert_applies_rows_in_order(spark, old, rows):
         if value is not None or key not in state:
             state[key] = value if value is not None else state.get(key)
     assert got == rows_of(list(state.items()))
+
+
+def python_spec(rule):
+    out = {}
+    for line in rule.split("\n"):
+        line = line.strip(" \t\r\f\x0b")
+        if "=" in line:
+            key, value = line.split("=", 1)
+            out[key] = value
+    return out
+
+
+spec_lines = st.lists(st.tuples(st.sampled_from(["inType", "family", "zkPort", "hbaseTable", " family", ""]),
+                                st.sampled_from(["=", ""]),
+                                st.sampled_from(["hbase", "a=b", "", " x ", "HBase"]),
+                                st.sampled_from(["\n", "\r\n", "\n\n"])),
+                      max_size=8)
+
+
+@SETTINGS
+@given(lines=spec_lines)
+def test_spec_parsing_matches_python(spark, lines):
+    from tagweave.operators.catalog import SPEC_KEYS, source_specs
+    rule = "".join(f"  {k}{eq}{v}{end}" for k, eq, v, end in lines)
+    df = spark.createDataFrame([(1, "t", rule, 4, 0)], "id bigint, name string, rule string, level int, pid bigint")
+    rows = source_specs(df).collect()
+    expected = python_spec(rule)
+    if not any("=" in line for line in rule.split("\n")):
+        assert rows == []
+    else:
+        assert len(rows) == 1
+        assert {k: rows[0][k] for k in SPEC_KEYS} == {k: expected.get(k) for k in SPEC_KEYS}
