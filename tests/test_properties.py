@@ -172,3 +172,27 @@ def test_spec_parsing_matches_python(spark, lines):
     else:
         assert len(rows) == 1
         assert {k: rows[0][k] for k in SPEC_KEYS} == {k: expected.get(k) for k in SPEC_KEYS}
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.none(), st.from_regex(r"\A[0-9+\- /:]{0,12}\Z")), max_size=20))
+def test_number_helpers_match_python(spark, values):
+    import re
+    from pyspark.sql import functions as F
+    from tagweave.functions.dates import date_key
+    from tagweave.functions.text import integer_text
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [(r[0], r[1]) for r in df.select(date_key(F.col("s")), integer_text(F.col("s"))).collect()]
+
+    def as_int(text, bits):
+        if text is None or not re.fullmatch(r"\s*[+-]?[0-9]+\s*", text):
+            return None
+        n = int(text)
+        return n if -(2 ** (bits - 1)) <= n < 2 ** (bits - 1) else None
+
+    expected = []
+    for v in values:
+        key = as_int(v.replace("-", "") if v is not None else None, 32)
+        whole = as_int(v, 64) if v is not None and re.fullmatch(r"[+-]?[0-9]+", v) else None
+        expected.append((key, whole))
+    assert got == expected
