@@ -196,3 +196,22 @@ def test_number_helpers_match_python(spark, values):
         whole = as_int(v, 64) if v is not None and re.fullmatch(r"[+-]?[0-9]+", v) else None
         expected.append((key, whole))
     assert got == expected
+
+
+words = st.one_of(st.none(), st.sampled_from(["", "Teacher", "ANDROID", "西岭", "exam", "Ä b"]))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(words, words, words), max_size=12),
+       query=st.lists(st.sampled_from(["teacher", "android", "西岭", "EXAM", "ä"]), max_size=3))
+def test_search_text_and_terms_match_python(spark, rows, query):
+    from pyspark.sql import functions as F
+    from tagweave.functions.text import contains_all_terms, search_text
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    text = search_text(["a", "b", "c"])
+    got = [(r[0], r[1]) for r in df.select(text, contains_all_terms(text, query)).collect()]
+    expected = []
+    for r in rows:
+        joined = " ".join(v for v in r if v is not None)
+        expected.append((joined, all(t.lower() in joined.lower() for t in query)))
+    assert got == expected
