@@ -1,5 +1,6 @@
 """Property tests: operators against plain-Python statements of their rules."""
 
+import datetime as dt
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -215,3 +216,22 @@ def test_search_text_and_terms_match_python(spark, rows, query):
         joined = " ".join(v for v in r if v is not None)
         expected.append((joined, all(t.lower() in joined.lower() for t in query)))
     assert got == expected
+
+
+@SETTINGS
+@given(stamps=st.lists(st.one_of(st.none(), st.datetimes(min_value=dt.datetime(2022, 1, 1),
+                                                         max_value=dt.datetime(2024, 12, 31))),
+                       max_size=15),
+       unit=st.sampled_from(["day", "month", "year"]), amount=st.integers(0, 3))
+def test_lookback_matches_python(spark, stamps, unit, amount):
+    from tagweave.operators.filters import filter_lookback
+    as_of = dt.date(2024, 7, 1)
+    texts = [None if s is None else s.strftime("%Y-%m-%d %H:%M:%S") for s in stamps]
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, modified string")
+    got = sorted(r.id for r in filter_lookback(df, f"modified#{unit}#{amount}", as_of).collect())
+    days = {"day": 1, "month": 30, "year": 365}[unit] * amount
+    start = dt.datetime.combine(as_of - dt.timedelta(days=days + 1), dt.time())
+    end = dt.datetime.combine(as_of, dt.time())
+    expected = sorted(str(i) for i, s in enumerate(stamps)
+                      if s is None or start <= s.replace(microsecond=0) < end)
+    assert got == expected
