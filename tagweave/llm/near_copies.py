@@ -102,7 +102,7 @@ def possible_links(classes: DataFrame, similarity: float, recall: float) -> Data
     enough = similarity - 3 * math.sqrt(similarity * (1 - similarity) / SKETCH)
     starts = F.array(*[F.xxhash64(F.lit(run)) for run in range(runs)])
     paths = F.flatten(F.transform(starts, lambda path: _children(path, F.col("sketch"), similarity)))
-    reached, leaves = classes.select("node", F.explode(paths).alias("path")), []
+    reached, leaves = classes.select("node", F.explode(paths).alias("path"), F.lit(None).cast("long").alias("parent")), []
     sketches = None
     for depth in range(1, DEEPEST + 1):
         reached = staged(reached, "paths") if depth == 1 else reached
@@ -111,13 +111,16 @@ def possible_links(classes: DataFrame, similarity: float, recall: float) -> Data
         if sketches is None:
             # Most texts share no path with any other and end here.
             sketches = staged(classes.join(shared.select("node").distinct(), "node"), "sketches")
-        large = shared.where(F.col("size") > SMALL)
-        if depth == DEEPEST or large.isEmpty():
-            leaves.append(shared)
+        # A set that a token hardly splits is made of similar texts, which no other token would split either.
+        dense = F.coalesce(2 * F.col("size") > F.col("parent"), F.lit(False))
+        whole = (F.col("size") <= SMALL) | dense | F.lit(depth == DEEPEST)
+        leaves.append(shared.where(whole).drop("parent"))
+        large = shared.where(~whole)
+        if large.isEmpty():
             break
-        leaves.append(shared.where(F.col("size") <= SMALL))
         reached = large.join(sketches, "node").select(
-            "node", F.explode(_children(F.col("path"), F.col("sketch"), similarity)).alias("path"))
+            "node", F.explode(_children(F.col("path"), F.col("sketch"), similarity)).alias("path"),
+            F.col("size").alias("parent"))
     parts = leaves[0]
     for more in leaves[1:]:
         parts = parts.unionByName(more)
