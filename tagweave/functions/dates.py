@@ -51,12 +51,16 @@ def days_since(seconds: Column, as_of: str | dt.date | None) -> Column:
     seconds) never fail a cast.
     """
     day0 = (as_date(as_of) - dt.date(1970, 1, 1)).days
-    return (F.lit(day0).cast("bigint") - epoch_day(seconds)).cast("int")
+    return F.lit(day0).cast("bigint") - epoch_day(seconds)
 
 
 def epoch_to_time(seconds: Column) -> Column:
-    """Epoch seconds formatted ``yyyy-MM-dd HH:mm:ss`` in the session zone."""
-    return F.from_unixtime(seconds)
+    """Epoch seconds formatted ``yyyy-MM-dd HH:mm:ss`` in the session zone.
+
+    Seconds beyond Spark's timestamps, which count microseconds in 64 bits,
+    give null.
+    """
+    return F.when(F.abs(seconds) <= (2**63 - 1) // 1_000_000, F.from_unixtime(seconds))
 
 
 def shift_date(col: Column, days: int, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:

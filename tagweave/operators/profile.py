@@ -54,6 +54,8 @@ def upsert_by_key(old: DataFrame | None, updates: Sequence[DataFrame], key: str
             raise ValueError(f"no update has the order column {order_by!r}")
         order_type = typed[0]
 
+    kept_types = {f.name: f.dataType for f in old.schema} if old is not None else {}
+
     def widen(df: DataFrame, src: int) -> DataFrame:
         have = set(df.columns)
         k = F.col(key).cast("string")
@@ -62,7 +64,8 @@ def upsert_by_key(old: DataFrame | None, updates: Sequence[DataFrame], key: str
         order = F.col(order_by) if (order_by and src > 0 and order_by in have) else F.lit(None)
         return df.select(
             k.alias(key), F.lit(src).alias("_src"), order.cast(order_type).alias("_ord"),
-            *[(F.col(c) if c in have else F.lit(None)).cast("string").alias(c) for c in columns])
+            *[(F.col(c) if c in have else F.lit(None)).cast(kept_types.get(c, "string")).alias(c)
+              for c in columns])
 
     parts = [widen(old, 0)] if old is not None else []
     parts += [widen(u, i + 1) for i, u in enumerate(updates)]

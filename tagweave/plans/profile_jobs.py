@@ -85,10 +85,9 @@ def build_profile(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
     """
     tables = TableDirectory(spark, base_dir)
     updates = fused_model_updates(spark, tables, as_of=as_of, on_unmatched=on_unmatched)
-    merged = upsert_by_key(tables.table("user_profile"), updates, key="userId",
-                           columns=PROFILE_COLUMNS)
-    return save_table(merged, out_path or fresh_path(spark, "profile"),
-                      inputs=_profile_inputs(tables))
+    merged = upsert_by_key(tables.table("user_profile"), updates, key="userId")
+    saved = save_table(merged, out_path or fresh_path(spark, "profile"), inputs=_profile_inputs(tables))
+    return saved.select("userId", *PROFILE_COLUMNS)
 
 
 def merge_profile_updates(spark: SparkSession, base_dir: str, *,
@@ -97,10 +96,9 @@ def merge_profile_updates(spark: SparkSession, base_dir: str, *,
     tables = TableDirectory(spark, base_dir)
     updates = fused_model_updates(spark, tables, as_of=SNAPSHOT_AS_OF, on_unmatched="drop",
                                   models=(JOB, PAY_TYPE))
-    merged = upsert_by_key(tables.table("user_profile"), updates, key="userId",
-                           columns=PROFILE_COLUMNS)
-    return save_table(merged, out_path or fresh_path(spark, "profile"),
-                      inputs=_profile_inputs(tables))
+    merged = upsert_by_key(tables.table("user_profile"), updates, key="userId")
+    saved = save_table(merged, out_path or fresh_path(spark, "profile"), inputs=_profile_inputs(tables))
+    return saved.select("userId", *PROFILE_COLUMNS)
 
 
 def profile_refresh_tag(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
@@ -114,9 +112,9 @@ def profile_refresh_tag(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS
     labels = model_labels(tables.table("tag_catalog"), CONSUME_CYCLE,
                           SpecReader.for_directory(tables), as_of=as_of)
     merged = upsert_by_key(tables.table("user_profile"), [labels], key="userId",
-                           replace=[CONSUME_CYCLE.column], columns=PROFILE_COLUMNS)
-    return save_table(merged, out_path or fresh_path(spark, "profile"),
-                      inputs=_profile_inputs(tables))
+                           replace=[CONSUME_CYCLE.column])
+    saved = save_table(merged, out_path or fresh_path(spark, "profile"), inputs=_profile_inputs(tables))
+    return saved.select("userId", *PROFILE_COLUMNS)
 
 
 def profile_label_changes(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
@@ -170,10 +168,14 @@ def tag_coverage(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
             labelled = part if labelled is None else labelled.unionByName(part)
     s_counts = subjects.groupBy("tag_id").agg(F.count(F.lit(1)).alias("n"))
     l_counts = labelled.groupBy("tag_id").agg(F.count_distinct("user").alias("n"))
+    # A model without any subject still has its row.
+    models = spark.range(1).select(
+        F.explode(F.array(*[F.lit(m.tag_id).cast("bigint") for m in PROFILE_MODELS])).alias("tag_id"),
+        F.lit(0).cast("bigint").alias("subjects"), F.lit(0).cast("bigint").alias("labelled"))
     both = (s_counts.select("tag_id", F.col("n").alias("subjects"), F.lit(0).cast("bigint").alias("labelled"))
             .unionByName(l_counts.select("tag_id", F.lit(0).cast("bigint").alias("subjects"),
                                          F.col("n").alias("labelled"))))
-    return (both.groupBy("tag_id")
+    return (both.unionByName(models).groupBy("tag_id")
             .agg(F.sum("subjects").alias("subjects"), F.sum("labelled").alias("labelled"))
             .withColumn("unlabelled", F.col("subjects") - F.col("labelled")))
 

@@ -41,7 +41,8 @@ def rows_to_cells(spark: SparkSession, base_dir: str, key: str = "id",
 def tag_job_from_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occupation labels computed straight from the cell store."""
     tables = TableDirectory(spark, base_dir)
-    rows = rebuild_rows(tables.table("user_cells"), "detail", ["id", "job"])
+    cells = tables.table("user_cells").where(F.col("qualifier").isin("id", "job"))
+    rows = rebuild_rows(cells, "detail", ["id", "job"])
     labels = match_tag(rows, "job", children_of(tables.table("tag_catalog"), 321), "job",
                        key="row_key", user_col="row_key", on_unmatched="drop", keep=("id",))
     return labels.select("row_key", labels["id"].alias("userId"), "job")

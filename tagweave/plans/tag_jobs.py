@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import days_since
 from ..operators.aggregates import approx_quantiles, latest_per_user
 from ..operators.joins import match_tag
-from ..operators.profile import PROFILE_COLUMNS, upsert_by_key
+from ..operators.profile import upsert_by_key
 from ..session import fresh_path
 from ..sources.specs import SpecReader
 from ..sources.stores import save_table, stage_table
@@ -55,7 +55,7 @@ def label_and_save(spark: SparkSession, base_dir: str, model: TagModel, *,
                           as_of=as_of, on_unmatched=on_unmatched)
     staged = stage_table(spark, labels, f"labels-{model.column}")
     old, old_path = _saved_profile(spark, tables, profile_in)
-    merged = upsert_by_key(old, [staged], key="userId", columns=PROFILE_COLUMNS)
+    merged = upsert_by_key(old, [staged], key="userId")
     save_table(merged, profile_out or fresh_path(spark, "profile"),
                inputs=[old_path, tables.path("tag_catalog")])
     return staged
@@ -125,7 +125,7 @@ def approx_recency_quantiles(spark: SparkSession, base_dir: str, *, as_of=SNAPSH
     days = latest.where(F.col("_latest").isNotNull()).select(
         days_since(F.col("_latest"), as_of).alias("days"))
     return approx_quantiles(days, "days", qs, accuracy).select(
-        "q", F.col("days").cast("int").alias("days"))
+        "q", F.col("days").try_cast("int").alias("days"))
 
 
 def trimmed_job_codes(business: DataFrame, children: DataFrame) -> DataFrame:
@@ -152,8 +152,7 @@ def run_custom_model(spark: SparkSession, base_dir: str, tag_id: int = 321,
     labels = run_model(tables.table("tag_catalog"), tag_id, tag_fn,
                        SpecReader.for_directory(tables), as_of=as_of)
     staged = stage_table(spark, labels, f"labels-{tag_id}")
-    merged = upsert_by_key(tables.table("user_profile"), [staged], key="userId",
-                           columns=PROFILE_COLUMNS)
+    merged = upsert_by_key(tables.table("user_profile"), [staged], key="userId")
     save_table(merged, profile_out or fresh_path(spark, "profile"),
                inputs=[tables.path("user_profile"), tables.path("tag_catalog")])
     return staged

@@ -19,10 +19,13 @@ def cells_to_rows(cells: DataFrame, family: str, fields: Sequence[str],
 
     Only cells of ``family`` count (family and qualifier compare exactly).
     Each field holds the value of the cell with the greatest version; a field
-    without a cell is null.  This is a single aggregation on the row key with
+    without a cell is null.  Cells without a ``version`` column have one
+    version each.  This is a single aggregation on the row key with
     map-side partial aggregation, so a row key with very many cells does not
     overload one task.
     """
+    if "version" not in cells.columns:
+        cells = cells.withColumn("version", F.lit(0))
     fam = cells.where(F.col("family") == F.lit(family))
     aggs = []
     for name in fields:

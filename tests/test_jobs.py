@@ -54,8 +54,7 @@ def test_build_rerun_gives_the_same_profile(spark, tmp_dir):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_cells_round_trip_gives_back_the_rows(spark, folder):
     cells = rows_to_cells(spark, sample(folder))
-    back = cells_to_rows(cells.withColumn("version", cells.row_key.cast("bigint") * 0),
-                         "detail", list(USER_DETAIL_COLUMNS))
+    back = cells_to_rows(cells, "detail", list(USER_DETAIL_COLUMNS))
     users = TableDirectory(spark, sample(folder)).table("user_detail")
     assert back.where("row_key <> id").count() == 0
     assert_same_rows(back.drop("row_key").collect(), users.select(*USER_DETAIL_COLUMNS).collect())

@@ -59,8 +59,7 @@ def test_rows_to_cells_round_trip(spark):
     rows = spark.createDataFrame([("1", "", " 2"), ("2", None, "x")], "id string, a string, b string")
     cells = rows_to_cells(rows, "id", "detail")
     assert cells.where("value is null").count() == 0
-    back = cells_to_rows(cells.withColumn("version", cells.row_key.cast("bigint") * 0),
-                         "detail", ["id", "a", "b"])
+    back = cells_to_rows(cells, "detail", ["id", "a", "b"])
     assert sorted(tuple(r) for r in back.drop("row_key").collect()) == sorted(
         tuple(r) for r in rows.collect())
 
