@@ -206,7 +206,7 @@ def tell_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             yield with_columns(batch, [("_lang", pa.array(names, pa.string())), ("_score", pa.array(scores)),
                                        ("_accepted", pa.array(accepted))])
 
-    schema = StructType(docs.schema.fields).add("_lang", "string").add("_score", "double").add("_accepted", "boolean")
+    schema = StructType(list(docs.schema.fields)).add("_lang", "string").add("_score", "double").add("_accepted", "boolean")
     return docs.select(*columns).mapInArrow(tell, schema)
 
 
