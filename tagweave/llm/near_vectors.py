@@ -4,9 +4,9 @@ Vectors are sorted along many random directions.  In the middle of a
 projection every vector has a crowd around it, so each vector is only looked
 up on the projections where it lies farthest out.  Two vectors collide where
 one lies in a window around the other; pairs that collide often enough are
-possible links.  How often is enough is calibrated on pairs with exactly the
-wanted cosine.  Within the groups that possible links connect, true cosines
-decide.
+compared by their true cosine.  How often is enough is calibrated on pairs with
+exactly the wanted cosine.  All vectors of a group that links connect are then
+compared, which counts every link in it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,8 +127,26 @@ def cosine_links(blocks: DataFrame, cosine: float) -> DataFrame:
     return blocks.mapInArrow(compare, "a long, b long, n_links long")
 
 
-def possible_vector_links(classes: DataFrame, cosine: float, window: float, enough: int) -> DataFrame:
-    """``a, b``: pairs that collide on ``enough`` projections, and links within crowded places."""
+def similar_pairs(pairs: DataFrame, cosine: float) -> DataFrame:
+    """``a, b`` of those ``pairs`` whose vectors ``one`` and ``other`` are similar."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            same_size = pc.equal(pc.list_value_length(batch["one"]), pc.list_value_length(batch["other"]))
+            batch = batch.filter(same_size)
+            sizes = pc.list_value_length(batch["one"]).to_numpy()
+            if len(sizes):
+                starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+                one, other = (batch[name].flatten().to_numpy() for name in ("one", "other"))
+                dot, own, their = (np.add.reduceat(product, starts) for product in (one * other, one**2, other**2))
+                # A little slack for rounding: the comparison within groups decides.
+                batch = batch.filter(pa.array(dot >= (cosine - 1e-9) * np.sqrt(own * their)))
+            yield batch.select(["a", "b"])
+
+    return pairs.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
+
+
+def links_found(classes: DataFrame, cosine: float, window: float, enough: int) -> DataFrame:
+    """``a, b``: similar pairs among those that collide on ``enough`` projections, and within crowded places."""
     looked_up = staged(classes.select("node", F.explode(F.arrays_zip("places", "values")).alias("at"))
                        .select("node", F.col("at.places").alias("place"), F.col("at.values").alias("value")), "projected")
     sizes = looked_up.groupBy("place").agg(F.count("*").alias("size")).where("size > 1")
@@ -136,6 +155,8 @@ def possible_vector_links(classes: DataFrame, cosine: float, window: float, enou
     one, other = (sparse.select("place", F.col("node").alias(n), F.col("value").alias(f"at_{n}")) for n in "ab")
     pairs = (one.join(other, "place").where((F.col("a") < F.col("b")) & (F.abs(F.col("at_a") - F.col("at_b")) <= window))
              .groupBy("a", "b").count().where(F.col("count") >= enough).select("a", "b"))
+    vectors = classes.select("node", "vector")
+    pairs = similar_pairs(pairs.join(vectors.toDF("a", "one"), "a").join(vectors.toDF("b", "other"), "b"), cosine)
     members = crowded.select("place", "size", "node").join(classes.select("node", "copies", "vector"), "node")
     blocks = in_blocks(members, "place", BLOCK, ["node", "copies", "vector"])
     return pairs.unionByName(cosine_links(blocks, cosine).select("a", "b"))
@@ -165,7 +186,7 @@ def join_near_vectors(vectors: DataFrame, *, cosine: float = 0.9, recall: float
     window = 2 * math.sqrt(2 * (1 - cosine))
     enough = min((enough_collisions(Projections(width), size, cosine, window, recall) for size in sizes), default=1)
 
-    possible = possible_vector_links(classes, cosine, window, enough)
+    possible = links_found(classes, cosine, window, enough)
     grouped = groups_of_classes(possible, classes.select("node", "copies", "vector"))
     links = staged(cosine_links(in_blocks(grouped, "group", BLOCK, ["node", "copies", "vector"]), cosine), "vector-links")
     return label_rows(rows, classes, links, "vector_key", "vec_id").select(
