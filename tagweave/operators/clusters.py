@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import days_since
 from ..functions.text import integer_text
+from ..sources.stores import stage_table
 from .catalog import match_rules
 from .joins import bounded_broadcast
 
@@ -63,6 +64,8 @@ def rank_clusters(members: DataFrame, key: str, features: Sequence[str],
     labelled = (ranked.join(bounded_broadcast(rules),
                             F.col("cluster_rank").cast("string") == F.col("_rule"), "left")
                 .select(cluster_col, "cluster_rank", "label"))
+    # Measuring and joining the staged rows doesn't aggregate the members again.
+    labelled = stage_table(members.sparkSession, labelled, "cluster-ranks")
     return (members.select(F.col(key).cast("string").alias("userId"), cluster_col)
             .join(bounded_broadcast(labelled), cluster_col)
             .select("userId", F.col(cluster_col).cast("int").alias("cluster"), "cluster_rank", "label"))

@@ -2,15 +2,15 @@
 
 The label side of every lookup is a tag's children, a handful of catalog
 rows.  It is broadcast only after its size is checked; past the bound the
-join falls back to a shuffled join, which adaptive execution may still turn
-into a broadcast at run time.
+join falls back to a shuffled one on an equality key: the code itself, or for
+ranges a bucket of the value.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -93,19 +93,50 @@ def match_tag(df: DataFrame, field: str, children: DataFrame, out_col: str,
     return joined.select(user_col, *keep, label.alias(out_col))
 
 
+def ranges_by_value(values: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each value of the column ``_value`` with each range that holds it, by equality joins.
+
+    A range belongs to the level whose buckets are just wider than itself, so
+    it touches at most two of them; a value looks into one bucket of each
+    level that occurs, of which there are at most 64.
+    """
+    length = F.coalesce(F.length(F.bin(F.try_subtract("_end", "_start"))), F.lit(63))
+    levelled = ranges.where("_start <= _end").withColumn("_level", length)
+    levels = [row[0] for row in levelled.select("_level").distinct().collect()]
+    buckets = levelled.withColumn("_bucket", F.explode(F.expr(
+        "array_distinct(array(shiftright(_start, _level), shiftright(_end, _level)))")))
+    looked_up = (values.withColumn("_level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
+                 .withColumn("_bucket", F.expr("shiftright(_value, _level)")))
+    return (looked_up.join(buckets, ["_level", "_bucket"])
+            .where(F.col("_value").between(F.col("_start"), F.col("_end")))
+            .drop("_level", "_bucket", "_start", "_end"))
+
+
+def label_by_range(df: DataFrame, value: Column, ranges: DataFrame, out_col: str, how: str = "inner",
+                   known: SizeBound | None = None) -> DataFrame:
+    """``df`` with the label of the range ``start <= value <= end`` in ``out_col``.
+
+    ``ranges`` is ``(name, start, end)``; overlapping ranges give one row
+    each.  With ``how='left'`` rows in no range stay, with a null label.  Few
+    ranges are broadcast, with no shuffle of ``df``; more are looked up once
+    for each distinct value.
+    """
+    rules = ranges.select(F.col("name").alias(out_col), F.col("start").alias("_start"), F.col("end").alias("_end"))
+    bound = known if known is not None else measure(rules)
+    if bound.fits():
+        inside = (value >= F.col("_start")) & (value <= F.col("_end"))
+        return df.join(F.broadcast(rules), inside, how).drop("_start", "_end")
+    valued = df.withColumn("_value", value.cast("bigint"))
+    labels = ranges_by_value(valued.select("_value").where("_value IS NOT NULL").distinct(), rules)
+    return valued.join(labels, "_value", how).drop("_value")
+
+
 def range_tag(df: DataFrame, value_col: str, ranges: DataFrame, out_col: str,
               key: str, user_col: str = "userId", rules_bound: SizeBound | None = None) -> DataFrame:
     """Label rows whose value lies in a range ``start <= value <= end``.
 
     A null value or a value in no range gives no row; overlapping ranges
-    give one row each.  ``ranges`` is ``(name, start, end)``; the join runs
-    map-side against the broadcast ranges, with no shuffle of ``df``.
+    give one row each.
     """
-    rules = bounded_broadcast(ranges.select(
-        F.col("name").alias("_label"), F.col("start").alias("_start"),
-        F.col("end").alias("_end")), known=rules_bound)
-    src = df.select(F.col(key).alias(user_col), F.col(value_col).alias("_v")).where(
-        F.col("_v").isNotNull())
-    joined = src.join(rules, (F.col("_v") >= F.col("_start")) & (F.col("_v") <= F.col("_end")),
-                      "inner")
-    return joined.select(user_col, F.col("_label").alias(out_col))
+    src = df.select(F.col(key).alias(user_col), F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    return label_by_range(src, F.col("_v"), ranges, out_col, known=rules_bound).select(user_col, out_col)

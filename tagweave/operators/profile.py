@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Label columns of the profile, one per tag model, in profile order.
@@ -116,6 +116,32 @@ def label_changes(merged: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS,
             .where(~F.col("old_label").eqNullSafe(F.col("new_label"))))
 
 
+def label_transitions(builds: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
+    """``userId, tag, from_dt, to_dt, old_label, new_label`` where a label differs between consecutive builds.
+
+    ``builds`` holds whole profiles, each with its day in ``dt``.  A user who
+    is missing from a build has null labels in it.
+    """
+    # One row per build: the ordering window is over the builds' days only.
+    following = Window.orderBy("from_dt")
+    steps = (builds.select(F.col("dt").alias("from_dt")).distinct()
+             .withColumn("to_dt", F.lead("from_dt").over(following)).where(F.col("to_dt").isNotNull()))
+    labels = builds.select("dt", "userId", F.struct(*columns).alias("labels"))
+    none = F.lit(None).cast(labels.schema["labels"].dataType)
+
+    def side(day: str, old, new) -> DataFrame:
+        return (labels.join(steps, labels["dt"] == steps[day])
+                .select("userId", "from_dt", "to_dt", old.alias("old"), new.alias("new")))
+
+    both = side("from_dt", F.col("labels"), none).unionByName(side("to_dt", none, F.col("labels")))
+    merged = both.groupBy("userId", "from_dt", "to_dt").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    entries = F.array(*[F.struct(F.lit(c).alias("tag"), F.col("old")[c].alias("old_label"),
+                                 F.col("new")[c].alias("new_label")) for c in columns])
+    return (merged.select("userId", "from_dt", "to_dt", F.inline(entries))
+            .where(~F.col("old_label").eqNullSafe(F.col("new_label")))
+            .select("userId", "tag", "from_dt", "to_dt", "old_label", "new_label"))
+
+
 def label_counts(profile: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
     """Profile rows per tag column and label, null counted as a label."""
     entries = F.array(*[F.struct(F.lit(c).alias("tag"), F.col(c).cast("string").alias("label"))

@@ -10,7 +10,7 @@ from ..operators.clusters import (kmeans_clusters, member_order_features, modulo
                                   rank_clusters as rank_by_centre)
 from ..sources.stores import stage_table
 from ..sources.tables import TableDirectory
-from .tag_jobs import SNAPSHOT_AS_OF
+from .tag_jobs import save_labels
 
 # Business tag of the member-value labels; rules "0".."4" are cluster ranks.
 MEMBER_VALUE_TAG = 400
@@ -29,8 +29,14 @@ def rank_clusters(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     return rank_by_centre(members, "memberid", ["orders", "amount"], children)
 
 
-def cluster_value_tag(spark: SparkSession, base_dir: str, k: int = 5,
-                      as_of=SNAPSHOT_AS_OF, seed: int = 7) -> DataFrame:
+def cluster_value_tag(spark: SparkSession, base_dir: str, k: int = 5, as_of=None, seed: int = 7,
+                      profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
+    """Member-value labels, saved into the profile's column ``membervalue``."""
+    tables = TableDirectory(spark, base_dir)
+    return save_labels(tables, member_values(spark, tables, k, as_of, seed), profile_in, profile_out, "membervalue")
+
+
+def member_values(spark: SparkSession, tables: TableDirectory, k: int = 5, as_of=None, seed: int = 7) -> DataFrame:
     """Cluster members by order behaviour and label them by cluster rank.
 
     Features are frequency (log of order count), monetary value (signed log
@@ -40,7 +46,6 @@ def cluster_value_tag(spark: SparkSession, base_dir: str, k: int = 5,
     k-means groups the members; clusters are ranked by the coordinate sum of
     their centres and rank r takes the label whose rule is r.
     """
-    tables = TableDirectory(spark, base_dir)
     feats = member_order_features(tables.table("member_orders"), as_of)
     amount = F.col("amount").cast("double")
     members = feats.select(

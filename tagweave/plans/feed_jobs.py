@@ -22,13 +22,13 @@ def _events(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.table("browse_clean"), tables.table("app_click_clean")
 
 
-def activity_feed(spark: SparkSession, base_dir: str, since: str = SAMPLE_SINCE) -> DataFrame:
+def activity_feed(spark: SparkSession, base_dir: str, since: str) -> DataFrame:
     """The 16-column feed of browse and click events loaded since ``since``."""
     browse, click = _events(spark, base_dir)
     return act.activity_feed(browse, click, since)
 
 
-def user_activity_feed(spark: SparkSession, base_dir: str, since: str = SAMPLE_SINCE,
+def user_activity_feed(spark: SparkSession, base_dir: str, since: str,
                        index_path: str | None = None) -> DataFrame:
     """Build the feed and export it as documents of the activity index."""
     feed = activity_feed(spark, base_dir, since)
@@ -40,7 +40,7 @@ FEED_DOC_SCHEMA = T.StructType([T.StructField(c, T.StringType())
                                 for c in ("doc_id",) + act.FEED_COLUMNS])
 
 
-def feed_export_restart(spark: SparkSession, base_dir: str, since: str = SAMPLE_SINCE,
+def feed_export_restart(spark: SparkSession, base_dir: str, since: str,
                         index_path: str | None = None) -> DataFrame:
     """Export the feed under stable document ids; return the exported rows.
 
@@ -56,7 +56,7 @@ def feed_export_restart(spark: SparkSession, base_dir: str, since: str = SAMPLE_
     return feed
 
 
-def feed_daily_activity(spark: SparkSession, base_dir: str, since: str = SAMPLE_SINCE) -> DataFrame:
+def feed_daily_activity(spark: SparkSession, base_dir: str, since: str) -> DataFrame:
     """Feed events and distinct users per load day, event kind and platform."""
     return act.feed_daily_activity(activity_feed(spark, base_dir, since))
 
@@ -81,8 +81,8 @@ def late_event_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return act.late_event_rows(*_events(spark, base_dir))
 
 
-def feed_text_search(spark: SparkSession, base_dir: str, query: str = "teacher ANDROID",
-                     since: str = SAMPLE_SINCE) -> DataFrame:
+def feed_text_search(spark: SparkSession, base_dir: str, since: str,
+                     query: str = "teacher ANDROID") -> DataFrame:
     """Feed events whose search text holds every query term, any case."""
     return act.feed_text_search(activity_feed(spark, base_dir, since), query)
 
@@ -114,18 +114,18 @@ SELECT dt, event_ename, platform, count(*) AS events, count(DISTINCT user_id) AS
 FROM ({ACTIVITY_FEED_SQL}) GROUP BY dt, event_ename, platform
 """
 
-_ACTIVITY_SQL = """
+ALL_ACTIVITY_SQL = """
 SELECT user_id, act_time FROM browse_clean UNION ALL SELECT user_id, act_time FROM app_click_clean
 """
 
 DAILY_ACTIVE_USERS_SQL = f"""
 SELECT substr(act_time, 1, 10) AS day, count(DISTINCT user_id) AS active_users
-FROM ({_ACTIVITY_SQL}) WHERE user_id IS NOT NULL AND act_time IS NOT NULL GROUP BY 1
+FROM ({ALL_ACTIVITY_SQL}) WHERE user_id IS NOT NULL AND act_time IS NOT NULL GROUP BY 1
 """
 
 USER_LAST_ACTIVE_SQL = f"""
 SELECT user_id, max(act_time) AS last_act_time, count(*) AS events
-FROM ({_ACTIVITY_SQL}) WHERE user_id IS NOT NULL GROUP BY user_id
+FROM ({ALL_ACTIVITY_SQL}) WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
 LATE_EVENT_ROWS_SQL = """

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import date_key, days_since
 from ..functions.text import integer_text
 from ..operators.catalog import children_of, match_rules, range_rules
-from ..operators.joins import SizeBound, bounded_broadcast
+from ..operators.joins import SizeBound, bounded_broadcast, label_by_range
 from ..sources.specs import SourceSpec, SpecReader
 from .models import BIRTH_COHORT, MATCH, MOST_USED, RECENCY, TagModel
 
@@ -73,13 +73,8 @@ def _code_lookup(df: DataFrame, code: Column, children: DataFrame, model: TagMod
 
 def _range_lookup(df: DataFrame, value: Column, children: DataFrame, model: TagModel,
                   bound: SizeBound | None) -> DataFrame:
-    tag = model.tag_id
-    ranges = bounded_broadcast(range_rules(children, tag, checked=True).select(
-        F.col("name").alias(f"_name{tag}"), F.col("start").alias(f"_lo{tag}"),
-        F.col("end").alias(f"_hi{tag}")), known=bound)
-    joined = df.join(ranges, (value >= F.col(f"_lo{tag}")) & (value <= F.col(f"_hi{tag}")), "left")
-    return (joined.withColumnRenamed(f"_name{tag}", model.column)
-            .drop(f"_lo{tag}", f"_hi{tag}"))
+    ranges = range_rules(children, model.tag_id, checked=True)
+    return label_by_range(df, value, ranges, model.column, "left", bound)
 
 
 def _row_level(business: DataFrame, key: str, models: list[TagModel], catalog: DataFrame,

@@ -75,14 +75,14 @@ def scan_fields(spark: SparkSession, base_dir: str,
 
 
 def scan_by_spec(spark: SparkSession, base_dir: str, tag_id: int = 315,
-                 as_of=SNAPSHOT_AS_OF) -> DataFrame:
+                 as_of=None) -> DataFrame:
     """The rows a tag's spec names: its table, fields and lookback."""
     tables = _t(spark, base_dir)
     spec = load_spec(cat.tag_with_children(tables.table("tag_catalog"), tag_id), tag_id)
     return SpecReader.for_directory(tables).read(spec, as_of)
 
 
-def scan_events_since(spark: SparkSession, base_dir: str, since: str = SAMPLE_SINCE) -> DataFrame:
+def scan_events_since(spark: SparkSession, base_dir: str, since: str) -> DataFrame:
     """Browse rows loaded on ``since`` or later."""
     return events_since(_t(spark, base_dir).table("browse_clean"), since)
 
@@ -133,7 +133,7 @@ def epoch_to_time(spark: SparkSession, base_dir: str) -> DataFrame:
                          format_epoch(integer_text(F.col("finishtime"))).alias("finish_time"))
 
 
-def days_since(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+def days_since(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Days from each member's latest valid finish time to ``as_of``."""
     latest = latest_per_user(spark, base_dir).where(F.col("latest").isNotNull())
     return latest.select("memberid", days_to(F.col("latest"), as_of).alias("days"))
@@ -145,21 +145,22 @@ def shift_date(spark: SparkSession, base_dir: str, days: int = 2) -> DataFrame:
     return users.select("id", "modified", shift_text_date(F.col("modified"), days).alias("shifted"))
 
 
-def save_profile(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+def save_profile(spark: SparkSession, base_dir: str, out_path: str | None = None,
+                 on_unmatched: str = "error") -> DataFrame:
     """Save fresh occupation labels into the profile and return the saved table."""
     out = out_path or fresh_path(spark, "profile")
-    label_and_save(spark, base_dir, JOB, profile_out=out)
+    label_and_save(spark, base_dir, JOB, on_unmatched=on_unmatched, profile_out=out)
     return spark.read.parquet(out).select("userId", *PROFILE_COLUMNS)
 
 
-def export_search_docs(spark: SparkSession, base_dir: str, since: str = SAMPLE_SINCE,
+def export_search_docs(spark: SparkSession, base_dir: str, since: str,
                        index_path: str | None = None) -> DataFrame:
     """Export the feed as JSON documents and return the stored documents."""
     tables = _t(spark, base_dir)
     feed = act.activity_feed(tables.table("browse_clean"), tables.table("app_click_clean"), since)
     path = index_path or fresh_path(spark, "user_active_list")
     export_documents(feed, path)
-    return spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path)
+    return spark.read.text(path).where("value != ''")
 
 
 LEVEL5_TAGS_SQL = "SELECT id, name, rule, level, pid FROM tag_catalog WHERE level = 5"

@@ -74,8 +74,8 @@ def _profile_inputs(tables: TableDirectory) -> list[str]:
     return [tables.path(t) for t in ("user_profile", "tag_catalog", "user_detail", "member_orders")]
 
 
-def build_profile(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
-                  on_unmatched: str = "drop", out_path: str | None = None) -> DataFrame:
+def build_profile(spark: SparkSession, base_dir: str, *, as_of=None,
+                  on_unmatched: str = "error", out_path: str | None = None) -> DataFrame:
     """Run all seven models and merge their labels into the saved profile.
 
     One row per user in the old profile or in any model's output; a model's
@@ -90,18 +90,18 @@ def build_profile(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
     return saved.select("userId", *PROFILE_COLUMNS)
 
 
-def merge_profile_updates(spark: SparkSession, base_dir: str, *,
+def merge_profile_updates(spark: SparkSession, base_dir: str, *, on_unmatched: str = "error",
                           out_path: str | None = None) -> DataFrame:
     """Upsert fresh occupation and payment labels into the saved profile."""
     tables = TableDirectory(spark, base_dir)
-    updates = fused_model_updates(spark, tables, as_of=SNAPSHOT_AS_OF, on_unmatched="drop",
+    updates = fused_model_updates(spark, tables, as_of=None, on_unmatched=on_unmatched,
                                   models=(JOB, PAY_TYPE))
     merged = upsert_by_key(tables.table("user_profile"), updates, key="userId")
     saved = save_table(merged, out_path or fresh_path(spark, "profile"), inputs=_profile_inputs(tables))
     return saved.select("userId", *PROFILE_COLUMNS)
 
 
-def profile_refresh_tag(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
+def profile_refresh_tag(spark: SparkSession, base_dir: str, *, as_of=None,
                         out_path: str | None = None) -> DataFrame:
     """Recompute the purchase-recency column from scratch.
 
@@ -117,7 +117,7 @@ def profile_refresh_tag(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS
     return saved.select("userId", *PROFILE_COLUMNS)
 
 
-def profile_label_changes(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
+def profile_label_changes(spark: SparkSession, base_dir: str, *, as_of=None,
                           on_unmatched: str = "drop") -> DataFrame:
     """Every user and tag whose label a fresh build would change.
 
@@ -136,7 +136,7 @@ def tag_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return label_counts(TableDirectory(spark, base_dir).table("user_profile"))
 
 
-def tag_coverage(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
+def tag_coverage(spark: SparkSession, base_dir: str, *, as_of=None,
                  on_unmatched: str = "drop") -> DataFrame:
     """Per model: users in its source data, and how many got a label.
 

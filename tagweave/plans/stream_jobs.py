@@ -16,10 +16,9 @@ from ..sources.tables import TableDirectory
 from ..streaming.feed_stream import start_feed_stream
 from ..streaming.order_streams import (current_pay_type, latest_orders,
                                        start_latest_order_stream, start_payment_count_stream)
-from .feed_jobs import SAMPLE_SINCE
 
 
-def activity_feed_stream(spark: SparkSession, base_dir: str, since: str = SAMPLE_SINCE,
+def activity_feed_stream(spark: SparkSession, base_dir: str, since: str,
                          sink_path: str | None = None,
                          checkpoint_path: str | None = None) -> DataFrame:
     """The activity feed built by a streaming query over both event tables."""

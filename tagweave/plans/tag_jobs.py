@@ -3,8 +3,7 @@
 Each job reads the tag and its children from ``tag_catalog``, follows the
 tag's spec to the business table, labels the users, saves the labels into the
 profile read from ``user_profile`` (written to a new location) and returns
-the labels.  ``as_of`` defaults to the snapshot day of the bundled sample
-tables; pass the run day in production.
+the labels.  ``as_of`` defaults to today.
 
 The ``*_SQL`` constants state each job's result in DuckDB SQL over the same
 tables (registered under their names); the tests compare the jobs with them.
@@ -18,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import days_since
-from ..operators.aggregates import approx_quantiles, latest_per_user
-from ..operators.joins import match_tag
+from ..operators.activity import BROWSE_EVENT
+from ..operators.aggregates import approx_quantiles, count_per_user_value, latest_per_user, most_frequent_value
+from ..operators.catalog import range_rules
+from ..operators.joins import match_tag, range_tag
 from ..operators.profile import upsert_by_key
 from ..session import fresh_path
 from ..sources.specs import SpecReader
@@ -28,9 +29,11 @@ from ..sources.tables import TableDirectory
 from .models import (AGE_RANGE, CONSUME_CYCLE, GENDER, JOB, NATIONALITY, PAY_TYPE,
                      POLITICAL_STATUS, TagFunction, TagModel, model_labels, run_model)
 
-# Snapshot day of the bundled sample tables: the day after their last order.
+# The day of the reference SQL below: the day after the sample tables' last order.
 SNAPSHOT_AS_OF = "2024-07-01"
 
+ORDER_VALUE_TAG, FAVOURITE_PAGE_TAG = 390, 397
+
 
 def _saved_profile(spark: SparkSession, tables: TableDirectory,
                    profile_in: str | None) -> tuple[DataFrame, str]:
@@ -39,8 +42,24 @@ def _saved_profile(spark: SparkSession, tables: TableDirectory,
     return tables.table("user_profile"), tables.path("user_profile")
 
 
+def save_labels(tables: TableDirectory, labels: DataFrame, profile_in: str | None,
+                profile_out: str | None, column: str | None = None) -> DataFrame:
+    """Upsert ``labels`` into the profile and return them.
+
+    They are staged once; the upsert and the returned table both read the
+    staged copy.  ``column`` names the label among more columns and in the
+    profile.
+    """
+    staged = stage_table(tables.spark, labels, "labels")
+    old, old_path = _saved_profile(tables.spark, tables, profile_in)
+    update = staged.select("userId", F.col("label").alias(column)) if column else staged
+    save_table(upsert_by_key(old, [update], key="userId"), profile_out or fresh_path(tables.spark, "profile"),
+               inputs=[old_path, tables.path("tag_catalog")])
+    return staged
+
+
 def label_and_save(spark: SparkSession, base_dir: str, model: TagModel, *,
-                   as_of: str | dt.date | None = SNAPSHOT_AS_OF, on_unmatched: str = "drop",
+                   as_of: str | dt.date | None = None, on_unmatched: str = "error",
                    profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Run one model, upsert its labels into the profile, return the labels.
 
@@ -53,29 +72,24 @@ def label_and_save(spark: SparkSession, base_dir: str, model: TagModel, *,
     tables = TableDirectory(spark, base_dir)
     labels = model_labels(tables.table("tag_catalog"), model, SpecReader.for_directory(tables),
                           as_of=as_of, on_unmatched=on_unmatched)
-    staged = stage_table(spark, labels, f"labels-{model.column}")
-    old, old_path = _saved_profile(spark, tables, profile_in)
-    merged = upsert_by_key(old, [staged], key="userId")
-    save_table(merged, profile_out or fresh_path(spark, "profile"),
-               inputs=[old_path, tables.path("tag_catalog")])
-    return staged
+    return save_labels(tables, labels, profile_in, profile_out)
 
 
-def tag_gender(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF,
+def tag_gender(spark: SparkSession, base_dir: str, as_of=None,
                profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Gender labels of users changed within the gender tag's lookback."""
     return label_and_save(spark, base_dir, GENDER, as_of=as_of,
                           profile_in=profile_in, profile_out=profile_out)
 
 
-def tag_job(spark: SparkSession, base_dir: str, on_unmatched: str = "drop",
+def tag_job(spark: SparkSession, base_dir: str, on_unmatched: str = "error",
             profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Occupation labels by exact job code."""
     return label_and_save(spark, base_dir, JOB, on_unmatched=on_unmatched,
                           profile_in=profile_in, profile_out=profile_out)
 
 
-def tag_nationality(spark: SparkSession, base_dir: str, on_unmatched: str = "drop",
+def tag_nationality(spark: SparkSession, base_dir: str, on_unmatched: str = "error",
                     profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Nationality labels by exact code; code 5 is a label, not a fallback."""
     return label_and_save(spark, base_dir, NATIONALITY, on_unmatched=on_unmatched,
@@ -83,7 +97,7 @@ def tag_nationality(spark: SparkSession, base_dir: str, on_unmatched: str = "dro
 
 
 def tag_political_status(spark: SparkSession, base_dir: str,
-                         on_unmatched: str = "drop",
+                         on_unmatched: str = "error",
                          profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Political-status labels by exact code."""
     return label_and_save(spark, base_dir, POLITICAL_STATUS, on_unmatched=on_unmatched,
@@ -97,21 +111,21 @@ def tag_age_range(spark: SparkSession, base_dir: str,
                           profile_in=profile_in, profile_out=profile_out)
 
 
-def tag_consume_cycle(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF,
+def tag_consume_cycle(spark: SparkSession, base_dir: str, as_of=None,
                       profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Purchase-recency labels from days since each member's latest order."""
     return label_and_save(spark, base_dir, CONSUME_CYCLE, as_of=as_of,
                           profile_in=profile_in, profile_out=profile_out)
 
 
-def tag_pay_type(spark: SparkSession, base_dir: str, on_unmatched: str = "drop",
+def tag_pay_type(spark: SparkSession, base_dir: str, on_unmatched: str = "error",
                  profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Labels of each member's most used payment method."""
     return label_and_save(spark, base_dir, PAY_TYPE, on_unmatched=on_unmatched,
                           profile_in=profile_in, profile_out=profile_out)
 
 
-def approx_recency_quantiles(spark: SparkSession, base_dir: str, *, as_of=SNAPSHOT_AS_OF,
+def approx_recency_quantiles(spark: SparkSession, base_dir: str, *, as_of=None,
                              qs: tuple[float, ...] = (0.5, 0.9, 0.99),
                              accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of members' days since their latest order.
@@ -140,7 +154,7 @@ def trimmed_job_codes(business: DataFrame, children: DataFrame) -> DataFrame:
 
 def run_custom_model(spark: SparkSession, base_dir: str, tag_id: int = 321,
                      tag_fn: TagFunction = trimmed_job_codes, *,
-                     as_of: str | dt.date | None = SNAPSHOT_AS_OF,
+                     as_of: str | dt.date | None = None,
                      profile_out: str | None = None) -> DataFrame:
     """Apply a user-written model to its tag's data and upsert the labels.
 
@@ -151,11 +165,60 @@ def run_custom_model(spark: SparkSession, base_dir: str, tag_id: int = 321,
     tables = TableDirectory(spark, base_dir)
     labels = run_model(tables.table("tag_catalog"), tag_id, tag_fn,
                        SpecReader.for_directory(tables), as_of=as_of)
-    staged = stage_table(spark, labels, f"labels-{tag_id}")
-    merged = upsert_by_key(tables.table("user_profile"), [staged], key="userId")
-    save_table(merged, profile_out or fresh_path(spark, "profile"),
-               inputs=[tables.path("user_profile"), tables.path("tag_catalog")])
-    return staged
+    return save_labels(tables, labels, None, profile_out)
+
+
+def current_catalog(tables: TableDirectory) -> DataFrame:
+    """The tag catalog with its later rows, which replace those of the same id."""
+    updates = tables.table("tag_catalog_updates")
+    kept = tables.table("tag_catalog").join(updates.select("id"), "id", "left_anti")
+    return updates.unionByName(kept)
+
+
+def order_totals(orders: DataFrame) -> DataFrame:
+    """``memberid, total``: the sum of each member's orders, rounded down.
+
+    Rows with the same ``memberid`` and ``id`` are versions of one order; the
+    one with the latest ``modified`` counts, of equal ones the greatest.  Rows
+    without a member or with an amount that isn't a plain number are left
+    out.  Amounts may have eight decimals.
+    """
+    valid = F.col("memberid").isNotNull() & F.col("orderamount").rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
+    amount = F.when(valid, F.col("orderamount")).try_cast("decimal(28,8)")
+    return (orders.where(valid).groupBy("memberid", "id").agg(F.max(F.struct("modified", amount.alias("amount"))).alias("last"))
+            .groupBy("memberid").agg(F.floor(F.sum("last.amount")).cast("bigint").alias("total")))
+
+
+def order_value_labels(tables: TableDirectory) -> DataFrame:
+    """Labels ``userId, ordervalue`` by the ranges of each member's order total."""
+    def label(orders: DataFrame, children: DataFrame) -> DataFrame:
+        return range_tag(order_totals(orders), "total", range_rules(children, ORDER_VALUE_TAG), "ordervalue", key="memberid")
+
+    return run_model(current_catalog(tables), ORDER_VALUE_TAG, label, SpecReader.for_directory(tables))
+
+
+def favourite_page_labels(tables: TableDirectory, on_unmatched: str = "error") -> DataFrame:
+    """Labels ``userId, favouritepage`` of the page type that each user browses most."""
+    def label(events: DataFrame, children: DataFrame) -> DataFrame:
+        views = count_per_user_value(events.where(F.col("event") == BROWSE_EVENT[0]), "user_id", "page_type")
+        return match_tag(most_frequent_value(views, "user_id", "page_type"), "page_type", children, "favouritepage",
+                         key="user_id", on_unmatched=on_unmatched)
+
+    return run_model(current_catalog(tables), FAVOURITE_PAGE_TAG, label, SpecReader.for_directory(tables))
+
+
+def tag_order_value(spark: SparkSession, base_dir: str, profile_in: str | None = None,
+                    profile_out: str | None = None) -> DataFrame:
+    """Order-value labels of members, saved into the profile."""
+    tables = TableDirectory(spark, base_dir)
+    return save_labels(tables, order_value_labels(tables), profile_in, profile_out)
+
+
+def tag_favourite_page(spark: SparkSession, base_dir: str, on_unmatched: str = "error",
+                       profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
+    """Favourite-page labels of users, saved into the profile."""
+    tables = TableDirectory(spark, base_dir)
+    return save_labels(tables, favourite_page_labels(tables, on_unmatched), profile_in, profile_out)
 
 
 def _code_labels_sql(tag_id: int) -> str:
@@ -229,6 +292,31 @@ SELECT m.memberid AS userId, l.name AS payment
 FROM ({MOST_USED_PAYMENT_SQL}) m JOIN ({_code_labels_sql(356)}) l ON m.paymentcode = l.rule
 """
 
+_CURRENT_LABELS_SQL = """
+SELECT id, name, rule, pid FROM tag_catalog_updates
+UNION ALL SELECT id, name, rule, pid FROM tag_catalog WHERE id NOT IN (SELECT id FROM tag_catalog_updates)
+"""
+
+ORDER_VALUE_LABELS_SQL = f"""
+WITH v AS (
+  SELECT memberid, id, CAST(orderamount AS DECIMAL(28,8)) AS amount,
+         row_number() OVER (PARTITION BY memberid, id ORDER BY modified DESC NULLS LAST,
+                            CAST(orderamount AS DECIMAL(28,8)) DESC) AS rn
+  FROM member_orders WHERE memberid IS NOT NULL AND regexp_full_match(orderamount, '-?[0-9]+([.][0-9]+)?')),
+t AS (SELECT memberid, floor(sum(amount)) AS total FROM v WHERE rn = 1 GROUP BY memberid)
+SELECT t.memberid AS userId, r.name AS ordervalue FROM t JOIN ({_CURRENT_LABELS_SQL}) r
+ON r.pid = 390 AND t.total BETWEEN CAST(split_part(r.rule, '-', 1) AS BIGINT) AND CAST(split_part(r.rule, '-', 2) AS BIGINT)
+"""
+
+FAVOURITE_PAGE_LABELS_SQL = f"""
+WITH p AS (
+  SELECT user_id, page_type, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, page_type NULLS LAST) AS rn
+  FROM browse_clean WHERE event = 'page_browse' AND user_id IS NOT NULL GROUP BY user_id, page_type)
+SELECT p.user_id AS userId, l.name AS favouritepage
+FROM p JOIN (SELECT rule, arg_max(name, id) AS name FROM ({_CURRENT_LABELS_SQL}) WHERE pid = 397 GROUP BY rule) l
+ON p.page_type = l.rule WHERE p.rn = 1
+"""
+
 # Label SQL of each profile column, in profile order.
 PROFILE_LABELS_SQL = {
     "gender": GENDER_LABELS_SQL,

@@ -12,11 +12,12 @@ from __future__ import annotations
 import os
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ..session import fresh_path
 
@@ -104,21 +105,27 @@ def document_column(columns: Sequence[str]):
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}).alias("value")
 
 
-def document_size_bound(df: DataFrame):
-    """An upper bound on the bytes of a row's JSON document, newline included.
+def cut_requests(documents: DataFrame, max_docs: int, max_bytes: int) -> DataFrame:
+    """Documents in column ``value``, with an empty line in front of each new request.
 
-    Each text field costs its name, quotes and separators plus at most six
-    bytes per byte of value (the longest JSON escape); other values at most
-    32 bytes.
+    Each task counts the documents and bytes that it writes and begins a new
+    request before either limit is passed.  A document beyond ``max_bytes``
+    is a request of its own.
     """
-    total = F.lit(3)
-    for f in df.schema.fields:
-        head = len(f.name.encode("utf-8")) + 4
-        if isinstance(f.dataType, StringType):
-            total = total + F.lit(head) + F.lit(6) * F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
-        else:
-            total = total + F.lit(head + 32)
-    return total
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs = size = 0
+        for batch in batches:
+            begins = []
+            for length in pc.binary_length(batch.column(0)).to_pylist():
+                begins.append(docs > 0 and (docs == max_docs or size + length + 1 > max_bytes))
+                if begins[-1]:
+                    docs = size = 0
+                docs, size = docs + 1, size + length + 1
+            spaced = pc.binary_join_element_wise("", batch.column(0), "\n")
+            yield pa.RecordBatch.from_arrays(
+                [pc.if_else(pa.array(begins, pa.bool_()), spaced, batch.column(0))], names=["value"])
+
+    return documents.select("value").mapInArrow(cut, "value string")
 
 
 def export_documents(df: DataFrame, index_path: str, *,
@@ -132,11 +139,10 @@ def export_documents(df: DataFrame, index_path: str, *,
 
     With ``connector_format`` (an installed index connector) the rows are
     handed to it with its batch options.  Otherwise the index is a folder of
-    newline-delimited JSON files, one file per bulk batch: no file holds more
-    than ``max_docs`` documents or ``max_bytes`` bytes.  The document count
-    per file is derived from an upper bound on the largest document, taken
-    in one aggregation pass over the columns' byte lengths (no JSON is built
-    for it).
+    newline-delimited JSON files, each with many requests that an empty line
+    parts.  No request holds more than ``max_docs`` documents or ``max_bytes``
+    bytes, unless a single document does.  Requests are cut while the files
+    are written, so the rows are read once.
 
     Without ``id_col`` documents are appended, so a rerun adds them again.
     With ``id_col`` every document is stored under its id: each run writes a
@@ -147,8 +153,8 @@ def export_documents(df: DataFrame, index_path: str, *,
 
     With ``bulk_index`` every document is preceded by its bulk action line
     (``{"index":{"_index":...}}``, with ``"_id"`` when ids are kept), so each
-    file is a complete bulk request body for that index; the limits then
-    apply to the action and document lines together.
+    request is a complete bulk body for that index; the byte limit then
+    applies to the action and document lines together.
     """
     if connector_format:
         opts = {"es.batch.size.entries": str(max_docs),
@@ -159,13 +165,6 @@ def export_documents(df: DataFrame, index_path: str, *,
         df.write.format(connector_format).options(**opts).mode("append").save(index_path)
         return
 
-    bound = document_size_bound(df)
-    if bulk_index:
-        bound = bound + F.lit(len(bulk_index.encode("utf-8")) + 40)
-        if id_col:
-            bound = bound + F.lit(6) * F.coalesce(F.octet_length(F.col(id_col)), F.lit(0))
-    largest = df.agg(F.max(bound).alias("n")).first()["n"] or 1
-    per_file = max(1, min(max_docs, max_bytes // largest))
     docs = to_documents(df)
     if bulk_index:
         target = {"_index": F.lit(bulk_index)}
@@ -176,19 +175,19 @@ def export_documents(df: DataFrame, index_path: str, *,
     target = index_path
     if id_col:
         target = f"{index_path.rstrip('/')}/generation={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    docs.write.option("maxRecordsPerFile", per_file).mode("append").text(target)
+    cut_requests(docs, max_docs, max_bytes).write.mode("append").text(target)
 
 
 def read_documents(spark: SparkSession, index_path: str, schema,
                    id_col: str | None = None) -> DataFrame:
     """Read an exported document folder back with the given schema.
 
-    Bulk action lines, if the export wrote them, are skipped.  With
+    Bulk action lines and the lines between requests are skipped.  With
     ``id_col`` the folder holds generations of an id-keyed export; each id's
     copy from the newest generation is returned.
     """
     fields = schema.fieldNames()
-    lines = spark.read.text(index_path).where(~F.col("value").startswith('{"index":{'))
+    lines = spark.read.text(index_path).where((F.col("value") != "") & ~F.col("value").startswith('{"index":{'))
     cols = [F.from_json("value", schema).alias("_doc")]
     if id_col:
         cols.append(F.col("generation"))

@@ -1,3 +1,4 @@
+import inspect
 import os
 import tempfile
 
@@ -11,6 +12,16 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+#: The day and policy that the reference SQL and the sample tables share.
+SAMPLE = {"as_of": "2024-07-01", "since": "20240615", "on_unmatched": "drop"}
+
+
+def on_sample(job, spark, base: str, **given):
+    """Run a job with those of the sample's parameters that it takes."""
+    taken = {k: v for k, v in SAMPLE.items() if k in inspect.signature(job).parameters}
+    return job(spark, base, **taken | given)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[*]")

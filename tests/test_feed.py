@@ -12,7 +12,7 @@ from tagweave.operators.activity import (activity_feed, activity_feed_with_ids,
 from tagweave.plans.feed_jobs import FEED_DOC_SCHEMA
 from tagweave.sources.stores import export_documents, read_documents
 
-from .conftest import assert_same_rows, data_root, rows_of
+from .conftest import assert_same_rows, data_root, on_sample, rows_of
 
 BROWSE = ("user_id string, user_name string, phone string, device_id string, platfrom string, "
           "exam_name string, province string, city string, act_time string, ip string, dt string, "
@@ -36,18 +36,23 @@ def test_feed_keeps_repeats_and_filters_events(spark):
     assert "ios  西岭" in feed[0].text_attribute  # the empty exam name is kept
 
 
+def requests(path, files):
+    """The lines of each request in a folder that has so many files."""
+    found = [f for f in glob.glob(os.path.join(path, "part-*")) if os.path.getsize(f)]
+    assert len(found) == files
+    texts = [open(f, encoding="utf-8").read() for f in found]
+    return [request.splitlines() for text in texts for request in text.split("\n\n")]
+
+
 def test_export_documents_batches_and_round_trip(spark, tmp_dir):
     df = spark.createDataFrame([(str(i), "页面浏览" if i % 2 else None) for i in range(10)],
                                "a string, b string")
     path = os.path.join(tmp_dir, "index")
     export_documents(df.coalesce(1), path, max_docs=3)
-    files = [f for f in glob.glob(os.path.join(path, "part-*")) if os.path.getsize(f)]
     docs = []
-    for f in files:
-        with open(f, encoding="utf-8") as fh:
-            lines = fh.read().splitlines()
-        assert 0 < len(lines) <= 3
-        docs += [json.loads(x) for x in lines]
+    for request in requests(path, files=1):
+        assert 0 < len(request) <= 3
+        docs += [json.loads(x) for x in request]
     assert len(docs) == 10
     assert {"a": "0"} in docs and {"a": "1", "b": "页面浏览"} in docs
 
@@ -56,8 +61,15 @@ def test_export_documents_byte_limit(spark, tmp_dir):
     df = spark.createDataFrame([("x" * 100,)] * 20, "a string")
     path = os.path.join(tmp_dir, "index")
     export_documents(df.coalesce(1), path, max_bytes=500)
-    for f in glob.glob(os.path.join(path, "part-*")):
-        assert os.path.getsize(f) <= 500
+    sizes = [sum(len(line.encode()) + 1 for line in request) for request in requests(path, files=1)]
+    assert sum(sizes) == 20 * 109 and max(sizes) <= 500
+
+
+def test_one_large_document_leaves_other_requests_alone(spark, tmp_dir):
+    df = spark.createDataFrame([("x" * 10,)] * 20 + [("y" * 2000,)] + [("x" * 10,)] * 20, "a string")
+    path = os.path.join(tmp_dir, "index")
+    export_documents(df.coalesce(1), path, max_docs=10, max_bytes=1000)
+    assert [len(request) for request in requests(path, files=1)] == [10, 10, 1, 10, 10]
 
 
 def test_doc_ids_unique_stable_and_restart_exactly_once(spark, tmp_dir):
@@ -100,36 +112,25 @@ def test_doc_ids_unique_across_partition_folders(spark, tmp_dir):
     tables = os.path.join(tmp_dir, "a")
     from tagweave.plans.feed_jobs import feed_export_restart
     index = os.path.join(tmp_dir, "index")
-    docs = feed_export_restart(spark, tables, index_path=index)
+    docs = on_sample(feed_export_restart, spark, tables, index_path=index)
     n = docs.count()
     assert n == docs.select("doc_id").distinct().count() > 0
     stored = read_documents(spark, index, FEED_DOC_SCHEMA, id_col="doc_id")
     assert_same_rows(stored.collect(), docs.collect())
     shutil.copytree(tables, os.path.join(tmp_dir, "moved"))
-    again = feed_export_restart(spark, os.path.join(tmp_dir, "moved"),
+    again = on_sample(feed_export_restart, spark, os.path.join(tmp_dir, "moved"),
                                 index_path=os.path.join(tmp_dir, "index2"))
     assert sorted(r.doc_id for r in docs.collect()) == sorted(r.doc_id for r in again.collect())
 
 
-def test_document_size_bound_covers_escapes(spark):
-    from tagweave.sources.stores import document_size_bound
-    rows = [("\u0001\n\"" * 5, 7, None), ("页面浏览", None, "x")]
-    df = spark.createDataFrame(rows, "a string, b int, c string")
-    got = df.select(document_size_bound(df).alias("bound"),
-                    F.octet_length(F.to_json(F.struct("a", "b", "c"))).alias("n")).collect()
-    assert all(r.bound >= r.n + 1 for r in got)
-
-
 def test_bulk_files_pair_actions_with_documents(spark, tmp_dir):
     df = spark.createDataFrame([(f"id{i}", "页面浏览" if i % 2 else None) for i in range(7)],
                                "doc_id string, b string")
     path = os.path.join(tmp_dir, "index")
     export_documents(df.coalesce(1), path, id_col="doc_id", bulk_index="user_active_list", max_docs=3)
-    files = [f for f in glob.glob(os.path.join(path, "generation=*", "part-*")) if os.path.getsize(f)]
     seen = []
-    for f in files:
-        with open(f, encoding="utf-8") as fh:
-            lines = [json.loads(x) for x in fh.read().splitlines()]
+    for request in requests(os.path.join(path, "generation=*"), files=1):
+        lines = [json.loads(x) for x in request]
         assert 0 < len(lines) <= 6 and len(lines) % 2 == 0
         for action, doc in zip(lines[::2], lines[1::2]):
             assert action == {"index": {"_index": "user_active_list", "_id": doc["doc_id"]}}

@@ -12,7 +12,7 @@ from tagweave.plans.store_jobs import USER_DETAIL_COLUMNS, rows_to_cells
 from tagweave.sources.cells import cells_to_rows
 from tagweave.sources.tables import TableDirectory
 
-from .conftest import assert_same_rows, data_root, duck_views, rows_of
+from .conftest import assert_same_rows, data_root, duck_views, on_sample, rows_of
 
 
 def sample(name="sf0.01"):
@@ -28,7 +28,7 @@ def copy_tables(dest, names, folder="sf0.01"):
 
 def test_strict_lookup_fails_on_unknown_codes(spark):
     with pytest.raises(Exception, match="no job label for code"):
-        tag_jobs.tag_job(spark, sample(), on_unmatched="error").collect()
+        on_sample(tag_jobs.tag_job, spark, sample(), on_unmatched="error").collect()
 
 
 def test_build_refuses_to_overwrite_its_input(spark, tmp_dir):
@@ -37,15 +37,15 @@ def test_build_refuses_to_overwrite_its_input(spark, tmp_dir):
     target = os.path.join(base, "user_profile.parquet")
     size = os.path.getsize(target)
     with pytest.raises(ValueError, match="refusing"):
-        profile_jobs.build_profile(spark, base, out_path=target)
+        on_sample(profile_jobs.build_profile, spark, base, out_path=target)
     assert os.path.getsize(target) == size
 
 
 def test_build_rerun_gives_the_same_profile(spark, tmp_dir):
     out = os.path.join(tmp_dir, "profile")
-    first = rows_of(profile_jobs.build_profile(spark, sample(), out_path=out).collect())
+    first = rows_of(on_sample(profile_jobs.build_profile, spark, sample(), out_path=out).collect())
     with pytest.raises(Exception, match="already exists"):
-        profile_jobs.build_profile(spark, sample(), out_path=out)
+        on_sample(profile_jobs.build_profile, spark, sample(), out_path=out)
     again = rows_of(profile_jobs.build_profile(
         spark, sample(), out_path=os.path.join(tmp_dir, "profile-rerun")).collect())
     assert first == again
@@ -71,7 +71,7 @@ def test_feed_reads_only_recent_partitions(spark, tmp_dir, capsys):
     feed.explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(dt" in plan and "(dt#" in plan and ">= 20240615)" in plan
-    expected = feed_jobs.activity_feed(spark, sample(), "20240615")
+    expected = on_sample(feed_jobs.activity_feed, spark, sample())
     assert_same_rows(feed.select(*expected.columns).collect(), expected.collect())
 
 
@@ -86,15 +86,15 @@ def test_feed_stream_restart_keeps_every_row_once(spark, tmp_dir):
         pq.write_table(table.slice(0, half), os.path.join(folder, "part-0.parquet"))
         parts[folder] = table.slice(half)
     sink, ckpt = os.path.join(tmp_dir, "sink"), os.path.join(tmp_dir, "ckpt")
-    stream_jobs.activity_feed_stream(spark, base, sink_path=sink, checkpoint_path=ckpt)
+    on_sample(stream_jobs.activity_feed_stream, spark, base, sink_path=sink, checkpoint_path=ckpt)
     for folder, rest in parts.items():
         pq.write_table(rest, os.path.join(folder, "part-1.parquet"))
-    got = stream_jobs.activity_feed_stream(spark, base, sink_path=sink, checkpoint_path=ckpt)
-    assert_same_rows(got.collect(), feed_jobs.activity_feed(spark, sample()).collect())
+    got = on_sample(stream_jobs.activity_feed_stream, spark, base, sink_path=sink, checkpoint_path=ckpt)
+    assert_same_rows(got.collect(), on_sample(feed_jobs.activity_feed, spark, sample()).collect())
 
 
 def test_cluster_value_tag_labels_every_member_by_rank(spark):
-    out = cluster_jobs.cluster_value_tag(spark, sample()).collect()
+    out = on_sample(cluster_jobs.cluster_value_tag, spark, sample()).collect()
     orders = TableDirectory(spark, sample()).table("member_orders")
     members = orders.where("memberid is not null").select("memberid").distinct().count()
     assert len(out) == members == len({r.userId for r in out})
@@ -105,8 +105,8 @@ def test_cluster_value_tag_labels_every_member_by_rank(spark):
 
 
 def test_second_search_query(spark):
-    got = feed_jobs.feed_text_search(spark, sample(), query="西岭 exam").collect()
-    feed = feed_jobs.activity_feed(spark, sample()).collect()
+    got = on_sample(feed_jobs.feed_text_search, spark, sample(), query="西岭 exam").collect()
+    feed = on_sample(feed_jobs.activity_feed, spark, sample()).collect()
     expected = [(r.user_id, r.act_time, r.event_ename, r.text_attribute) for r in feed
                 if "西岭" in r.text_attribute.lower() and "exam" in r.text_attribute.lower()]
     assert rows_of(got) == rows_of(expected) and expected
@@ -117,7 +117,7 @@ def test_command_line_runs_a_job(spark, tmp_dir):
     assert {"build_profile", "tag_job", "daily_active_users"} <= set(available_jobs())
     out = os.path.join(tmp_dir, "dau")
     main(["daily_active_users", sample(), out])
-    expected = feed_jobs.daily_active_users(spark, sample()).collect()
+    expected = on_sample(feed_jobs.daily_active_users, spark, sample()).collect()
     assert_same_rows(spark.read.parquet(out).collect(), expected)
 
 
@@ -126,8 +126,8 @@ def test_feed_stream_over_partitioned_folders(spark, tmp_dir):
     for name in ("browse_clean", "app_click_clean"):
         spark.read.parquet(os.path.join(sample(), f"{name}.parquet")).write.partitionBy("dt") \
             .parquet(os.path.join(base, f"{name}.parquet"))
-    got = stream_jobs.activity_feed_stream(spark, base)
-    expected = feed_jobs.activity_feed(spark, sample())
+    got = on_sample(stream_jobs.activity_feed_stream, spark, base)
+    expected = on_sample(feed_jobs.activity_feed, spark, sample())
     assert_same_rows(got.select(*expected.columns).collect(), expected.collect())
 
 
@@ -183,7 +183,7 @@ def test_custom_model_matches_brute_force(spark):
         labels[r.rule] = r.name
     expected = [(u.id, labels[u.job.strip()]) for u in detail
                 if u.job is not None and u.job.strip() in labels]
-    got = tag_jobs.run_custom_model(spark, sample()).collect()
+    got = on_sample(tag_jobs.run_custom_model, spark, sample()).collect()
     assert rows_of(got) == rows_of(expected)
 
 
@@ -205,9 +205,9 @@ def test_epoch_to_time_matches_python(spark):
 def test_chained_tag_saves_accumulate_columns(spark, tmp_dir):
     from tagweave.plans.profile_jobs import JOB_AND_PAYMENT_UPSERT_SQL
     first, second = os.path.join(tmp_dir, "p1"), os.path.join(tmp_dir, "p2")
-    tag_jobs.tag_job(spark, sample(), profile_out=first)
-    tag_jobs.tag_pay_type(spark, sample(), profile_in=first, profile_out=second)
+    on_sample(tag_jobs.tag_job, spark, sample(), profile_out=first)
+    on_sample(tag_jobs.tag_pay_type, spark, sample(), profile_in=first, profile_out=second)
     expected = duck_views(sample()).execute(JOB_AND_PAYMENT_UPSERT_SQL).fetchall()
     assert_same_rows(spark.read.parquet(second).collect(), expected)
     with pytest.raises(ValueError, match="refusing"):
-        tag_jobs.tag_job(spark, sample(), profile_in=second, profile_out=second)
+        on_sample(tag_jobs.tag_job, spark, sample(), profile_in=second, profile_out=second)

@@ -11,7 +11,7 @@ from tagweave.functions.text import contains_all_terms, integer_text, search_tex
 from tagweave.operators.aggregates import (approx_quantiles, count_per_user_value,
                                            latest_per_user, most_frequent_value)
 from tagweave.operators.filters import filter_conditions, filter_lookback
-from tagweave.operators.joins import match_tag, range_tag
+from tagweave.operators.joins import SizeBound, label_by_range, match_tag, range_tag
 
 CAT = "id bigint, name string, rule string, level int, pid bigint"
 
@@ -81,6 +81,22 @@ def test_range_tag_bounds_and_overlaps(spark):
     assert range_tag(seven, "v", overlap, "label", key="id").count() == 2
 
 
+def test_many_ranges_are_looked_up_by_equality(spark, capsys):
+    rules = [(f"r{i}", start, start + width) for i, (start, width) in enumerate(
+        [(-9, 4), (0, 0), (0, 7), (5, 900), (1 << 40, 3), (7, -2), (-(1 << 62), (1 << 63) - 1)])]
+    ranges = spark.createDataFrame(rules, "name string, start bigint, end bigint")
+    values = [-9, -5, -4, 0, 7, 8, 905, 906, (1 << 40) + 3, None]
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    for how in ("inner", "left"):
+        many = label_by_range(df, F.col("v"), ranges, "label", how, SizeBound(10**9, 10**12))
+        expected = [(v, name) for v in values for name, lo, hi in rules if v is not None and lo <= v <= hi]
+        expected += [(v, None) for v in values if how == "left" and v not in {e[0] for e in expected}]
+        assert sorted(map(tuple, many.collect()), key=repr) == sorted(expected, key=repr)
+        many.explain()
+        plan = capsys.readouterr().out
+        assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
 def test_latest_per_user_numeric(spark):
     df = spark.createDataFrame([("m", "999999999"), ("m", "1000000000"), ("m", ""), ("m", "1.5"),
                                 ("n", None), (None, "5")], "memberid string, t string")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagweave.functions.dates import days_since, epoch_to_time
 from tagweave.plans import profile_jobs, tag_jobs
 
-from .conftest import data_root, rows_of
+from .conftest import data_root, on_sample, rows_of
 
 
 @pytest.fixture
@@ -25,7 +25,7 @@ def tables(spark, tmp_dir):
 def test_saved_profile_keeps_unknown_columns(spark, tables):
     base = tables(user_profile=lambda df: df.withColumn("membervalue", F.lit(7)))
     out = os.path.join(base, "saved")
-    tag_jobs.tag_job(spark, base, profile_out=out)
+    on_sample(tag_jobs.tag_job, spark, base, profile_out=out)
     saved = spark.read.parquet(out)
     assert dict(saved.dtypes)["membervalue"] == "int"
     assert saved.where("membervalue = 7").count() == spark.read.parquet(f"{base}/user_profile.parquet").count()
@@ -34,7 +34,7 @@ def test_saved_profile_keeps_unknown_columns(spark, tables):
 def test_saved_profile_gains_a_new_label(spark, tables):
     base = tables()
     out = os.path.join(base, "saved")
-    tag_jobs.run_custom_model(spark, base, profile_out=out, tag_fn=lambda business, children: business.select(
+    on_sample(tag_jobs.run_custom_model, spark, base, profile_out=out, tag_fn=lambda business, children: business.select(
         F.col("id").alias("userId"), F.lit("x").alias("newtag")))
     assert spark.read.parquet(out).where("newtag = 'x'").count() > 0
 
@@ -44,8 +44,8 @@ def test_huge_finish_time_only_unlabels_its_member(spark, tables, stamp):
     def spoil(df):
         return df.unionByName(df.limit(1).withColumns({"memberid": F.lit("odd"), "finishtime": F.lit(stamp)}))
 
-    before = rows_of(tag_jobs.tag_consume_cycle(spark, os.path.join(data_root(), "sf0.001")).collect())
-    assert rows_of(tag_jobs.tag_consume_cycle(spark, tables(member_orders=spoil)).collect()) == before
+    before = rows_of(on_sample(tag_jobs.tag_consume_cycle, spark, os.path.join(data_root(), "sf0.001")).collect())
+    assert rows_of(on_sample(tag_jobs.tag_consume_cycle, spark, tables(member_orders=spoil)).collect()) == before
 
 
 def test_time_functions_take_any_whole_number(spark):
@@ -57,5 +57,5 @@ def test_time_functions_take_any_whole_number(spark):
 
 def test_coverage_has_every_model_without_recent_users(spark, tables):
     base = tables(user_detail=lambda df: df.withColumn("modified", F.lit("2001-01-01 00:00:00")))
-    got = {row["tag_id"]: tuple(row)[1:] for row in profile_jobs.tag_coverage(spark, base).collect()}
+    got = {row["tag_id"]: tuple(row)[1:] for row in on_sample(profile_jobs.tag_coverage, spark, base).collect()}
     assert len(got) == 7 and got[315] == (0, 0, 0)
