@@ -28,7 +28,7 @@ def copy_tables(dest, names, folder="sf0.01"):
 
 def test_strict_lookup_fails_on_unknown_codes(spark):
     with pytest.raises(Exception, match="no job label for code"):
-        on_sample(tag_jobs.tag_job, spark, sample(), on_unmatched="error").collect()
+        tag_jobs.tag_job(spark, sample()).collect()
 
 
 def test_build_refuses_to_overwrite_its_input(spark, tmp_dir):
@@ -46,8 +46,8 @@ def test_build_rerun_gives_the_same_profile(spark, tmp_dir):
     first = rows_of(on_sample(profile_jobs.build_profile, spark, sample(), out_path=out).collect())
     with pytest.raises(Exception, match="already exists"):
         on_sample(profile_jobs.build_profile, spark, sample(), out_path=out)
-    again = rows_of(profile_jobs.build_profile(
-        spark, sample(), out_path=os.path.join(tmp_dir, "profile-rerun")).collect())
+    again = rows_of(on_sample(
+        profile_jobs.build_profile, spark, sample(), out_path=os.path.join(tmp_dir, "profile-rerun")).collect())
     assert first == again
 
 
@@ -153,7 +153,7 @@ def test_levels_do_not_matter(spark, tmp_dir):
     catalog = spark.read.parquet(os.path.join(sample(), "tag_catalog.parquet"))
     catalog.withColumn("level", F.col("level") - 1).write.parquet(os.path.join(base, "tag_catalog.parquet"))
     for job in (tag_jobs.tag_job, tag_jobs.tag_age_range, tag_jobs.tag_pay_type):
-        assert_same_rows(job(spark, base).collect(), job(spark, sample()).collect())
+        assert_same_rows(on_sample(job, spark, base).collect(), on_sample(job, spark, sample()).collect())
 
 
 def test_command_line_keeps_text_parameters_as_text():
