@@ -12,39 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.groups import connected_groups
 from .common import broadcast_if_small, staged
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """``node, group`` for every node of ``links``: the smallest node that it is connected to.
-
-    ``links`` has two columns of comparable ids.  Each round hangs every
-    node's larger neighbours, then its smaller ones, on the smallest of them,
-    until all groups are stars; the number of rounds grows with the logarithm
-    of the longest path.  Each round is written to the work folder.
-    """
-    a, b = links.columns
-    pairs = staged(links.where(F.col(a) != F.col(b))
-                   .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links")
-    seen = None
-    while True:
-        state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == seen or not state[0]:
-            break
-        seen = state
-        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least"))
-        larger = (both.join(least, "a").where(F.col("b") > F.col("a"))
-                  .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
-        larger = staged(larger, "links")
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = (larger.join(least, "a").where(F.col("b") != F.col("least"))
-                   .select(F.col("b").alias("a"), F.col("least").alias("b")))
-        pairs = staged(smaller.unionByName(least.withColumnRenamed("least", "b")).distinct(), "links")
-    return (pairs.select(F.col("a").alias("node"), F.col("b").alias("group"))
-            .unionByName(pairs.select(F.col("b").alias("node"), F.col("b").alias("group")).distinct()))
-
-
 def in_blocks(members: DataFrame, group: str, limit: int, payload: list[str]) -> DataFrame:
     """Rows ``within, left, right`` that together hold each pair of a group's members once.
 
