@@ -34,9 +34,10 @@ MEASURES = pa.struct([("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_s
                       ("token_entropy", pa.float64()), ("script", pa.string())])
 MEASURES_TYPE = from_arrow_schema(pa.schema(list(MEASURES)))
 
-#: The least spread of each measure within a group, so that a few documents
-#: that happen to be alike don't make a narrow band.
-LEAST_SPREAD = {"chars_per_token": 0.02, "byte_share": 0.02, "token_entropy": 0.05}
+#: The usual spread of each measure among clean texts of one language, so that
+#: texts that happen to be alike don't make a narrow band: for very long texts,
+#: and what the square root of a text's tokens divides for shorter ones.
+LEAST_SPREAD = {"chars_per_token": (0.02, 0.95), "byte_share": (0.02, 0.0), "token_entropy": (0.05, 2.5)}
 
 
 class WordTokens:
@@ -93,7 +94,7 @@ def _measures(text: str, numbers: np.ndarray, rows: np.ndarray, tokens: WordToke
 
 
 def measure_texts(docs: DataFrame, keep: Sequence[str], vocabulary: str | None = None) -> DataFrame:
-    """The columns ``keep`` of every row and a struct ``_measures`` of its whole ``text``.
+    """The columns ``keep`` of every row, a hash ``_text_key`` and a struct ``_measures`` of its whole ``text``.
 
     ``vocabulary`` is a SentencePiece model that every executor can open; by
     default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
@@ -112,10 +113,11 @@ def measure_texts(docs: DataFrame, keep: Sequence[str], vocabulary: str | None =
             columns = [pa.array(values, type=field.type) for values, field in
                        zip(zip(*found) if found else [[]] * len(MEASURES), MEASURES, strict=True)]
             measures = pa.StructArray.from_arrays(columns, fields=list(MEASURES))
-            yield with_columns(batch.select(kept), [("_measures", measures)])
+            yield with_columns(batch.select([*kept, "_text_key"]), [("_measures", measures)])
 
-    schema = docs.select(*kept).schema.add("_measures", MEASURES_TYPE)
-    return docs.select(*kept, *[c for c in ("text",) if c not in kept]).mapInArrow(measure, schema)
+    schema = docs.select(*kept).schema.add("_text_key", "long").add("_measures", MEASURES_TYPE)
+    return docs.select(*kept, *[c for c in ("text",) if c not in kept], F.xxhash64("text").alias("_text_key")
+                       ).mapInArrow(measure, schema)
 
 
 def judge_quality(measured: DataFrame, *, width: float = 4.0, shortest: int = 10,
@@ -127,8 +129,9 @@ def judge_quality(measured: DataFrame, *, width: float = 4.0, shortest: int = 10
     Others are kept if their characters per token, share of byte tokens and
     token entropy lie within ``width`` spreads of the median of their language
     (the main script, where ``lang`` is null or missing) and length class.
-    Only a low entropy and a high byte share count against a text.  A small
-    group's spread leans on that of all texts of its length.
+    Only a low entropy and a high byte share count against a text.  Copies of
+    a text count once in medians and spreads.  A small group's spread leans on
+    that of all texts of its length.
     """
     language = F.col("_measures.script")
     if "lang" in measured.columns:
@@ -137,19 +140,25 @@ def judge_quality(measured: DataFrame, *, width: float = 4.0, shortest: int = 10
     rows = measured.withColumns({"_language": language, "_length": length})
 
     def quartiles(name: str) -> Column:
-        return F.percentile_approx(f"_measures.{name}", [0.25, 0.5, 0.75], 1000).alias(name)
+        return F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name)
 
     def spread(of: Column) -> Column:
         return (F.get(of, F.lit(2)) - F.get(of, F.lit(0))) / 1.349
 
+    def least(name: str) -> Column:
+        longest, one_token = LEAST_SPREAD[name]
+        return F.greatest(F.lit(longest), one_token / F.sqrt(1.5 * F.pow(F.lit(2.0), F.col("_length"))))
+
     names = list(LEAST_SPREAD)
-    groups = rows.groupBy("_language", "_length").agg(F.count("*").alias("_n"), *map(quartiles, names))
-    overall = rows.groupBy("_length").agg(*map(quartiles, names)).select(
+    texts = staged(rows.groupBy("_language", "_length", "_text_key").agg(
+        *[F.min(f"_measures.{n}").alias(n) for n in names]), "distinct-measures")
+    groups = texts.groupBy("_language", "_length").agg(F.count("*").alias("_n"), *map(quartiles, names))
+    overall = texts.groupBy("_length").agg(*map(quartiles, names)).select(
         "_length", *[spread(F.col(n)).alias(f"all_{n}") for n in names])
     leaning = 20.0
     bands = staged(groups.join(overall, "_length").select("_language", "_length", *chain.from_iterable(
         (F.get(F.col(n), F.lit(1)).alias(f"_middle_{n}"),
-         F.greatest(F.lit(LEAST_SPREAD[n]), (F.col("_n") * spread(F.col(n)) + leaning * F.col(f"all_{n}"))
+         F.greatest(least(n), (F.col("_n") * spread(F.col(n)) + leaning * F.col(f"all_{n}"))
                     / (F.col("_n") + leaning)).alias(f"_spread_{n}")) for n in names)), "quality-bands")
 
     def off(name: str) -> Column:
