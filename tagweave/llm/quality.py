@@ -13,7 +13,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -39,6 +39,11 @@ MEASURES_TYPE = from_arrow_schema(pa.schema(list(MEASURES)))
 #: and what the square root of a text's tokens divides for shorter ones.
 LEAST_SPREAD = {"chars_per_token": (0.02, 0.95), "byte_share": (0.02, 0.0), "token_entropy": (0.05, 2.5)}
 
+#: How far the medians of two languages of one script usually lie apart.
+LANGUAGE_SPREAD = {"chars_per_token": 0.15, "byte_share": 0.02, "token_entropy": 0.15}
+#: Texts that a group needs to count as much as what is expected of it.
+LEANING = 20.0
+
 
 class WordTokens:
     """Tokens of words: ``start, count, byte tokens, script`` for each; their ids lie in ``ids``."""
@@ -120,6 +125,42 @@ def measure_texts(docs: DataFrame, keep: Sequence[str], vocabulary: str | None =
                        ).mapInArrow(measure, schema)
 
 
+def _lean_on_neighbours(groups: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``groups`` with ``_middle_`` and ``_apart_`` of each measure.
+
+    ``groups`` has ``_language, _length, _script, _n`` and each measure's
+    median.  The middle of a small group leans on neighbouring lengths of its
+    language, these on the whole language, and this on other languages of the
+    script; a group's own texts don't count in what is expected of it.
+    ``_apart_`` is how far the middle may be off because the language has few
+    other texts.
+    """
+    near = (-2, 2)
+    script = Window.partitionBy("_script")
+    of_language = Window.partitionBy("_language")
+    wider = [script, script.orderBy("_length").rangeBetween(*near), of_language,
+             of_language.orderBy("_length").rangeBetween(*near)]
+    others = F.sum("_n").over(of_language) - F.col("_n")
+    found = {}
+    for name in names:
+        own, expected = F.col(name), F.lit(None).cast("double")
+        for window in wider:
+            n = F.sum("_n").over(window) - F.col("_n")
+            total = F.sum(F.col("_n") * own).over(window) - F.col("_n") * own
+            expected = F.when(n > 0, (total + LEANING * F.coalesce(expected, total / n)) / (n + LEANING)).otherwise(expected)
+        expected = F.coalesce(expected, own)
+        if name == "token_entropy":
+            # No text has more bits a token than the logarithm of its length.
+            expected = F.least(expected, F.col("_length") + 0.5)
+        found[f"_middle_{name}"] = (F.col("_n") * own + LEANING * expected) / (F.col("_n") + LEANING)
+        n = F.count("*").over(wider[1]) - 1
+        mean = (F.sum(own).over(wider[1]) - own) / n
+        variance = (F.sum(own * own).over(wider[1]) - own * own) / n - mean * mean
+        between = F.greatest(F.lit(LANGUAGE_SPREAD[name]), F.when(n > 0, F.sqrt(F.greatest(variance, F.lit(0.0)))))
+        found[f"_apart_{name}"] = between * LEANING / (F.col("_n") + others + LEANING)
+    return groups.withColumns(found)
+
+
 def judge_quality(measured: DataFrame, *, width: float = 4.0, shortest: int = 10,
                   most_repeated: int = 20) -> DataFrame:
     """The staged output of ``measure_texts`` with ``_base_failed`` and ``_kept``.
@@ -130,8 +171,9 @@ def judge_quality(measured: DataFrame, *, width: float = 4.0, shortest: int = 10
     token entropy lie within ``width`` spreads of the median of their language
     (the main script, where ``lang`` is null or missing) and length class.
     Only a low entropy and a high byte share count against a text.  Copies of
-    a text count once in medians and spreads.  A small group's spread leans on
-    that of all texts of its length.
+    a text count once in medians and spreads.  A small group's median leans on
+    neighbouring lengths of its language or script, its spread on that of all
+    texts of its length.
     """
     language = F.col("_measures.script")
     if "lang" in measured.columns:
@@ -150,16 +192,18 @@ def judge_quality(measured: DataFrame, *, width: float = 4.0, shortest: int = 10
         return F.greatest(F.lit(longest), one_token / F.sqrt(1.5 * F.pow(F.lit(2.0), F.col("_length"))))
 
     names = list(LEAST_SPREAD)
-    texts = staged(rows.groupBy("_language", "_length", "_text_key").agg(
+    texts = staged(rows.groupBy("_language", "_length", "_text_key", F.col("_measures.script").alias("_script")).agg(
         *[F.min(f"_measures.{n}").alias(n) for n in names]), "distinct-measures")
-    groups = texts.groupBy("_language", "_length").agg(F.count("*").alias("_n"), *map(quartiles, names))
+    groups = texts.groupBy("_language", "_length").agg(
+        F.mode("_script", True).alias("_script"), F.count("*").alias("_n"), *map(quartiles, names))
     overall = texts.groupBy("_length").agg(*map(quartiles, names)).select(
         "_length", *[spread(F.col(n)).alias(f"all_{n}") for n in names])
-    leaning = 20.0
-    bands = staged(groups.join(overall, "_length").select("_language", "_length", *chain.from_iterable(
-        (F.get(F.col(n), F.lit(1)).alias(f"_middle_{n}"),
-         F.greatest(least(n), (F.col("_n") * spread(F.col(n)) + leaning * F.col(f"all_{n}"))
-                    / (F.col("_n") + leaning)).alias(f"_spread_{n}")) for n in names)), "quality-bands")
+    spreads = staged(groups.join(overall, "_length").select(
+        "_language", "_length", "_script", "_n", *[F.get(F.col(n), F.lit(1)).alias(n) for n in names],
+        *[F.greatest(least(n), (F.col("_n") * spread(F.col(n)) + LEANING * F.col(f"all_{n}")) / (F.col("_n") + LEANING))
+          .alias(f"_usual_{n}") for n in names]), "quality-spreads")
+    bands = staged(_lean_on_neighbours(spreads, names).select("_language", "_length", *chain.from_iterable(
+        (f"_middle_{n}", (F.col(f"_usual_{n}") + F.col(f"_apart_{n}")).alias(f"_spread_{n}")) for n in names)), "quality-bands")
 
     def off(name: str) -> Column:
         return (F.col(f"_measures.{name}") - F.col(f"_middle_{name}")) / F.col(f"_spread_{name}")
