@@ -95,7 +95,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     ``rank`` is the kind's place in ``KINDS``; offsets are code points, the
     end exclusive.  ``_base`` holds what the patterns find, ``_spans`` also
-    the random strings that overlap none of these.  Both are sorted by start,
+    the random strings that these don't cover whole.  Both are sorted by start,
     then kind.  A null or empty text has no spans; rows and other columns stay
     as they are.
     """
@@ -110,9 +110,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     found = docs.select("*", F.array_sort(F.concat(
         ranked(assigned, 0), ranked(_matches(text, ACCESS_KEY), 1), ranked(_matches(text, HEX_STRING), 2)))
         .cast(SPAN).alias("_base"), F.filter(_matches(text, CANDIDATE), lambda m: _random(m["found"])).alias("_random"))
-    apart = F.filter("_random", lambda m: ~F.exists(
-        "_base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return found.withColumn("_spans", F.array_sort(F.concat("_base", ranked(apart, 3))).cast(SPAN)).drop("_random")
+
+    def covered_to(m: Column) -> Column:
+        """How far the patterns' finds cover a string without a gap from its start."""
+        return F.aggregate("_base", m["start"], lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at))
+
+    more = F.filter("_random", lambda m: covered_to(m) < m["end"])
+    return found.withColumn("_spans", F.array_sort(F.concat("_base", ranked(more, 3))).cast(SPAN)).drop("_random")
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[secret]") -> DataFrame:
