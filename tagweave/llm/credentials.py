@@ -8,6 +8,9 @@ date from the counts of the one character that enters and the one that leaves.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +25,14 @@ SHORTEST_VALUE = 6
 #: Strings whose entropy is measured.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-#: Character classes, narrowest first, with the entropy in bits per character
-#: from which a window of the class counts as random. 20 characters have 4.32 at most.
-CLASSES = (("^[0-9a-fA-F]+$", 3.0), ("^[A-Za-z0-9]+$", 3.7), ("^.+$", 3.9))
+#: Parts of a candidate, by character class, with the entropy in bits per character
+#: from which a window in one counts as random: of 100 random windows of a class
+#: at most one has less. 20 characters have 4.32 at most.
+CLASSES = (("[0-9a-fA-F]{20,}", 2.9), ("[a-z0-9]{20,}", 3.4), ("[A-Z0-9]{20,}", 3.4), ("[A-Za-z0-9]{20,}", 3.64))
+#: The same for a whole candidate with separators. Names and paths, which seldom
+#: have capitals, small letters and digits at once, need more.
+MIXED, NAMES = 3.64, 3.9
+ALL_KINDS = r"^(?=.*[A-Z])(?=.*[a-z])(?=.*[0-9])"
 #: Candidates that are never secrets: words without a digit, ids of the common
 #: 8-4-4-4-12 form, and numbers, dates or versions.
 ALLOWED = (r"^[^0-9]*$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[0-9_=/+-]*$")
@@ -82,12 +90,16 @@ def _highest_entropy(string: Column) -> Column:
 
 
 def _random(string: Column) -> Column:
-    """Whether a candidate is random enough for its character class and not allowed."""
-    threshold = F.coalesce(*[F.when(string.rlike(pattern), F.lit(bits)) for pattern, bits in CLASSES])
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | string.rlike(pattern)
-    return F.when(allowed, False).otherwise(_highest_entropy(string) >= threshold)
+    """Whether a candidate, or a part of one character class, is random enough for its class and not allowed."""
+    def allowed(found: Column) -> Column:
+        return reduce(or_, [found.rlike(pattern) for pattern in ALLOWED])
+
+    def holds(pattern: str, bits: float) -> Column:
+        parts = F.regexp_extract_all(string, F.lit(pattern), F.lit(0))
+        return F.exists(parts, lambda part: F.when(allowed(part), False).otherwise(_highest_entropy(part) >= bits))
+
+    whole = _highest_entropy(string) >= F.when(string.rlike(ALL_KINDS), MIXED).otherwise(NAMES)
+    return F.when(allowed(string), False).otherwise(reduce(or_, [holds(*of_class) for of_class in CLASSES]) | whole)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
