@@ -231,12 +231,15 @@ def join_near_copies(docs: DataFrame, *, similarity: float = 0.8, n: int = 5, re
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One row of each group of near copies, that with the smallest ``doc_id``; all columns stay.
 
-    Of rows that repeat a ``doc_id`` one stays; rows without one all stay.
+    Different texts that share a ``doc_id`` are documents of their own.  Of
+    rows that repeat both one stays; rows without ``doc_id`` all stay.
     """
-    kept = join_near_copies(docs).where(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("_kept")).distinct()
-    one = Window.partitionBy("doc_id").orderBy("text")
-    found = (docs.where(F.col("doc_id").isNotNull()).join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
-             .withColumn("_row", F.row_number().over(one)).where("_row = 1").drop("_row"))
+    known = docs.where(F.col("doc_id").isNotNull()).withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    kept = (join_near_copies(known.select(F.col("_document").alias("doc_id"), "text"))
+            .where(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("_document")).distinct())
+    one = Window.partitionBy("_document").orderBy("text")
+    found = (known.join(kept, "_document", "left_semi").withColumn("_row", F.row_number().over(one)).where("_row = 1")
+             .select(*docs.columns))
     return found.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
