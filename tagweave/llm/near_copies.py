@@ -63,8 +63,7 @@ def sketch_texts(docs: DataFrame, n: int) -> DataFrame:
                                              names=["doc_id", "set_key", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-            .mapInArrow(sketch, f"doc_id {kind}, set_key binary, sketch array<int>"))
+    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, set_key binary, sketch array<int>")
 
 
 def chance_to_meet(similarity: float, depth: int) -> float:
