@@ -1,6 +1,6 @@
 """Finding near copies among embeddings: all pairs with a high cosine.
 
-Vectors are sorted along many random directions.  In the middle of a
+Vectors are projected on many random directions.  In the middle of a
 projection every vector has a crowd around it, so each vector is only looked
 up on the projections where it lies farthest out.  Two vectors collide where
 one lies in a window around the other; pairs that collide often enough are
