@@ -59,3 +59,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     A larger one is returned as it is, and Spark joins it by shuffling.
     """
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def added_rows(parts: DataFrame, width: int) -> list[tuple]:
+    """For each ``row`` of ``parts``, the sums of its ``width`` places of ``values``, by ascending row.
+
+    Tasks that each count or learn something of fixed size hand it over in
+    such rows; Spark adds them up, so the driver receives it once.
+    """
+    sums = [F.sum(F.get("values", F.lit(i))) for i in range(width)]
+    return [tuple(r) for r in parts.groupBy("row").agg(*sums).orderBy("row").collect()]
