@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date
 from ..operators.profile import PROFILE_COLUMNS, label_transitions, upsert_by_key
 from ..session import fresh_path
-from ..sources.profiles import latest_build, save_build, saved_builds
+from ..sources.profiles import latest_build, profile_home, save_build, saved_builds
 from ..sources.tables import TableDirectory
 from .cluster_jobs import member_values
 from .profile_jobs import PROFILE_BUILD_SQL, build_profile, fused_model_updates
@@ -20,14 +20,15 @@ from .tag_jobs import favourite_page_labels, order_value_labels
 NIGHTLY_COLUMNS = (*PROFILE_COLUMNS, "ordervalue", "favouritepage", "membervalue")
 
 
-def save_all_tags(spark: SparkSession, base_dir: str, home: str, as_of: str | dt.date | None = None,
-                  on_unmatched: str = "error") -> DataFrame:
-    """Compute all ten tags for one day and save them into the profile kept in ``home``.
+def save_all_tags(spark: SparkSession, base_dir: str, as_of: str | dt.date | None = None,
+                  on_unmatched: str = "error", home: str | None = None) -> DataFrame:
+    """Compute all ten tags for one day and save them into the profile that all tag jobs share.
 
-    The run goes on from the last build there, or from ``user_profile`` where
-    there is none; columns and users that it doesn't label stay.
+    The run goes on from the last build up to that day, or from
+    ``user_profile`` where there is none; columns and users that it doesn't
+    label stay.  ``home`` names the folder of another profile.
     """
-    tables, day = TableDirectory(spark, base_dir), as_date(as_of)
+    tables, day, home = TableDirectory(spark, base_dir), as_date(as_of), home or profile_home(spark, base_dir)
     old = latest_build(spark, home, day)
     updates = [*fused_model_updates(spark, tables, as_of=day, on_unmatched=on_unmatched),
                order_value_labels(tables), favourite_page_labels(tables, on_unmatched),
@@ -38,10 +39,14 @@ def save_all_tags(spark: SparkSession, base_dir: str, home: str, as_of: str | dt
 
 def nightly_profile(spark: SparkSession, base_dir: str, nights: Sequence[str], on_unmatched: str = "error",
                     home: str | None = None) -> DataFrame:
-    """Run ``save_all_tags`` for several nights, one after the other, and return the last profile."""
+    """Run ``save_all_tags`` for several nights, one after the other, and return the last profile.
+
+    Replaying nights starts from ``user_profile`` in a home of its own, unless
+    ``home`` names one to go on with.
+    """
     home = home or fresh_path(spark, "profiles")
     for night in nights:
-        saved = save_all_tags(spark, base_dir, home, night, on_unmatched)
+        saved = save_all_tags(spark, base_dir, night, on_unmatched, home)
     return saved.select("userId", *NIGHTLY_COLUMNS)
 
 
@@ -50,9 +55,11 @@ def profile_history(spark: SparkSession, base_dir: str, as_of: str | dt.date | N
     """Save the day's profile build beside the earlier ones and list every label transition.
 
     Earlier builds are those of ``profile_snapshots`` and of ``home``, which
-    replaces a day that both have.
+    replaces a day that both have.  Runs over the same tables share a home
+    for their builds unless they are given one.
     """
-    tables, day, home = TableDirectory(spark, base_dir), as_date(as_of), home or fresh_path(spark, "profiles")
+    tables, day = TableDirectory(spark, base_dir), as_date(as_of)
+    home = home or profile_home(spark, base_dir, "profile-history")
     save_build(build_profile(spark, base_dir, as_of=day, on_unmatched=on_unmatched), home, day)
     saved = saved_builds(spark, home).select("dt", "userId", *PROFILE_COLUMNS)
     days = [row[0] for row in saved.select("dt").distinct().collect()]   # one for each build

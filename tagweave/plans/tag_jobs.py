@@ -2,8 +2,7 @@
 
 Each job reads the tag and its children from ``tag_catalog``, follows the
 tag's spec to the business table, labels the users, saves the labels into the
-profile read from ``user_profile`` (written to a new location) and returns
-the labels.  ``as_of`` defaults to today.
+profile that all tag jobs share and returns the labels.  ``as_of`` defaults to today.
 
 The ``*_SQL`` constants state each job's result in DuckDB SQL over the same
 tables (registered under their names); the tests compare the jobs with them.
@@ -16,13 +15,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import days_since
+from ..functions.dates import as_date, days_since
 from ..operators.activity import BROWSE_EVENT
 from ..operators.aggregates import approx_quantiles, count_per_user_value, latest_per_user, most_frequent_value
 from ..operators.catalog import range_rules
 from ..operators.joins import match_tag, range_tag
 from ..operators.profile import upsert_by_key
 from ..session import fresh_path
+from ..sources.profiles import latest_build, profile_home, save_build
 from ..sources.specs import SpecReader
 from ..sources.stores import save_table, stage_table
 from ..sources.tables import TableDirectory
@@ -35,26 +35,31 @@ SNAPSHOT_AS_OF = "2024-07-01"
 ORDER_VALUE_TAG, FAVOURITE_PAGE_TAG = 390, 397
 
 
-def _saved_profile(spark: SparkSession, tables: TableDirectory,
-                   profile_in: str | None) -> tuple[DataFrame, str]:
-    if profile_in:
-        return spark.read.parquet(profile_in), profile_in
-    return tables.table("user_profile"), tables.path("user_profile")
-
-
 def save_labels(tables: TableDirectory, labels: DataFrame, profile_in: str | None,
                 profile_out: str | None, column: str | None = None) -> DataFrame:
     """Upsert ``labels`` into the profile and return them.
 
-    They are staged once; the upsert and the returned table both read the
-    staged copy.  ``column`` names the label among more columns and in the
-    profile.
+    Without paths, the labels go into the profile that all jobs over these
+    tables share: its last build, or the table ``user_profile`` before the
+    first, is taken up and saved with them as today's build.  ``profile_in``
+    or ``profile_out`` name a profile of its own instead; it starts from
+    ``user_profile`` if ``profile_in`` is missing.
+
+    The labels are staged once; the upsert and the returned table both read
+    the staged copy.  ``column`` names the label among more columns and in
+    the profile.
     """
-    staged = stage_table(tables.spark, labels, "labels")
-    old, old_path = _saved_profile(tables.spark, tables, profile_in)
+    spark = tables.spark
+    staged = stage_table(spark, labels, "labels")
     update = staged.select("userId", F.col("label").alias(column)) if column else staged
-    save_table(upsert_by_key(old, [update], key="userId"), profile_out or fresh_path(tables.spark, "profile"),
-               inputs=[old_path, tables.path("tag_catalog")])
+    if profile_in or profile_out:
+        old = spark.read.parquet(profile_in) if profile_in else tables.table("user_profile")
+        save_table(upsert_by_key(old, [update]), profile_out or fresh_path(spark, "profile"),
+                   inputs=[profile_in or tables.path("user_profile"), tables.path("tag_catalog")])
+    else:
+        home = profile_home(spark, tables.base_dir)
+        old = latest_build(spark, home)
+        save_build(upsert_by_key(tables.table("user_profile") if old is None else old, [update]), home, as_date(None))
     return staged
 
 
@@ -63,11 +68,8 @@ def label_and_save(spark: SparkSession, base_dir: str, model: TagModel, *,
                    profile_in: str | None = None, profile_out: str | None = None) -> DataFrame:
     """Run one model, upsert its labels into the profile, return the labels.
 
-    The profile is read from ``profile_in`` (a profile saved by an earlier
-    run, so runs accumulate columns) or else from the ``user_profile`` table,
-    and the upserted profile is written to ``profile_out`` (a new location).
-    The labels are staged once in the work folder; the upsert and the
-    returned DataFrame both read the staged copy instead of recomputing.
+    Runs accumulate columns in the profile that the jobs share, or in the one
+    that ``profile_in`` and ``profile_out`` name; see ``save_labels``.
     """
     tables = TableDirectory(spark, base_dir)
     labels = model_labels(tables.table("tag_catalog"), model, SpecReader.for_directory(tables),
@@ -176,17 +178,26 @@ def current_catalog(tables: TableDirectory) -> DataFrame:
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
-    """``memberid, total``: the sum of each member's orders, rounded down.
+    """``memberid, total``: the exact sum of each member's orders, rounded down.
 
     Rows with the same ``memberid`` and ``id`` are versions of one order; the
     one with the latest ``modified`` counts, of equal ones the greatest.  Rows
     without a member or with an amount that isn't a plain number are left
-    out.  Amounts may have eight decimals.
+    out.  Digits before and after the point are summed apart, so that both
+    stay exact; an amount with more than 28 of either fails the job.
     """
-    valid = F.col("memberid").isNotNull() & F.col("orderamount").rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
-    amount = F.when(valid, F.col("orderamount")).try_cast("decimal(28,8)")
-    return (orders.where(valid).groupBy("memberid", "id").agg(F.max(F.struct("modified", amount.alias("amount"))).alias("last"))
-            .groupBy("memberid").agg(F.floor(F.sum("last.amount")).cast("bigint").alias("total")))
+    amount = F.col("orderamount")
+    valid = F.col("memberid").isNotNull() & amount.rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
+    too_long = amount.rlike(r"^-?0*[1-9][0-9]{28}|\.[0-9]{28}[0-9]*[1-9]")
+    refused = F.raise_error(F.concat(F.lit("order amount with too many digits: "), amount))
+    sign = F.when(amount.startswith("-"), "-").otherwise("")
+    whole = F.when(too_long, refused).otherwise(F.regexp_extract(amount, r"^(-?[0-9]+)", 1))
+    fraction = F.concat(sign, F.lit("0."), F.regexp_extract(amount, r"\.([0-9]{1,28})", 1))
+    version = F.struct("modified", whole.try_cast("decimal(28,0)").alias("whole"),
+                       fraction.try_cast("decimal(28,28)").alias("fraction"))
+    return (orders.where(valid).groupBy("memberid", "id").agg(F.max(version).alias("last"))
+            .groupBy("memberid").agg(F.sum("last.whole").alias("whole"), F.sum("last.fraction").alias("fraction"))
+            .select("memberid", (F.col("whole") + F.floor("fraction")).cast("bigint").alias("total")))
 
 
 def order_value_labels(tables: TableDirectory) -> DataFrame:

@@ -15,7 +15,6 @@ import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,22 +109,24 @@ def cut_requests(documents: DataFrame, max_docs: int, max_bytes: int) -> DataFra
 
     Each task counts the documents and bytes that it writes and begins a new
     request before either limit is passed.  A document beyond ``max_bytes``
-    is a request of its own.
+    is a request of its own.  Only the documents' lengths are handed to
+    Python; the documents themselves stay in Spark.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def begins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         docs = size = 0
-        for batch in batches:
-            begins = []
-            for length in pc.binary_length(batch.column(0)).to_pylist():
-                begins.append(docs > 0 and (docs == max_docs or size + length + 1 > max_bytes))
-                if begins[-1]:
+        for lengths in batches:
+            cuts = []
+            for length in lengths.to_pylist():
+                cuts.append(docs > 0 and (docs == max_docs or size + length + 1 > max_bytes))
+                if cuts[-1]:
                     docs = size = 0
                 docs, size = docs + 1, size + length + 1
-            spaced = pc.binary_join_element_wise("", batch.column(0), "\n")
-            yield pa.RecordBatch.from_arrays(
-                [pc.if_else(pa.array(begins, pa.bool_()), spaced, batch.column(0))], names=["value"])
+            yield pa.array(cuts, pa.bool_())
 
-    return documents.select("value").mapInArrow(cut, "value string")
+    # Counting on from row to row, the function must not be run on other rows than those written.
+    cut = documents.withColumn("_cut", begins.asNondeterministic()(F.octet_length("value")))
+    return cut.select(F.when(F.col("_cut"), F.concat(F.lit("\n"), "value")).otherwise(F.col("value")).alias("value"))
 
 
 def export_documents(df: DataFrame, index_path: str, *,

@@ -1,12 +1,15 @@
 """Saves keep every column, and recency survives any whole number."""
 
+import datetime as dt
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tagweave.functions.dates import days_since, epoch_to_time
-from tagweave.plans import profile_jobs, tag_jobs
+from tagweave.plans import nightly_jobs, profile_jobs, tag_jobs
+from tagweave.sources.profiles import latest_build, profile_home, save_build
 
 from .conftest import data_root, on_sample, rows_of
 
@@ -39,6 +42,58 @@ def test_saved_profile_gains_a_new_label(spark, tables):
     assert spark.read.parquet(out).where("newtag = 'x'").count() > 0
 
 
+def test_tag_jobs_share_one_profile(spark, tables):
+    base = tables()
+    assert latest_build(spark, profile_home(spark, base)) is None
+    jobs = {r.userId: r.job for r in on_sample(tag_jobs.tag_job, spark, base).collect()}
+    payments = {r.userId: r.payment for r in on_sample(tag_jobs.tag_pay_type, spark, base).collect()}
+    old = {r.userId: r for r in spark.read.parquet(f"{base}/user_profile.parquet").collect()}
+    saved = {r.userId: r for r in latest_build(spark, profile_home(spark, base)).collect()}
+    assert set(saved) == {*old, *jobs, *payments}
+    for user, row in saved.items():
+        was = old.get(user)
+        assert row.job == jobs.get(user, was and was.job) and row.payment == payments.get(user, was and was.payment)
+
+
+def test_latest_build_reads_no_other_build(spark, tmp_dir):
+    def row(label: str):
+        return spark.createDataFrame([("1", label)], "userId string, job string")
+
+    save_build(row("old"), tmp_dir, dt.date(2024, 6, 1))
+    save_build(row("first"), tmp_dir, dt.date(2024, 6, 2))
+    save_build(row("second"), tmp_dir, dt.date(2024, 6, 2))
+    # A save that was stopped midway, and a build that can't be read.
+    os.makedirs(os.path.join(tmp_dir, "dt=20240602", "version=v9"))
+    for part in glob.glob(os.path.join(tmp_dir, "dt=20240601", "*", "*.parquet")):
+        with open(part, "wb") as file:
+            file.write(b"spoilt for the test")
+    assert latest_build(spark, tmp_dir).first().job == "second"
+    assert latest_build(spark, tmp_dir, dt.date(2024, 6, 3)).first().job == "second"
+    assert latest_build(spark, tmp_dir, dt.date(2024, 5, 31)) is None
+
+
+def test_a_later_run_finds_the_earlier_build(spark, tables):
+    base = tables()
+    spark.read.parquet(os.path.join(data_root(), "sf0.001", "profile_snapshots.parquet")).write.parquet(
+        f"{base}/profile_snapshots.parquet")
+    on_sample(nightly_jobs.profile_history, spark, base, as_of="2024-06-30")
+    days = on_sample(nightly_jobs.profile_history, spark, base).select("from_dt", "to_dt").distinct().collect()
+    assert ("20240628", "20240630") in map(tuple, days) and max(days)[1] in ("20240630", "20240701")
+
+
+def test_order_totals_are_exact(spark):
+    def total(*amounts: str) -> int:
+        rows = spark.createDataFrame([(str(i), a) for i, a in enumerate(amounts)], "id string, orderamount string")
+        return tag_jobs.order_totals(rows.selectExpr("'m' AS memberid", "id", "orderamount", "'' AS modified")).first().total
+
+    assert total("2999.999999999") == 2999
+    assert total("2999.999999999", "0.000000001") == 3000
+    assert total("-0.5") == -1 and total("-1.5", "1.5", "7.") == 0
+    assert total("0.1" + "0" * 40, "4") == 4
+    with pytest.raises(Exception, match="too many digits"):
+        total("0." + "1" * 29)
+
+
 @pytest.mark.parametrize("stamp", ["1719000000000000", "9223372036854775807"])
 def test_huge_finish_time_only_unlabels_its_member(spark, tables, stamp):
     def spoil(df):
