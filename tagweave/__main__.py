@@ -13,13 +13,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import (audience_jobs, catalog_jobs, cluster_jobs, feed_jobs, nightly_jobs, operator_jobs,
-                    profile_jobs, store_jobs, stream_jobs, tag_jobs)
+from .plans import (audience_jobs, catalog_jobs, cluster_jobs, feed_jobs, journey_jobs, label_jobs, nightly_jobs,
+                    operator_jobs, person_jobs, prediction_jobs, profile_jobs, store_jobs, stream_jobs, tag_jobs)
 from .session import build_session
 from .sources.stores import save_table
 
 MODULES = (tag_jobs, profile_jobs, catalog_jobs, store_jobs, feed_jobs, cluster_jobs,
-           stream_jobs, operator_jobs, audience_jobs, nightly_jobs)
+           stream_jobs, operator_jobs, audience_jobs, nightly_jobs, journey_jobs, label_jobs, person_jobs,
+           prediction_jobs)
 
 
 def available_jobs() -> dict:

@@ -38,6 +38,18 @@ def date_key(col: Column) -> Column:
     return F.regexp_replace(col, "-", "").try_cast("int")
 
 
+def utc_time(column: str) -> Column:
+    """The time that ``yyyy-MM-dd HH:mm:ss`` text states in UTC; null for any other text."""
+    text = F.col(column)
+    stated = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), F.concat(text, F.lit("Z")))
+    return stated.try_cast("timestamp")
+
+
+def valid_epoch(column: str) -> Column:
+    """Epoch seconds written as 1 to 18 digits; null for any other text."""
+    return F.when(F.col(column).rlike(r"^[0-9]{1,18}\z"), F.col(column)).try_cast("bigint")
+
+
 def epoch_day(seconds: Column) -> Column:
     """The UTC calendar day of epoch seconds, as days since 1970-01-01."""
     return F.floor(seconds / F.lit(SECONDS_PER_DAY)).cast("bigint")

@@ -54,6 +54,20 @@ def first_tag_rule(tags: DataFrame, level: int) -> DataFrame:
     return tags_at_level(tags, level).orderBy("level", "id").limit(1).select("rule")
 
 
+def rows_above(catalog: DataFrame) -> DataFrame:
+    """``id, above``: every row that each catalog row lies below, over any number of steps.
+
+    A loop of parents ends where it comes back to a row already passed.
+    """
+    return catalog.sparkSession.sql("""
+        WITH RECURSIVE passed(id, above, path) AS (
+          SELECT id, pid, array(pid) FROM {catalog} WHERE pid IS NOT NULL
+          UNION ALL
+          SELECT p.id, c.pid, array_append(p.path, c.pid) FROM passed p JOIN {catalog} c ON c.id = p.above
+          WHERE c.pid IS NOT NULL AND NOT array_contains(p.path, c.pid))
+        SELECT DISTINCT id, above FROM passed""", catalog=catalog)
+
+
 def source_specs(catalog: DataFrame) -> DataFrame:
     """Parse every business tag's spec into one row of named settings.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Label columns of the profile, one per tag model, in profile order.
@@ -54,7 +54,8 @@ def upsert_by_key(old: DataFrame | None, updates: Sequence[DataFrame], key: str
             raise ValueError(f"no update has the order column {order_by!r}")
         order_type = typed[0]
 
-    kept_types = {f.name: f.dataType for f in old.schema} if old is not None else {}
+    # A column keeps its type, and a new one has that of the first update that carries it.
+    kept_types = {f.name: f.dataType for df in [*reversed(updates), *([old] if old is not None else [])] for f in df.schema}
 
     def widen(df: DataFrame, src: int) -> DataFrame:
         have = set(df.columns)
@@ -101,6 +102,11 @@ def upsert_by_key(old: DataFrame | None, updates: Sequence[DataFrame], key: str
     return grouped.select(*out)
 
 
+def labels_by_tag(columns: Sequence[str] = PROFILE_COLUMNS) -> Column:
+    """One ``tag, label`` row for each label column of a profile row."""
+    return F.inline(F.array(*[F.struct(F.lit(c).alias("tag"), F.col(c).cast("string").alias("label")) for c in columns]))
+
+
 def label_changes(merged: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS,
                   key: str = "userId") -> DataFrame:
     """``(userId, tag, old_label, new_label)`` where a label changed.

@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from ..operators import activity as act
 from ..operators.groups import shared_contact_groups
-from ..operators.profile import PROFILE_COLUMNS
+from ..operators.profile import PROFILE_COLUMNS, labels_by_tag
+from ..session import fresh_path
+from ..sources.stores import save_table
 from ..sources.tables import TableDirectory
 from .feed_jobs import ALL_ACTIVITY_SQL
 
 
-def _labels() -> Column:
-    """One ``tag, label`` row for each label column of the profile."""
-    return F.inline(F.array(*[F.struct(F.lit(c).alias("tag"), F.col(c).alias("label")) for c in PROFILE_COLUMNS]))
-
-
 def activity_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed events and users by the labels that users held when the events happened.
 
@@ -36,7 +33,7 @@ def activity_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
     counted = (events.groupBy("user_id", day.alias("_day"), "event_ename").agg(F.count("*").alias("_n"))
                .withColumn("dt", in_force))
     labelled = counted.join(builds.withColumnRenamed("userId", "user_id"), ["user_id", "dt"], "left")
-    return (labelled.select("user_id", "event_ename", "_n", _labels())
+    return (labelled.select("user_id", "event_ename", "_n", labels_by_tag())
             .groupBy("tag", "label", "event_ename", "user_id").agg(F.sum("_n").alias("_n"))
             .groupBy("tag", "label", "event_ename").agg(F.sum("_n").alias("events"), F.count("user_id").alias("users")))
 
@@ -49,7 +46,7 @@ def audience_portrait(spark: SparkSession, base_dir: str, column: str = "buy_but
     tables = TableDirectory(spark, base_dir)
     clicked = (tables.table("app_click_clean").where(F.col("colume_type") == column)
                .select(F.col("user_id").alias("userId"), F.lit(1).alias("_clicked")).distinct())
-    counted = (tables.table("user_profile").join(clicked, "userId", "left").select("_clicked", _labels())
+    counted = (tables.table("user_profile").join(clicked, "userId", "left").select("_clicked", labels_by_tag())
                .groupBy("tag", "label").agg(F.count("_clicked").alias("audience_users"), F.count("*").alias("all_users")))
     # One row per label is left, so these windows are small.
     tag = Window.partitionBy("tag")
@@ -78,6 +75,44 @@ def account_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return shared_contact_groups(TableDirectory(spark, base_dir).table("user_detail"))
 
 
+# Each daily summary keeps up to 2 ** this many hashed users, which holds errors to about 1 in 100.
+SUMMARY_SIZE = 14
+
+
+def save_exam_summaries(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Save a sketch of the users of each exam, kind of activity and load day to the new location ``path``.
+
+    A sketch has a greatest size, however many users it covers.
+    """
+    tables = TableDirectory(spark, base_dir)
+    events = [tables.table(table).select("exam_name", "dt", "user_id", F.lit(kind).alias("kind"))
+              for table, kind in (("browse_clean", "browse"), ("app_click_clean", "click"))]
+    # Sketches pass over empty text, which is a user like any other here.
+    user = F.concat(F.lit("u"), "user_id")
+    return save_table(events[0].unionByName(events[1]).where("user_id IS NOT NULL AND exam_name IS NOT NULL")
+                      .groupBy("exam_name", "kind", "dt").agg(F.theta_sketch_agg(user, SUMMARY_SIZE).alias("users")), path)
+
+
+def reach_from_summaries(summaries: DataFrame, from_day: str, to_day: str) -> DataFrame:
+    """``exam_name, browsers, clickers, both``: estimated users of each exam in a range of load days."""
+    def users(kind: str) -> Column:
+        return F.theta_union_agg(F.when(F.col("kind") == kind, F.col("users")), SUMMARY_SIZE).alias(kind)
+
+    def estimate(sketch: Column | str) -> Column:
+        return F.theta_sketch_estimate(sketch).cast("double")
+
+    return (summaries.where(F.col("dt").between(from_day, to_day)).groupBy("exam_name").agg(users("browse"), users("click"))
+            .select("exam_name", estimate("browse").alias("browsers"), estimate("click").alias("clickers"),
+                    estimate(F.theta_intersection("browse", "click")).alias("both")))
+
+
+def exam_reach(spark: SparkSession, base_dir: str, from_day: str = "20240610", to_day: str = "20240623",
+               summary_path: str | None = None) -> DataFrame:
+    """Users that each exam reached by browsing, clicking and both, from daily summaries."""
+    path = summary_path or fresh_path(spark, "exam-summaries")
+    return reach_from_summaries(save_exam_summaries(spark, base_dir, path), from_day, to_day)
+
+
 def _by_label_sql(columns: str, table: str) -> str:
     return "\nUNION ALL\n".join(f"SELECT '{c}' AS tag, {c} AS label, {columns} FROM {table} GROUP BY ALL"
                                 for c in PROFILE_COLUMNS)
@@ -117,3 +152,14 @@ SELECT CAST(c.cohort AS VARCHAR) AS cohort_day, CAST(a.day - c.cohort AS INTEGER
        count(*) AS users, any_value(n.cohort_users) AS cohort_users
 FROM a JOIN c USING (user_id) JOIN n ON n.cohort = c.cohort WHERE a.day IS NOT NULL GROUP BY 1, 2
 """
+
+EXAM_REACH_SQL = """
+WITH e AS (
+  SELECT exam_name, user_id, 1 AS browsed, 0 AS clicked, dt FROM browse_clean
+  UNION ALL SELECT exam_name, user_id, 0, 1, dt FROM app_click_clean),
+u AS (
+  SELECT exam_name, user_id, max(browsed) AS browsed, max(clicked) AS clicked FROM e
+  WHERE user_id IS NOT NULL AND exam_name IS NOT NULL AND dt BETWEEN '20240610' AND '20240623' GROUP BY ALL)
+SELECT exam_name, sum(browsed) AS browsers, sum(clicked) AS clickers, sum(browsed * clicked) AS both, count(*) AS users
+FROM u GROUP BY exam_name
+"""

@@ -200,12 +200,12 @@ def order_totals(orders: DataFrame) -> DataFrame:
             .select("memberid", (F.col("whole") + F.floor("fraction")).cast("bigint").alias("total")))
 
 
-def order_value_labels(tables: TableDirectory) -> DataFrame:
+def order_value_labels(tables: TableDirectory, reader: SpecReader | None = None) -> DataFrame:
     """Labels ``userId, ordervalue`` by the ranges of each member's order total."""
     def label(orders: DataFrame, children: DataFrame) -> DataFrame:
         return range_tag(order_totals(orders), "total", range_rules(children, ORDER_VALUE_TAG), "ordervalue", key="memberid")
 
-    return run_model(current_catalog(tables), ORDER_VALUE_TAG, label, SpecReader.for_directory(tables))
+    return run_model(current_catalog(tables), ORDER_VALUE_TAG, label, reader or SpecReader.for_directory(tables))
 
 
 def favourite_page_labels(tables: TableDirectory, on_unmatched: str = "error") -> DataFrame:
