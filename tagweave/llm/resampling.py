@@ -68,7 +68,8 @@ def bucket_counts(docs: DataFrame, longest: int, buckets: int) -> np.ndarray:
                                           pa.array(list(rows), pa.list_(pa.int64()))], names=["row", "values"])
 
     parts = docs.select("text").mapInArrow(count, "row int, values array<long>")
-    return np.array([row[1:] for row in added_rows(parts, IN_A_ROW)], dtype=np.int64).reshape(-1)[:buckets]
+    counts = np.array([row[1:] for row in added_rows(parts, IN_A_ROW)], dtype=np.int64).reshape(-1)[:buckets]
+    return counts if len(counts) else np.zeros(buckets, dtype=np.int64)   # a table without partitions has no counts
 
 
 def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
