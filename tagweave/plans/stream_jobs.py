@@ -14,6 +14,7 @@ from ..operators.catalog import children_of
 from ..session import fresh_path
 from ..sources.tables import TableDirectory
 from ..streaming.feed_stream import start_feed_stream
+from ..streaming.quiet_users import quiet_users, start_active_week_stream
 from ..streaming.order_streams import (current_pay_type, latest_orders,
                                        start_latest_order_stream, start_payment_count_stream)
 
@@ -52,6 +53,28 @@ def pay_type_stream(spark: SparkSession, base_dir: str, sink_path: str | None =
     return current_pay_type(spark, sink, children_of(tables.table("tag_catalog"), 356))
 
 
+def quiet_user_alerts(spark: SparkSession, base_dir: str, sink_path: str | None = None,
+                      checkpoint_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Silences of more than seven days, from browse and click events read as streams."""
+    tables = TableDirectory(spark, base_dir)
+    sink = sink_path or fresh_path(spark, "active-weeks")
+    browse, click = (tables.stream(name, max_files_per_trigger).select("user_id", "act_time")
+                     for name in ("browse_clean", "app_click_clean"))
+    start_active_week_stream(browse.unionByName(click), sink, checkpoint_path or sink + "-checkpoint").awaitTermination()
+    return quiet_users(spark, sink)
+
+
+QUIET_USER_ALERTS_SQL = """
+WITH e AS (
+  SELECT DISTINCT user_id, act_time, epoch(TRY_STRPTIME(act_time, '%Y-%m-%d %H:%M:%S')) AS t
+  FROM (SELECT user_id, act_time FROM browse_clean UNION ALL SELECT user_id, act_time FROM app_click_clean)
+  WHERE user_id IS NOT NULL AND regexp_full_match(act_time, '\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d')),
+n AS (
+  SELECT *, lead(act_time) OVER w AS back_at, coalesce(lead(t) OVER w, (SELECT max(t) FROM e)) AS until
+  FROM e WHERE t IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY t))
+SELECT user_id, act_time AS quiet_since, back_at FROM n WHERE until - t > 604800
+"""
+
 LATEST_ORDERS_SQL = """
 SELECT memberid, count(*) AS orders,
        max(CASE WHEN regexp_full_match(finishtime, '[+-]?[0-9]+')

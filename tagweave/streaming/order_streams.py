@@ -46,8 +46,9 @@ def use_disk_state_store(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
 
 
-def _start(agg: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
+def start_changelog(agg: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool,
+                    processing_time: str | None) -> StreamingQuery:
+    """Start a streaming aggregation that appends its changed rows to a changelog."""
     use_disk_state_store(agg.sparkSession)
     sink = ChangelogSink(sink_path)
     sink.seed(agg.sparkSession, agg.schema)
@@ -69,7 +70,7 @@ def start_latest_order_stream(orders: DataFrame, sink_path: str, checkpoint_path
            .groupBy("memberid")
            .agg(F.count(F.lit(1)).alias("orders"),
                 F.max(integer_text(F.col("finishtime"))).alias("last_finish")))
-    return _start(agg, sink_path, checkpoint_path, available_now, processing_time)
+    return start_changelog(agg, sink_path, checkpoint_path, available_now, processing_time)
 
 
 def latest_orders(spark: SparkSession, sink_path: str,
@@ -84,7 +85,7 @@ def start_payment_count_stream(orders: DataFrame, sink_path: str, checkpoint_pat
     """Rows per member and exact payment code, as a changelog."""
     agg = (orders.where(F.col("memberid").isNotNull())
            .groupBy("memberid", "paymentcode").agg(F.count(F.lit(1)).alias("count")))
-    return _start(agg, sink_path, checkpoint_path, available_now, processing_time)
+    return start_changelog(agg, sink_path, checkpoint_path, available_now, processing_time)
 
 
 def current_pay_type(spark: SparkSession, sink_path: str, children: DataFrame,

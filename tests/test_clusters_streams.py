@@ -140,3 +140,23 @@ def test_compacted_changelog_reads_the_same(spark, tmp_dir):
     from tagweave.plans.stream_jobs import LATEST_ORDERS_SQL
     con = duck_views(os.path.join(data_root(), "sf0.01"))
     assert_same_rows(full, con.execute(LATEST_ORDERS_SQL).fetchall())
+
+
+def test_late_rows_correct_the_alerts_of_quiet_users(spark, tmp_dir):
+    from tagweave.streaming.quiet_users import quiet_users, start_active_week_stream
+    source, sink = f"{tmp_dir}/events", f"{tmp_dir}/weeks"
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, "user_id string, act_time string").coalesce(1).write.mode("append").parquet(source)
+        events = spark.readStream.schema("user_id string, act_time string").parquet(source)
+        start_active_week_stream(events, sink, f"{tmp_dir}/checkpoint").awaitTermination()
+        return sorted(map(tuple, quiet_users(spark, sink).collect()))
+
+    start = ("a", "2024-06-01 10:00:00")
+    assert arrive(start, start, ("b", "2024-06-08 10:00:00"), (None, "2024-07-01 00:00:00"), ("a", "odd")) == []
+    # Another user's event one second later is enough to tell that the first has been quiet for more than seven days.
+    assert arrive(("b", "2024-06-08 10:00:01")) == [(*start, None)]
+    assert arrive(("a", "2024-06-20 00:00:00")) == [(*start, "2024-06-20 00:00:00"), ("b", "2024-06-08 10:00:01", None)]
+    # A late row splits the silence into two, of which only one is long enough.
+    assert arrive(("a", "2024-06-08 10:00:00")) == [("a", "2024-06-08 10:00:00", "2024-06-20 00:00:00"), ("b", "2024-06-08 10:00:01", None)]
+    assert arrive(("a", "2024-06-14 00:00:00")) == [("b", "2024-06-08 10:00:01", None)]
