@@ -24,6 +24,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return stage_table(df.sparkSession, df, name)
 
 
+def carried(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` of ``docs``, and all others in one column ``_given``.
+
+    Steps that add columns of their own can then not clash with the input's.
+    """
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, (F.struct(*others) if others else F.lit(None).cast("int")).alias("_given"))
+
+
+def restored(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """``rows`` made from ``carried(docs, *used)``, with the columns of ``docs`` alone."""
+    return rows.select(*[(F.col(c) if c in used else F.col("_given").getField(c)).alias(c) for c in docs.columns])
+
+
 #: Cells into which each key's rows are dealt while they are numbered.
 NUMBERING_CELLS = 1024
 
