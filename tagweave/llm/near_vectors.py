@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from .common import read_table, staged
 from .components import block_members, equal_classes, forest, groups_of_classes, in_blocks, label_rows
 
-#: Projections on which a vector is looked up.
+#: Projections on which a vector is looked up at first; calibration may double them.
 LOOKED_UP = 40
+#: Directions in a set up to which two sets are enough; more vectors take more sets.
+DIRECTIONS = 4096
 #: Vectors in one place of a projection up to which pairs are counted one by
 #: one; more are compared in blocks at once.
 SPARSE = 16
@@ -33,50 +35,71 @@ BLOCK = 200
 
 
 class Projections:
-    """Projections on the sums of two directions, one of each of two sets of ``width``.
+    """Projections on the sums of directions, one of each of several sets.
 
-    ``width`` directions in each set give ``width ** 2`` projections, and the
-    highest ones of a vector are found among the highest of each set.
+    There are as many projections as lookups of ``n`` vectors, so that
+    strangers seldom meet.  Two or more sets of ``width`` directions give that
+    many sums, and the highest projections of a vector are found by adding one
+    set at a time to the highest so far.
     """
 
-    def __init__(self, width: int) -> None:
-        self.width = width
-        self.sets: dict[int, np.ndarray] = {}
+    def __init__(self, n: int, looked_up: int = LOOKED_UP) -> None:
+        self.looked_up, self.sets = looked_up, 2
+        while (n * looked_up) ** (1 / self.sets) > DIRECTIONS:
+            self.sets += 1
+        self.width = max(2 * looked_up, math.ceil((n * looked_up) ** (1 / self.sets)))
+        self.directions: dict[int, np.ndarray] = {}
 
     def highest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each unit vector the numbers of its ``LOOKED_UP`` highest projections, and its values there."""
+        """For each unit vector the numbers of its ``looked_up`` highest projections, and its values there."""
         size = vectors.shape[1]
-        if size not in self.sets:
-            self.sets[size] = np.random.default_rng(size).normal(size=(2, size, self.width)).astype(np.float32)
-        top, values = [], []
-        for directions in self.sets[size]:
+        if size not in self.directions:
+            self.directions[size] = np.random.default_rng(size).normal(size=(self.sets, size, self.width)).astype(np.float32)
+        numbers, values = np.zeros((len(vectors), 1), dtype=np.int64), np.zeros((len(vectors), 1), dtype=np.float32)
+        for directions in self.directions[size]:
             along = vectors.astype(np.float32) @ directions
-            top.append(np.argpartition(-along, LOOKED_UP, axis=1)[:, :LOOKED_UP])
-            values.append(np.take_along_axis(along, top[-1], axis=1))
-        sums = (values[0][:, :, None] + values[1][:, None, :]).reshape(len(vectors), -1) / np.float32(math.sqrt(2))
-        numbers = (top[0][:, :, None] * self.width + top[1][:, None, :]).reshape(len(vectors), -1)
-        best = np.argpartition(-sums, LOOKED_UP, axis=1)[:, :LOOKED_UP]
-        return np.take_along_axis(numbers, best, axis=1), np.take_along_axis(sums, best, axis=1)
+            own = np.argpartition(-along, self.looked_up, axis=1)[:, :self.looked_up]
+            sums = (values[:, :, None] + np.take_along_axis(along, own, axis=1)[:, None, :]).reshape(len(vectors), -1)
+            places = (numbers[:, :, None] * self.width + own[:, None, :]).reshape(len(vectors), -1)
+            best = np.argpartition(-sums, self.looked_up - 1, axis=1)[:, :self.looked_up]
+            numbers, values = np.take_along_axis(places, best, axis=1), np.take_along_axis(sums, best, axis=1)
+        return numbers, values / np.float32(math.sqrt(self.sets))
 
 
-def enough_collisions(projections: Projections, size: int, cosine: float, window: float, recall: float) -> int:
-    """The most collisions that a share of ``recall`` of pairs with that cosine still reaches, 1 at least."""
+def usual_collisions(projections: Projections, size: int, cosine: float, window: float, recall: float) -> int:
+    """The most collisions that a share of ``recall`` of pairs with that cosine still reaches."""
     random = np.random.default_rng(3)
     one, other = random.normal(size=(2, 2000, size))
     one /= np.linalg.norm(one, axis=1, keepdims=True)
     other -= (other * one).sum(axis=1, keepdims=True) * one
     other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-9)
     other = cosine * one + math.sqrt(1 - cosine**2) * other
-    (places, values), (others, their_values) = projections.highest(one), projections.highest(other)
-    collide = (places[:, :, None] == others[:, None, :]) & (
-        np.abs(values[:, :, None] - their_values[:, None, :]) <= window)
-    return max(1, int(np.quantile(collide.sum(axis=(1, 2)), 1 - recall, method="lower")))
+    found = []
+    for at in range(0, len(one), 250):
+        (places, values), (others, their_values) = (projections.highest(some[at:at + 250]) for some in (one, other))
+        collide = (places[:, :, None] == others[:, None, :]) & (
+            np.abs(values[:, :, None] - their_values[:, None, :]) <= window)
+        found.append(collide.sum(axis=(1, 2)))
+    return int(np.quantile(np.concatenate(found), 1 - recall, method="lower"))
 
 
-def project_vectors(vectors: DataFrame, width: int) -> DataFrame:
+def calibrated(n: int, sizes: list[int], cosine: float, window: float, recall: float) -> tuple[Projections, int]:
+    """Projections for ``n`` vectors with ``sizes`` components, and the collisions that count.
+
+    Lookups are doubled until a share of ``recall`` of pairs collides at all.
+    """
+    looked_up = LOOKED_UP
+    while True:
+        projections = Projections(n, looked_up)
+        enough = min((usual_collisions(projections, size, cosine, window, recall) for size in sizes), default=1)
+        if enough:
+            return projections, enough
+        looked_up *= 2
+
+
+def project_vectors(vectors: DataFrame, projections: Projections) -> DataFrame:
     """``vec_id, vector_key, vector, places, values``; the last four are null for a vector without a direction."""
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        projections = Projections(width)
         for batch in batches:
             given = [np.array(v, dtype=np.float64) if v else np.zeros(1) for v in batch.column(1).to_pylist()]
             usable = [bool(np.isfinite(v).all() and v.any()) for v in given]
@@ -91,7 +114,7 @@ def project_vectors(vectors: DataFrame, width: int) -> DataFrame:
                 units /= np.linalg.norm(units, axis=1, keepdims=True)
                 for at in range(0, len(own), 512):
                     for i, place, value in zip(own[at:at + 512], *projections.highest(units[at:at + 512]), strict=False):
-                        places[i], values[i] = place + size * width**2, value
+                        places[i], values[i] = place + size * projections.width**projections.sets, value
             kept = [v if ok else None for v, ok in zip(given, usable, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([None if v is None else blake2b((v + 0.0).tobytes(), digest_size=16).digest()
@@ -175,17 +198,15 @@ def join_near_vectors(vectors: DataFrame, *, cosine: float = 0.9, recall: float
     copies, other columns are ignored, and an empty table gives an empty
     result.
     """
-    # As many projections as lookups, so that strangers seldom meet.
-    width = min(4096, max(2 * LOOKED_UP, math.ceil(math.sqrt(LOOKED_UP * vectors.count()))))
-    rows = staged(project_vectors(vectors, width).withColumns({
+    lengths = vectors.where(F.size("embedding") > 0).groupBy(F.size("embedding")).count().collect()
+    window = 2 * math.sqrt(2 * (1 - cosine))
+    projections, enough = calibrated(sum(row[1] for row in lengths), [row[0] for row in lengths], cosine, window, recall)
+    projections.directions.clear()   # tasks make them anew
+    rows = staged(project_vectors(vectors, projections).withColumns({
         "vector_key": F.when(F.col("vec_id").isNotNull(), F.col("vector_key")),
         "node": F.monotonically_increasing_id()}), "projected-vectors")
     known = rows.where(F.col("vector_key").isNotNull())
     classes = staged(equal_classes(known, "vector_key", "vec_id", ["vector", "places", "values"]), "vector-classes")
-    sizes = [row[0] for row in classes.select(F.size("vector")).distinct().collect()]
-    window = 2 * math.sqrt(2 * (1 - cosine))
-    enough = min((enough_collisions(Projections(width), size, cosine, window, recall) for size in sizes), default=1)
-
     possible = links_found(classes, cosine, window, enough)
     grouped = groups_of_classes(possible, classes.select("node", "copies", "vector"))
     links = staged(cosine_links(in_blocks(grouped, "group", BLOCK, ["node", "copies", "vector"]), cosine), "vector-links")
