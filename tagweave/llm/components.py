@@ -20,7 +20,7 @@ def in_blocks(members: DataFrame, group: str, limit: int, payload: list[str]) ->
     """Rows ``within, left, right`` that together hold each pair of a group's members once.
 
     ``members`` also has the group's ``size``, and the first column of
-    ``payload`` tells members apart.  A group of up to ``limit`` members is one
+    ``payload`` tells members apart.  A group of a size up to ``limit`` is one
     row.  A larger one is dealt into blocks, with a row for each block
     (``within``: its pairs are those in ``left``) and one for each two blocks
     (their pairs are those between ``left`` and ``right``).
@@ -64,10 +64,17 @@ def equal_classes(rows: DataFrame, key: str, row_id: str, values: list[str]) ->
 
 
 def groups_of_classes(possible: DataFrame, classes: DataFrame) -> DataFrame:
-    """The ``classes`` that ``possible`` links connect to others, with their ``group`` and its ``size``."""
-    groups = staged(connected_groups(possible), "possible-groups")
-    sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
-    return staged(groups.join(sizes, "group").join(classes, "node"), "grouped-classes")
+    """The ``classes`` that ``possible`` links connect to others, with their ``group`` and its ``size``.
+
+    The size is the number of members or, if ``classes`` has a column
+    ``weight``, the sum of their weights.
+    """
+    groups = connected_groups(possible).join(classes, "node")
+    if "weight" not in classes.columns:
+        groups = groups.withColumn("weight", F.lit(1))
+    groups = staged(groups, "possible-groups")
+    sizes = groups.groupBy("group").agg(F.ceil(F.sum("weight")).alias("size"))
+    return staged(groups.drop("weight").join(sizes, "group"), "grouped-classes")
 
 
 def label_rows(rows: DataFrame, classes: DataFrame, links: DataFrame, key: str, row_id: str) -> DataFrame:

@@ -20,14 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import broadcast_if_small, read_table, staged
+from .common import broadcast_if_small, carried, read_table, restored, staged
 from .components import block_members, equal_classes, forest, groups_of_classes, in_blocks, label_rows
 from .words import WordHashes, mixed_windows, texts_of
 
 #: Tokens in a sketch: the least hash of a text's n-grams under as many hash functions.
 SKETCH = 64
-#: Classes that are compared each with each at once.
-SMALL = 200
+#: Classes that are compared each with each at once; long texts count for more,
+#: by one for so many n-grams.
+SMALL, LONG = 200, 10_000
 #: Splits after which a set that is still large is compared in blocks instead.
 DEEPEST = 4
 
@@ -44,26 +45,27 @@ def set_key(ngrams: np.ndarray) -> bytes:
 
 
 def sketch_texts(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, set_key, sketch`` of every text with a word; equal sets have equal keys."""
+    """``doc_id, set_key, sketch, n_ngrams`` of every text; equal sets have equal keys, empty ones none."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         factors = np.random.default_rng(2).integers(0, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in batches:
-            keys, sketches = [], []
+            keys, sketches, sizes = [], [], []
             for text in chain.from_iterable(texts_of(batch)):
                 ngrams = ngram_set(hashes(text.encode()), n)
                 keys.append(set_key(ngrams) if len(ngrams) else None)
+                sizes.append(len(ngrams))
                 least = np.full(SKETCH, 2**64 - 1, dtype=np.uint64)
                 for at in range(0, len(ngrams), 4096):
                     np.minimum(least, (ngrams[at:at + 4096, None] * factors).min(axis=0), out=least)
                 sketches.append((least >> np.uint64(32)).astype(np.uint32).view(np.int32))
             flat = pa.array(np.concatenate([np.zeros(0, np.int32), *sketches]), pa.int32())
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * SKETCH, pa.int32()), flat)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary()), lists],
-                                             names=["doc_id", "set_key", "sketch"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary()), lists, pa.array(sizes, pa.int64())],
+                                             names=["doc_id", "set_key", "sketch", "n_ngrams"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, set_key binary, sketch array<int>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, set_key binary, sketch array<int>, n_ngrams long")
 
 
 def chance_to_meet(similarity: float, depth: int) -> float:
@@ -220,9 +222,10 @@ def join_near_copies(docs: DataFrame, *, similarity: float = 0.8, n: int = 5, re
         "set_key": F.when(F.col("doc_id").isNotNull(), F.col("set_key")), "node": F.monotonically_increasing_id()}),
         "text-sketches")
     known = rows.where(F.col("set_key").isNotNull())
-    classes = staged(equal_classes(known, "set_key", "doc_id", ["sketch"]), "text-classes")
+    classes = staged(equal_classes(known, "set_key", "doc_id", ["sketch", "n_ngrams"]), "text-classes")
     possible = possible_links(classes.select("node", "sketch"), similarity, recall)
-    links = true_links(docs, groups_of_classes(possible, classes.drop("sketch")), similarity, n)
+    weighed = classes.drop("sketch").withColumn("weight", 1 + F.col("n_ngrams") / LONG)
+    links = true_links(docs, groups_of_classes(possible, weighed), similarity, n)
     return label_rows(rows, classes, staged(links, "near-links"), "set_key", "doc_id").select(
         "doc_id", "class_id", "n_links")
 
@@ -233,13 +236,13 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     Different texts that share a ``doc_id`` are documents of their own.  Of
     rows that repeat both one stays; rows without ``doc_id`` all stay.
     """
-    known = docs.where(F.col("doc_id").isNotNull()).withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    known = carried(docs.where(F.col("doc_id").isNotNull()), "doc_id", "text").withColumn(
+        "_document", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
     kept = (join_near_copies(known.select(F.col("_document").alias("doc_id"), "text"))
             .where(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("_document")).distinct())
     one = Window.partitionBy("_document").orderBy("text")
-    found = (known.join(kept, "_document", "left_semi").withColumn("_row", F.row_number().over(one)).where("_row = 1")
-             .select(*docs.columns))
-    return found.unionByName(docs.where(F.col("doc_id").isNull()))
+    found = (known.join(kept, "_document", "left_semi").withColumn("_row", F.row_number().over(one)).where("_row = 1"))
+    return restored(found, docs, "doc_id", "text").union(docs.where(F.col("doc_id").isNull()))
 
 
 def near_copy_classes(spark: SparkSession, base_dir: str) -> DataFrame:
