@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from .common import number_rows, read_table, staged
 from .words import texts_of
 
-#: Parts of texts whose tokens a task remembers before it forgets them all.
-REMEMBERED_PARTS = 1_000_000
+#: Parts of texts whose tokens a task remembers before it forgets them all, and
+#: the length up to which it remembers one: languages without spaces have long
+#: parts, which hardly ever come again.
+REMEMBERED_PARTS, LONGEST_PART = 1_000_000, 64
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -61,7 +63,8 @@ class PartIds(dict):
                 ids = np.array([token.id for token in self.tokenizer.model.tokenize(stored)], dtype="<u4").tobytes()
         else:
             ids = self.encoded(part)
-        self[part] = ids
+        if len(part) <= LONGEST_PART:
+            self[part] = ids
         return ids
 
     def encoded(self, part: str) -> bytes:

@@ -24,6 +24,8 @@ from .words import REMEMBERED_WORDS, texts_of
 SPACE_MARK = "▁"
 #: Characters that the splitting looks at before it gives out what is certain.
 WINDOW = 256
+#: Length up to which the pieces of a part are remembered.
+LONGEST_PART = 64
 
 
 class Pieces(dict):
@@ -69,15 +71,19 @@ class Pieces(dict):
     def __missing__(self, part: str) -> bytes:
         word = part.rstrip(".,;:!?\n")
         if word != part and word and part[len(word) - 1:len(word) + 1] not in self.joined:
-            found = self[part] = self[word] + self[part[len(word):]]
-            return found
+            return self.remembered(part, self[word] + self[part[len(word):]])
         ids: list[int] = []
         for i, some in enumerate(part.split(SPACE_MARK)):
             if i:  # a mark in the text itself is no space
                 ids += [self.byte_ids[byte] for byte in SPACE_MARK.encode()]
             ids += self.split(some.replace(" ", SPACE_MARK))
-        found = self[part] = array("i", ids).tobytes()
-        return found
+        return self.remembered(part, array("i", ids).tobytes())
+
+    def remembered(self, part: str, ids: bytes) -> bytes:
+        """``ids``, kept for the next time unless ``part`` is so long that it hardly comes again."""
+        if len(part) <= LONGEST_PART:
+            self[part] = ids
+        return ids
 
     def split(self, text: str) -> Iterable[int]:
         """The ids of the best split of ``text``."""

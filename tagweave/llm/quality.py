@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from .common import broadcast_if_small, read_table, staged
+from .common import broadcast_if_small, carried, read_table, restored, staged
 from .words import WordTable, repeated_ngram_words, texts_of, with_columns
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -228,8 +228,9 @@ def quality_report(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
 def keep_good_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """The rows of ``docs`` whose text passes the quality rules, with all their columns."""
-    judged = judge_quality(staged(measure_texts(docs, docs.columns, vocabulary), "measured-documents"))
-    return judged.where("_kept").select(*docs.columns)
+    used = ["text", *[c for c in ("lang",) if c in docs.columns]]
+    judged = judge_quality(staged(measure_texts(carried(docs, *used), [*used, "_given"], vocabulary), "measured-documents"))
+    return restored(judged.where("_kept"), docs, *used)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

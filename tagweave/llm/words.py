@@ -12,8 +12,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Words remembered before a task forgets them all and starts anew.
-REMEMBERED_WORDS = 600_000
+#: Words, and bytes of them, remembered before a task forgets them all and starts anew.
+REMEMBERED_WORDS, REMEMBERED_BYTES = 600_000, 16 << 20
 
 
 class WordNumbers(dict):
@@ -44,7 +44,7 @@ class WordTable:
     def forget(self) -> None:
         getattr(self.describe, "forget", lambda: None)()
         self.numbers = WordNumbers()
-        self.size = 0
+        self.size = self.size_in_bytes = 0
         self.rows: np.ndarray | None = None
 
     def look_up(self, texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -53,12 +53,13 @@ class WordTable:
         Numbers stay valid until the next call.  New words of all texts are
         described together.
         """
-        if len(self.numbers) > REMEMBERED_WORDS:
+        if len(self.numbers) > REMEMBERED_WORDS or self.size_in_bytes > REMEMBERED_BYTES:
             self.forget()
         number = self.numbers.__getitem__
         found = [np.frombuffer(b"".join(map(number, text.encode().split())), dtype=np.uint32) for text in texts]
         if self.numbers.added or self.rows is None:
             new = self.describe(self.numbers.added)
+            self.size_in_bytes += sum(map(len, self.numbers.added))
             if self.rows is None:
                 self.rows = np.zeros((1024, *new.shape[1:]), dtype=new.dtype)
             while len(self.rows) < self.size + len(new):
