@@ -32,8 +32,8 @@ from .words import texts_of, with_columns
 WITH_VECTORS, WITH_COUNTS = 1 << 14, 1 << 18
 #: Numbers in a vector, and words before a place that make up its context.
 DIMENSIONS, CONTEXT = 8, 4
-#: Of each text every so many-th place is learned from, with as many noise words for each true one.
-STRIDE, NOISE = 8, 4
+#: Noise words for each true one.
+NOISE = 4
 LEARNING_RATE, PLACES_AT_ONCE = 0.3, 1024
 #: Places scored by one matrix product.
 SCORED_AT_ONCE = 1 << 16
@@ -122,11 +122,12 @@ class LanguageModel:
         return inputs, place
 
     def contexts(self, inputs: np.ndarray, place: np.ndarray) -> np.ndarray:
-        return inputs[place[:, None] - np.arange(1, CONTEXT + 1)]
+        """The inputs before each place, one row for each distance."""
+        return inputs.take(place - np.arange(1, CONTEXT + 1)[:, None])
 
     def log_probabilities(self, inputs: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Natural log of each place's word given those before it; of its class for words without vectors."""
-        context = self.inputs[self.contexts(inputs, place)].mean(axis=1)
+        context = self.inputs.take(self.contexts(inputs, place), axis=0).mean(axis=0)
         word, found = inputs[place], np.empty(len(place))
         of_class = self.class_of[word]
 
@@ -145,48 +146,54 @@ class LanguageModel:
         return found
 
 
-def _added(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """The sums of the ``values`` that share a row."""
-    cells = (rows.reshape(-1, 1) * DIMENSIONS + np.arange(DIMENSIONS)).ravel()
-    return np.bincount(cells, weights=values.ravel(), minlength=size * DIMENSIONS).reshape(size, DIMENSIONS)
-
-
 class Learner:
-    """Changes a model's vectors by noise-contrastive estimation, with steps that shrink for often changed ones."""
+    """Learns a model's vectors by noise-contrastive estimation, with steps that shrink for often changed ones.
+
+    Vectors lie in columns here, so that each step works on one dimension of
+    many places at a time and needs little memory.
+    """
 
     def __init__(self, model: LanguageModel) -> None:
         self.model, self.random = model, np.random.default_rng(1)
-        self.squares = [np.full_like(vectors, 0.01) for vectors in (model.inputs, model.outputs)]
-        self.times = [np.zeros(len(vectors), dtype=np.int64) for vectors in (model.inputs, model.outputs)]
+        self.inputs, self.outputs = model.inputs.T.copy(), model.outputs.T.copy()
+        self.squares = [np.full_like(vectors, 0.01) for vectors in (self.inputs, self.outputs)]
+        self.times = [np.zeros(vectors.shape[1], dtype=np.int64) for vectors in (self.inputs, self.outputs)]
+        self.class_ends = np.cumsum(np.exp(model.class_share[:-1]))
 
     def learn(self, inputs: np.ndarray, place: np.ndarray) -> None:
         m, n = self.model, len(place)
         seen, word = m.contexts(inputs, place), inputs[place]
-        context, of_class = m.inputs[seen].mean(axis=1), m.class_of[word]
+        context, of_class = [vectors.take(seen).mean(axis=0) for vectors in self.inputs], m.class_of[word]
         # Noise classes are drawn by their share, noise words by theirs within the true word's class.
-        drawn = self.random.random((2, n, NOISE))
-        classes = np.searchsorted(np.cumsum(np.exp(m.class_share[:-1])), drawn[0])
+        drawn = self.random.random((2, NOISE, n))
+        classes = np.searchsorted(self.class_ends, drawn[0])
         in_class = np.minimum(of_class, m.classes - 1)
         low, high = m.upto[m.edges[in_class]], m.upto[m.edges[in_class + 1]]
-        words = np.searchsorted(m.upto, low[:, None] + drawn[1] * (high - low)[:, None], side="right") - 1
+        words = np.searchsorted(m.upto, low + drawn[1] * (high - low), side="right") - 1
         first = m.classes + 1
-        rows = np.concatenate([of_class[:, None], classes, first + np.minimum(word, m.heads - 1)[:, None],
-                               first + np.minimum(words, m.heads - 1)], axis=1)
-        vectors = m.outputs[rows]
-        error = -1 / (1 + NOISE * np.exp(-np.matmul(vectors, context[:, :, None])[:, :, 0]))
-        error[:, [0, NOISE + 1]] += 1
-        error[word == m.heads, NOISE + 1:] = 0   # these have a class only
-        to_context = np.matmul(error[:, None, :], vectors) / CONTEXT
-        steps = (_added(seen, np.broadcast_to(to_context, (n, CONTEXT, DIMENSIONS)), len(m.inputs)),
-                 _added(rows, error[:, :, None] * context[:, None, :], len(m.outputs)))
-        for i, (vectors, step, used) in enumerate(zip((m.inputs, m.outputs), steps, (seen, rows), strict=True)):
-            self.squares[i] += step ** 2
-            vectors += LEARNING_RATE * step / np.sqrt(self.squares[i])
-            self.times[i] += np.bincount(used.ravel(), minlength=len(vectors))
+        rows = np.concatenate([of_class[None], classes, first + np.minimum(word, m.heads - 1)[None],
+                               first + np.minimum(words, m.heads - 1)])
+        likeness = sum(vectors.take(rows) * at for vectors, at in zip(self.outputs, context, strict=True))
+        error = -1 / (1 + NOISE * np.exp(-likeness))
+        error[[0, NOISE + 1]] += 1
+        error[NOISE + 1:, word == m.heads] = 0   # these have a class only
+        to_context = [(error * vectors.take(rows)).sum(axis=0) / CONTEXT for vectors in self.outputs]
+        for i in range(DIMENSIONS):
+            self.change(self.inputs[i], self.squares[0][i], seen, np.broadcast_to(to_context[i], seen.shape))
+            self.change(self.outputs[i], self.squares[1][i], rows, error * context[i])
+        for times, used in zip(self.times, (seen, rows), strict=True):
+            times += np.bincount(used.ravel(), minlength=len(times))
+
+    @staticmethod
+    def change(vectors: np.ndarray, squares: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+        """Move one dimension of the vectors named in ``rows`` along the sums of their ``values``."""
+        step = np.bincount(rows.ravel(), weights=values.ravel(), minlength=len(vectors)).astype(np.float32)
+        squares += step ** 2
+        vectors += LEARNING_RATE * step / np.sqrt(squares)
 
 
 def learn_vectors(docs: DataFrame, model: LanguageModel) -> None:
-    """Learn the model's vectors from every text of ``docs``.
+    """Learn the model's vectors from every place of every text of ``docs``.
 
     Each task starts from the same vectors and learns from its own texts; what
     it changed is averaged, weighted by how often it met each word.
@@ -201,12 +208,12 @@ def learn_vectors(docs: DataFrame, model: LanguageModel) -> None:
             for texts in texts_of(batch):
                 words, found = model.number(texts, numbers)
                 inputs, place = model.places(found, [len(text) for text in words])
-                place = learner.random.permutation(place[learner.random.integers(STRIDE)::STRIDE])
+                place = learner.random.permutation(place)
                 for start in range(0, len(place), PLACES_AT_ONCE):
                     learner.learn(inputs, place[start:start + PLACES_AT_ONCE])
         times = np.concatenate(learner.times)
         rows = np.flatnonzero(times)
-        changed = (np.concatenate([model.inputs, model.outputs]) - before)[rows] * times[rows, None]
+        changed = (np.concatenate([learner.inputs, learner.outputs], axis=1).T - before)[rows] * times[rows, None]
         values = np.column_stack([changed, times[rows]]).astype(np.float32)
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), pa.array(list(values), pa.list_(pa.float32()))],
                                          names=["row", "values"])

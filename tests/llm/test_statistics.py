@@ -57,6 +57,14 @@ def test_model_finds_unseen_texts_likelier_than_counts_do(docs):
     assert len(unseen) > 50 and gain > 0.1   # two languages at most halve what has to be told: 0.3
 
 
+def test_every_place_is_learned_from(spark):
+    # Made-up words, each in one place only.
+    text = " ".join(f"w{i}" for i in range(200))
+    model, _ = scoring.train_language_model(spark.createDataFrame([(text,)], "text string"))
+    of_words = model.outputs[model.classes + 1:]
+    assert len(of_words) == 201 and np.abs(of_words).max(axis=1).all()
+
+
 def test_probabilities_add_up_to_one(docs):
     model, _ = scoring.train_language_model(docs)
     assert np.abs(model.outputs).max() > 0.1
