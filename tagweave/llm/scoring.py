@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 from math import isqrt
 
 import numpy as np
@@ -35,8 +36,8 @@ DIMENSIONS, CONTEXT = 8, 4
 #: Noise words for each true one.
 NOISE = 4
 LEARNING_RATE, PLACES_AT_ONCE = 0.3, 1024
-#: Places scored by one matrix product.
-SCORED_AT_ONCE = 1 << 16
+#: Places scored together, and those of them in one matrix product, which should fit a processor's cache.
+SCORED_AT_ONCE, IN_PRODUCT = 1 << 16, 1 << 10
 #: Different words that a task counts before it hands them over.
 COUNTED_AT_ONCE = 1 << 20
 #: The end of a text is counted like a word; no word is empty.
@@ -75,8 +76,40 @@ class Numbers(dict):
         super().__init__((word, i.to_bytes(4, "little")) for i, word in enumerate(words))
         self.unknown = len(words).to_bytes(4, "little")
 
-    def __missing__(self, word: bytes) -> bytes:
-        return self.unknown
+    def of(self, texts: list[list[bytes]]) -> np.ndarray:
+        """The numbers of all words of the texts in a row."""
+        found = [b"".join(map(self.get, words, repeat(self.unknown))) for words in texts]
+        return np.frombuffer(b"".join(found), dtype=np.uint32).astype(np.int64)
+
+
+class Draws:
+    """Finds the part of a line on which each of many places lies; ``ends`` are those of its parts.
+
+    The line is cut into even cells.  Most lie within one part, which is
+    looked up; only places in other cells are searched for.
+    """
+
+    def __init__(self, ends: np.ndarray) -> None:
+        self.ends, cells = ends, 16 * len(ends)
+        self.scale = cells / ends[-1]
+        part = np.searchsorted(ends, np.arange(cells + 1) / self.scale, side="right")
+        self.part = np.where(part[:-1] == part[1:], part[:-1], -1).astype(np.int32)
+
+    def __call__(self, places: np.ndarray) -> np.ndarray:
+        found = self.part.take((places * self.scale).astype(np.int64), mode="clip")
+        unsure = np.nonzero(found < 0)
+        found[unsure] = np.searchsorted(self.ends, places[unsure], side="right")
+        return np.minimum(found, len(self.ends) - 1)
+
+
+def log_sum(context: np.ndarray, vectors: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """For each context the log of the sum of ``share`` times the exponential of its product with a vector."""
+    found = np.empty(len(context), dtype=np.float32)
+    for start in range(0, len(context), IN_PRODUCT):
+        part = slice(start, start + IN_PRODUCT)
+        tilted = context[part] @ vectors.T
+        found[part] = np.exp(tilted, out=tilted) @ share
+    return np.log(found)
 
 
 @dataclass
@@ -112,7 +145,7 @@ class LanguageModel:
     def number(self, texts: list[str], numbers: Numbers) -> tuple[list[list[bytes]], np.ndarray]:
         """The words of the texts, and all their numbers in a row."""
         words = [words_of(text) for text in texts]
-        return words, np.frombuffer(b"".join(numbers[w] for text in words for w in text), dtype=np.uint32).astype(np.int64)
+        return words, numbers.of(words)
 
     def places(self, numbers: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Inputs with room before each text, and the place of every word among them."""
@@ -127,22 +160,20 @@ class LanguageModel:
 
     def log_probabilities(self, inputs: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Natural log of each place's word given those before it; of its class for words without vectors."""
-        context = self.inputs.take(self.contexts(inputs, place), axis=0).mean(axis=0)
-        word, found = inputs[place], np.empty(len(place))
+        context = sum(self.inputs.take(seen, axis=0) for seen in self.contexts(inputs, place)) / np.float32(CONTEXT)
+        word, first = inputs[place], self.classes + 1
         of_class = self.class_of[word]
 
-        def normalised(rows: slice | np.ndarray, vectors: np.ndarray, share: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-            tilted = context[rows] @ vectors.T + share
-            return tilted[np.arange(len(chosen)), chosen] - np.log(np.exp(tilted).sum(axis=1))
-
-        found[:] = normalised(slice(None), self.outputs[:self.classes + 1], self.class_share, of_class)
-        order = np.argsort(of_class, kind="stable")
-        cuts = np.searchsorted(of_class[order], np.arange(self.classes + 1))
+        found = np.einsum("nd,nd->n", context, self.outputs.take(of_class, axis=0)) + self.class_share[of_class]
+        found -= log_sum(context, self.outputs[:first], np.exp(self.class_share))
+        order = np.argsort(of_class.astype(np.int16), kind="stable")
+        cuts = np.searchsorted(of_class[order], np.arange(first))
         for one in range(self.classes):
             rows, (low, high) = order[cuts[one]:cuts[one + 1]], self.edges[one:one + 2]
             if len(rows):
-                vectors = self.outputs[self.classes + 1 + low:self.classes + 1 + high]
-                found[rows] += normalised(rows, vectors, self.word_share[low:high], word[rows] - low)
+                here, words = context[rows], word[rows]
+                found[rows] += (np.einsum("nd,nd->n", here, self.outputs.take(first + words, axis=0)) + self.word_share[words]
+                                - log_sum(here, self.outputs[first + low:first + high], np.exp(self.word_share[low:high])))
         return found
 
 
@@ -155,41 +186,48 @@ class Learner:
 
     def __init__(self, model: LanguageModel) -> None:
         self.model, self.random = model, np.random.default_rng(1)
-        self.inputs, self.outputs = model.inputs.T.copy(), model.outputs.T.copy()
+        # Arrays that were sent to a task have a copy of numpy's type, with which np.add.at is 40 times slower.
+        self.inputs, self.outputs = (vectors.T.astype(np.float32, order="C") for vectors in (model.inputs, model.outputs))
         self.squares = [np.full_like(vectors, 0.01) for vectors in (self.inputs, self.outputs)]
+        self.steps = [np.zeros_like(vectors) for vectors in (self.inputs, self.outputs)]
         self.times = [np.zeros(vectors.shape[1], dtype=np.int64) for vectors in (self.inputs, self.outputs)]
-        self.class_ends = np.cumsum(np.exp(model.class_share[:-1]))
+        self.draw_class, self.draw_word = Draws(np.cumsum(np.exp(model.class_share))), Draws(model.upto[1:])
 
     def learn(self, inputs: np.ndarray, place: np.ndarray) -> None:
         m, n = self.model, len(place)
         seen, word = m.contexts(inputs, place), inputs[place]
-        context, of_class = [vectors.take(seen).mean(axis=0) for vectors in self.inputs], m.class_of[word]
+        of_class = m.class_of[word]
+        context = sum(self.inputs.take(one, axis=1, mode="clip") for one in seen) / np.float32(CONTEXT)
         # Noise classes are drawn by their share, noise words by theirs within the true word's class.
         drawn = self.random.random((2, NOISE, n))
-        classes = np.searchsorted(self.class_ends, drawn[0])
         in_class = np.minimum(of_class, m.classes - 1)
         low, high = m.upto[m.edges[in_class]], m.upto[m.edges[in_class + 1]]
-        words = np.searchsorted(m.upto, low + drawn[1] * (high - low), side="right") - 1
         first = m.classes + 1
-        rows = np.concatenate([of_class[None], classes, first + np.minimum(word, m.heads - 1)[None],
-                               first + np.minimum(words, m.heads - 1)])
-        likeness = sum(vectors.take(rows) * at for vectors, at in zip(self.outputs, context, strict=True))
-        error = -1 / (1 + NOISE * np.exp(-likeness))
+        rows = np.concatenate([of_class[None], self.draw_class(drawn[0]), first + np.minimum(word, m.heads - 1)[None],
+                               first + self.draw_word(low + drawn[1] * (high - low))])
+        vectors = self.outputs.take(rows, axis=1, mode="clip")
+        error = -1 / (1 + NOISE * np.exp(-np.einsum("dkn,dn->kn", vectors, context)))
         error[[0, NOISE + 1]] += 1
         error[NOISE + 1:, word == m.heads] = 0   # these have a class only
-        to_context = [(error * vectors.take(rows)).sum(axis=0) / CONTEXT for vectors in self.outputs]
+        to_context = np.einsum("kn,dkn->dn", error, vectors) / np.float32(CONTEXT)
+        seen, rows = seen.ravel(), rows.ravel()
         for i in range(DIMENSIONS):
-            self.change(self.inputs[i], self.squares[0][i], seen, np.broadcast_to(to_context[i], seen.shape))
-            self.change(self.outputs[i], self.squares[1][i], rows, error * context[i])
+            np.add.at(self.steps[0][i], seen, np.tile(to_context[i], CONTEXT))
+            np.add.at(self.steps[1][i], rows, (error * context[i]).ravel())
+        for vectors, squares, step in zip((self.inputs, self.outputs), self.squares, self.steps, strict=True):
+            self.change(vectors, squares, step)
         for times, used in zip(self.times, (seen, rows), strict=True):
-            times += np.bincount(used.ravel(), minlength=len(times))
+            times += np.bincount(used, minlength=len(times))
 
     @staticmethod
-    def change(vectors: np.ndarray, squares: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-        """Move one dimension of the vectors named in ``rows`` along the sums of their ``values``."""
-        step = np.bincount(rows.ravel(), weights=values.ravel(), minlength=len(vectors)).astype(np.float32)
-        squares += step ** 2
-        vectors += LEARNING_RATE * step / np.sqrt(squares)
+    def change(vectors: np.ndarray, squares: np.ndarray, step: np.ndarray) -> None:
+        """Move the vectors along ``step``, which is zero afterwards."""
+        size = np.square(step)
+        squares += size
+        step /= np.sqrt(squares, out=size)
+        step *= LEARNING_RATE
+        vectors += step
+        step.fill(0)
 
 
 def learn_vectors(docs: DataFrame, model: LanguageModel) -> None:

@@ -1,6 +1,7 @@
 """Language-model scores, whitened embeddings and resampled documents against plain Python and numpy."""
 
 import math
+import pickle
 import re
 import zlib
 from collections import Counter
@@ -65,6 +66,20 @@ def test_every_place_is_learned_from(spark):
     assert len(of_words) == 201 and np.abs(of_words).max(axis=1).all()
 
 
+def test_sent_models_learn_in_numpys_own_type():
+    # Adding to arrays of another type object is many times slower.
+    model = scoring.LanguageModel([b"a", b"b", b"c"], np.array([3, 2, 1]), 6, 3)
+    learner = scoring.Learner(pickle.loads(pickle.dumps(model)))
+    assert all(vectors.dtype is np.dtype(np.float32) for vectors in (learner.inputs, learner.outputs, *learner.steps))
+
+
+def test_draws_find_the_same_parts_as_a_search():
+    random = np.random.default_rng(3)
+    ends = np.cumsum(1 / np.arange(1, 2000))
+    places = random.random((4, 5000)) * ends[-1]
+    assert (scoring.Draws(ends)(places) == np.searchsorted(ends, places, side="right")).all()
+
+
 def test_probabilities_add_up_to_one(docs):
     model, _ = scoring.train_language_model(docs)
     assert np.abs(model.outputs).max() > 0.1
