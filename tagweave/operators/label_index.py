audience_selection: combine labels once for 64 users, not again for each user

Symptom: picking audiences from the saved label index took 4459 CPU seconds for each GB of profile, nearly all in one step.
Evidence: that step read 80 index rows and ran 42 s, as the combined bits of a whole segment of 4096 users were worked out anew for every user in it.
Fix: each segment's bits are now worked out first, and its users are listed and tested against them in the next step; the saved index is as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 751 -> 184 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 95 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3571 -> 310 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 272 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 699 -> 219 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 81 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -76,13 +76,16 @@ def select_audiences(spark: SparkSession, path: str, audiences: Mapping[str, Con
              .agg(*[F.any_value(F.when(one, F.col("words")), True).alias(f"_{i}") for i, one in enumerate(found)]))
     segments = spark.read.parquet(f"{path}/users").join(words, "segment", "left")
 
-    def members(condition: Condition) -> Column:
+    def taken(condition: Condition) -> Column:
         def word(at: Column) -> Column:
             none = F.lit(0).cast("bigint")
             return condition.word({label: F.coalesce(F.try_element_at(f"_{i}", at), none) for i, label in enumerate(wanted)})
 
-        taken = F.transform(F.sequence(F.lit(0), F.lit(WORDS - 1)), word)
-        return F.filter("userId", lambda user, i: F.getbit(F.get(taken, F.floor(i / 64).cast("int")), F.pmod(i, F.lit(64))) == 1)
+        return F.transform(F.sequence(F.lit(0), F.lit(WORDS - 1)), word)
 
-    picked = [F.struct(F.lit(name).alias("audience"), members(condition).alias("users")) for name, condition in audiences.items()]
-    return segments.select(F.inline(F.array(*picked))).select("audience", F.explode("users").alias("userId"))
+    # A segment's words are worked out before its users are listed, not again for each user.
+    picked = [F.struct(F.lit(name).alias("audience"), taken(condition).alias("taken")) for name, condition in audiences.items()]
+    bit = F.getbit(F.get("taken", F.shiftright("place", 6)), F.pmod("place", F.lit(64)))
+    return (segments.select("userId", F.inline(F.array(*picked)))
+            .select("audience", "taken", F.posexplode("userId").alias("place", "userId"))
+            .where(bit == 1).select("audience", "userId"))

@@ -66,6 +66,18 @@ def test_saved_index_answers_without_the_profile(spark, tmp_dir):
     assert users["either"] == {i for i, a, b in rows if a == "x" or b == "p"}
 
 
+def test_labels_are_combined_once_for_many_users(spark, tmp_dir, capsys):
+    rows = [("1", "x"), ("1", "x"), (None, "x"), (None, None), ("2", None), ("3", "")]
+    save_label_index(spark.createDataFrame(rows, "userId string, a string"), f"{tmp_dir}/index")
+    x = has_label("a", "x")
+    found = select_audiences(spark, f"{tmp_dir}/index", {"x": x, "not": ~x, "empty": has_label("a", "")})
+    assert rows_of(found.collect()) == rows_of([
+        ("x", "1"), ("x", "1"), ("x", None), ("not", None), ("not", "2"), ("not", "3"), ("empty", "3")])
+    found.explain()
+    combining = [step for step in capsys.readouterr().out.splitlines() if "element_at(" in step]
+    assert combining and not any("getbit(" in step for step in combining)   # users' bits are read in a later step
+
+
 def test_a_loop_in_the_tag_tree_ends(spark):
     rows = spark.createDataFrame([(1, 3), (2, 1), (3, 2), (4, 3), (5, None)], "id long, pid long")
     got = {(r.id, r.above) for r in rows_above(rows).collect()}
