profile_history: move each user's labels once to compare builds

Symptom: listing label transitions shuffled 207 MB and read 265 MB for 60 MB of input.
Evidence: every profile build was shuffled by its day to find the next build, then again by user, once as the older and once as the newer side of a comparison.
Fix: labels are shuffled once by user and compared there in the order of days; the list of days, one row for each build whatever its size, is sent to all tasks.
Effect: at 1 GB of input CPU 693 -> 547 s, shuffle 2.21 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 839 -> 268 MB; at 6 GB of input CPU 2316 -> 1820 s, shuffle 13.39 -> 6.79 GB, spill 4.95 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 1208 -> 638 MB; with hot keys, at 1 GB of input CPU 626 -> 548 s, shuffle 2.17 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 839 -> 268 MB.

@@ -128,19 +128,27 @@ def label_transitions(builds: DataFrame, columns: Sequence[str] = PROFILE_COLUMN
     ``builds`` holds whole profiles, each with its day in ``dt``.  A user who
     is missing from a build has null labels in it.
     """
-    # One row per build: the ordering window is over the builds' days only.
-    following = Window.orderBy("from_dt")
-    steps = (builds.select(F.col("dt").alias("from_dt")).distinct()
-             .withColumn("to_dt", F.lead("from_dt").over(following)).where(F.col("to_dt").isNotNull()))
-    labels = builds.select("dt", "userId", F.struct(*columns).alias("labels"))
+    # One row per build, however many users it has: ordered by one task and sent to all.
+    by_day = Window.orderBy("dt")
+    days = F.broadcast(builds.select("dt").distinct().select(
+        "dt", F.row_number().over(by_day).alias("build"),
+        F.lag("dt").over(by_day).alias("before"), F.lead("dt").over(by_day).alias("after")))
+    # Each user's labels are moved once and then compared in the order of days.
+    labels = (builds.select("dt", "userId", F.struct(*columns).alias("labels")).repartition("userId")
+              .groupBy("userId", "dt").agg(F.max("labels").alias("labels")))
+    own = Window.partitionBy("userId").orderBy("dt")
+    seen = labels.select("userId", "dt", "labels", F.lag("dt").over(own).alias("last_dt"),
+                         F.lag("labels").over(own).alias("last_labels"), F.lead("dt").over(own).alias("next_dt")).join(days, "dt")
     none = F.lit(None).cast(labels.schema["labels"].dataType)
 
-    def side(day: str, old, new) -> DataFrame:
-        return (labels.join(steps, labels["dt"] == steps[day])
-                .select("userId", "from_dt", "to_dt", old.alias("old"), new.alias("new")))
+    def step(since: str, until: str, old: Column, new: Column) -> Column:
+        return F.struct(F.col(since).alias("from_dt"), F.col(until).alias("to_dt"), old.alias("old"), new.alias("new"))
 
-    both = side("from_dt", F.col("labels"), none).unionByName(side("to_dt", none, F.col("labels")))
-    merged = both.groupBy("userId", "from_dt", "to_dt").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    entered = F.when(F.col("build") > 1, step(
+        "before", "dt", F.when(F.col("last_dt") == F.col("before"), F.col("last_labels")), F.col("labels")))
+    missing_next = F.when(F.col("after").isNotNull() & ~F.col("next_dt").eqNullSafe(F.col("after")),
+                          step("dt", "after", F.col("labels"), none))
+    merged = seen.select("userId", F.inline(F.array(entered, missing_next))).where("to_dt IS NOT NULL")
     entries = F.array(*[F.struct(F.lit(c).alias("tag"), F.col("old")[c].alias("old_label"),
                                  F.col("new")[c].alias("new_label")) for c in columns])
     return (merged.select("userId", "from_dt", "to_dt", F.inline(entries))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tagweave.operators.profile import label_changes, label_counts, upsert_by_key
+from tagweave.operators.profile import label_changes, label_counts, label_transitions, upsert_by_key
 
 from .conftest import rows_of
 
@@ -84,3 +84,22 @@ def test_order_column_resolves_repeated_keys(spark):
     new = spark.createDataFrame(rows, "userId string, job string, seq int")
     got = rows_of(upsert_by_key(old, [new], order_by="seq").collect())
     assert got == rows_of([("1", "Y", "P"), ("2", "Z", None)])
+
+
+def test_label_transitions_move_each_build_once(spark, tmp_dir, capsys):
+    # User a misses a build, b leaves, c comes late, d comes twice, e has no label, one has no id and one build no day.
+    rows = [("1", "a", "x", None), ("3", "a", "x", "p"), ("4", "a", "x", "p"), ("1", "b", "x", "p"), ("2", "b", "y", "p"),
+            ("4", "c", "", "p"), ("2", "d", "x", "p"), ("2", "d", "y", None), ("3", "e", None, None), ("2", None, "x", None),
+            (None, "f", "x", "p")]
+    spark.createDataFrame(rows, "dt string, userId string, job string, payment string").write.parquet(f"{tmp_dir}/builds")
+    labels = {}
+    for day, user, *own in rows:   # of several rows the greatest counts, null first
+        labels[day, user] = max([own, labels.get((day, user), own)], key=lambda row: [(v is not None, v or "") for v in row])
+    days, users = [None, "1", "2", "3", "4"], {user for _, user, *_ in rows}
+    expected = [(user, tag, old, new, labels.get((old, user) if old else None, [None] * 2)[i], labels.get((new, user), [None] * 2)[i])
+                for old, new in zip(days, days[1:], strict=False) for user in users for i, tag in enumerate(["job", "payment"])]
+    found = label_transitions(spark.read.parquet(f"{tmp_dir}/builds"), ["job", "payment"])
+    assert rows_of(found.collect()) == rows_of(row for row in expected if row[4] != row[5])
+    found.explain()
+    initial = capsys.readouterr().out.split("Initial Plan")[-1]
+    assert initial.count("FileScan") == 2   # one for the labels, one for the days alone
