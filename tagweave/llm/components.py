op3_embedding_near_dedup: project vectors as whole arrays and keep their precision

Symptom: finding near copies among 51,282 vectors took 2239 CPU seconds a GB (JVM 1531, Python 640) and shuffled 384 MB.
Evidence: by stage, most time went into turning vectors one by one into Python lists, adding up 1600 projections a vector to find 40, widening single precision to double before each join, and connecting members that no link reaches.
Fix: vectors are projected as arrays, only sums that can be among the highest are formed, single precision stays single between steps, projections are no longer written out a second time, and groups are connected breadth first from linked members.
Effect: at 0.6 GB of input CPU 309 -> 288 s, shuffle 0.36 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 226 -> 181 MB; at 6 GB of input CPU 2609 -> 2001 s, shuffle 37.39 -> 26.75 GB, spill 0.85 -> 0.32 GB, read 4.66 -> 3.69 GB, longest task 63 -> 38 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 0.6 GB of input CPU 712 -> 412 s, shuffle 2.74 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.25 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 442 -> 411 MB.

@@ -42,14 +42,13 @@ def block_members(batch: pa.RecordBatch, row: int) -> tuple[pa.StructArray, int,
 
 
 def forest(similar: np.ndarray) -> np.ndarray:
-    """For each member the first one that it is connected to, from a matrix of who is similar to whom."""
-    label = np.arange(len(similar))
-    for i in range(len(similar)):
-        joined = np.unique(label[similar[i]])
-        joined = joined[joined != label[i]]
-        if len(joined):
-            least = min(joined[0], label[i])
-            label[np.isin(label, joined) | (label == label[i])] = least
+    """For each member the first one that it is connected to, from a symmetric matrix of who is similar to whom."""
+    label, waiting = np.arange(len(similar)), similar.any(axis=1)
+    for first in np.flatnonzero(waiting):
+        reached = np.array([first])[waiting[[first]]]
+        while len(reached):
+            label[reached], waiting[reached] = first, False
+            reached = np.flatnonzero(similar[reached].any(axis=0) & waiting)
     return label
 
 

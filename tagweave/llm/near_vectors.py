@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from .common import read_table, staged
 from .components import block_members, equal_classes, forest, groups_of_classes, in_blocks, label_rows
@@ -59,13 +60,21 @@ class Projections:
         for directions in self.directions[size]:
             along = vectors.astype(np.float32) @ directions
             own = np.argpartition(-along, self.looked_up, axis=1)[:, :self.looked_up]
-            sums = (values[:, :, None] + np.take_along_axis(along, own, axis=1)[:, None, :]).reshape(len(vectors), -1)
-            places = (numbers[:, :, None] * self.width + own[:, None, :]).reshape(len(vectors), -1)
+            own, added = in_descending_order(own, np.take_along_axis(along, own, axis=1))
+            # The i-th highest value plus the j-th is at best the (i * j)-th highest sum.
+            i, j = np.nonzero(np.outer(np.arange(values.shape[1]) + 1, np.arange(self.looked_up) + 1) <= self.looked_up)
+            sums, places = values[:, i] + added[:, j], numbers[:, i] * self.width + own[:, j]
             best = np.argpartition(-sums, self.looked_up - 1, axis=1)[:, :self.looked_up]
-            numbers, values = np.take_along_axis(places, best, axis=1), np.take_along_axis(sums, best, axis=1)
+            numbers, values = in_descending_order(np.take_along_axis(places, best, axis=1), np.take_along_axis(sums, best, axis=1))
         return numbers, values / np.float32(math.sqrt(self.sets))
 
 
+def in_descending_order(numbers: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both arrays with each row ordered by its ``values``, the highest first."""
+    order = np.argsort(-values, axis=1)
+    return np.take_along_axis(numbers, order, axis=1), np.take_along_axis(values, order, axis=1)
+
+
 def usual_collisions(projections: Projections, size: int, cosine: float, window: float, recall: float) -> int:
     """The most collisions that a share of ``recall`` of pairs with that cosine still reaches."""
     random = np.random.default_rng(3)
@@ -99,33 +108,46 @@ def calibrated(n: int, sizes: list[int], cosine: float, window: float, recall: f
 
 def project_vectors(vectors: DataFrame, projections: Projections) -> DataFrame:
     """``vec_id, vector_key, vector, places, values``; the last four are null for a vector without a direction."""
+    # Single precision stays single, which halves what later steps move.
+    single = isinstance(vectors.schema["embedding"].dataType.elementType, FloatType)
+
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            given = [np.array(v, dtype=np.float64) if v else np.zeros(1) for v in batch.column(1).to_pylist()]
-            usable = [bool(np.isfinite(v).all() and v.any()) for v in given]
-            # A power of two brings any length near 1 without rounding, so that squares stay in range.
-            given = [np.ldexp(v, -int(np.frexp(np.abs(v).max())[1])) if ok else v for v, ok in zip(given, usable, strict=True)]
-            places: list = [None] * len(given)
-            values: list = [None] * len(given)
-            sizes = np.array(list(map(len, given)))
-            for size in np.unique(sizes[usable]):
-                own = np.flatnonzero((sizes == size) & usable)
-                units = np.stack([given[i] for i in own])
-                units /= np.linalg.norm(units, axis=1, keepdims=True)
-                for at in range(0, len(own), 512):
-                    for i, place, value in zip(own[at:at + 512], *projections.highest(units[at:at + 512]), strict=False):
-                        places[i], values[i] = place + size * projections.width**projections.sets, value
-            kept = [v if ok else None for v, ok in zip(given, usable, strict=True)]
+            sizes = pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy()
+            ends = np.cumsum(sizes, dtype=np.int64)
+            given = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            usable = np.zeros(len(sizes), dtype=bool)
+            keys: list[bytes | None] = [None] * len(sizes)
+            places = np.zeros((len(sizes), projections.looked_up), dtype=np.int64)
+            values = np.zeros((len(sizes), projections.looked_up), dtype=np.float32)
+            for size in np.unique(sizes[sizes > 0]):
+                all_own = np.flatnonzero(sizes == size)
+                for own in np.split(all_own, range(512, len(all_own), 512)):
+                    at = (ends[own] - size)[:, None] + np.arange(size)
+                    fit = np.isfinite(given[at]).all(axis=1) & given[at].any(axis=1)
+                    own, at = own[fit], at[fit]
+                    usable[own] = True
+                    # A power of two brings any length near 1 without rounding, so that squares stay in range.
+                    units = given[at]
+                    units = given[at] = np.ldexp(units, -np.frexp(np.abs(units).max(axis=1, keepdims=True))[1])
+                    for i, unit in zip(own, units + 0.0, strict=True):
+                        keys[i] = blake2b(unit.tobytes(), digest_size=16).digest()
+                    highest, values[own] = projections.highest(units / np.linalg.norm(units, axis=1, keepdims=True))
+                    places[own] = highest + int(size) * projections.width**projections.sets
+
+            def lists(flat: np.ndarray, lengths: np.ndarray, without: np.ndarray = ~usable) -> pa.ListArray:
+                starts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                return pa.ListArray.from_arrays(pa.array(starts), pa.array(flat), mask=pa.array(without))
+
+            kept = given[np.repeat(usable, sizes)].astype(np.float32 if single else np.float64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([None if v is None else blake2b((v + 0.0).tobytes(), digest_size=16).digest()
-                                            for v in kept], pa.binary()),
-                 pa.array(kept, pa.list_(pa.float64())), pa.array(places, pa.list_(pa.int64())),
-                 pa.array(values, pa.list_(pa.float32()))],
+                [batch.column(0), pa.array(keys, pa.binary()), lists(kept, sizes * usable),
+                 *[lists(found[usable].ravel(), projections.looked_up * usable) for found in (places, values)]],
                 names=["vec_id", "vector_key", "vector", "places", "values"])
 
-    kind = vectors.schema["vec_id"].dataType.simpleString()
+    kind, number = vectors.schema["vec_id"].dataType.simpleString(), "float" if single else "double"
     return vectors.select("vec_id", "embedding").mapInArrow(
-        project, f"vec_id {kind}, vector_key binary, vector array<double>, places array<long>, values array<float>")
+        project, f"vec_id {kind}, vector_key binary, vector array<{number}>, places array<long>, values array<float>")
 
 
 def cosine_links(blocks: DataFrame, cosine: float) -> DataFrame:
@@ -136,7 +158,7 @@ def cosine_links(blocks: DataFrame, cosine: float) -> DataFrame:
             for row in range(batch.num_rows):
                 members, n_left, within = block_members(batch, row)
                 nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
-                vectors = members.field("vector").flatten().to_numpy().reshape(len(nodes), -1)
+                vectors = members.field("vector").flatten().to_numpy().astype(np.float64).reshape(len(nodes), -1)
                 vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
                 similar = vectors @ vectors.T >= cosine
                 np.fill_diagonal(similar, False)
@@ -159,7 +181,7 @@ def similar_pairs(pairs: DataFrame, cosine: float) -> DataFrame:
             sizes = pc.list_value_length(batch["one"]).to_numpy()
             if len(sizes):
                 starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-                one, other = (batch[name].flatten().to_numpy() for name in ("one", "other"))
+                one, other = (batch[name].flatten().to_numpy().astype(np.float64) for name in ("one", "other"))
                 dot, own, their = (np.add.reduceat(product, starts) for product in (one * other, one**2, other**2))
                 # A little slack for rounding: the comparison within groups decides.
                 batch = batch.filter(pa.array(dot >= (cosine - 1e-9) * np.sqrt(own * their)))
@@ -170,9 +192,9 @@ def similar_pairs(pairs: DataFrame, cosine: float) -> DataFrame:
 
 def links_found(classes: DataFrame, cosine: float, window: float, enough: int) -> DataFrame:
     """``a, b``: similar pairs among those that collide on ``enough`` projections, and within crowded places."""
-    looked_up = staged(classes.select("node", F.explode(F.arrays_zip("places", "values")).alias("at"))
-                       .select("node", F.col("at.places").alias("place"), F.col("at.values").alias("value")), "projected")
-    sizes = looked_up.groupBy("place").agg(F.count("*").alias("size")).where("size > 1")
+    looked_up = (classes.select("node", F.explode(F.arrays_zip("places", "values")).alias("at"))
+                 .select("node", F.col("at.places").alias("place"), F.col("at.values").alias("value")))
+    sizes = classes.select(F.explode("places").alias("place")).groupBy("place").agg(F.count("*").alias("size")).where("size > 1")
     shared = staged(looked_up.join(sizes, "place"), "shared-places")
     sparse, crowded = shared.where(F.col("size") <= SPARSE), shared.where(F.col("size") > SPARSE)
     one, other = (sparse.select("place", F.col("node").alias(n), F.col("value").alias(f"at_{n}")) for n in "ab")
